@@ -57,7 +57,7 @@ def fold_partition(
     step: Callable[[Any, Row], Iterable[Row]],
     finish: Callable[[Any, Any], Iterable[Row]],
     columns: Sequence[str],
-    chunk: int = 8192,
+    chunk: int = 4096,
 ) -> Iterator[pd.DataFrame]:
     """Fold the rows of a key-sorted partition, key by key.
 
@@ -77,12 +77,26 @@ def fold_partition(
             current, state, started = k, start(k), True
         out.extend(step(state, row))
         if len(out) >= chunk:
-            yield pd.DataFrame(out, columns=list(columns))
+            yield from _slices(out, columns, chunk)
             out = []
     if started:
         out.extend(finish(current, state))
-    if out:
-        yield pd.DataFrame(out, columns=list(columns))
+    yield from _slices(out, columns, chunk)
+
+
+def frame(rows: Sequence[Row], columns: Sequence[str]) -> pd.DataFrame:
+    """Rows as a frame of object columns, missing values as ``None``.
+
+    Object columns keep an all-NULL column NULL of the declared type instead of
+    letting pandas turn it into a float column of ``NaN``.
+    """
+    return pd.DataFrame({c: pd.Series([r.get(c) for r in rows], dtype=object) for c in columns})
+
+
+def _slices(out: list[Row], columns: Sequence[str], chunk: int) -> Iterator[pd.DataFrame]:
+    """Output rows as frames of at most ``chunk`` rows; a key's closing rows may be many."""
+    for i in range(0, len(out), chunk):
+        yield frame(out[i:i + chunk], columns)
 
 
 def fold_by_key(

@@ -190,3 +190,11 @@ SELECT a.iban, least(a.opening, coalesce(s.low, a.opening)) AS lowest_balance,
 FROM a LEFT JOIN s ON a.iban = s.iban
 WHERE least(a.opening, coalesce(s.low, a.opening)) < 0
 """
+
+
+def transfer_refusal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refused transfer requests and their total amount per refusal reason."""
+    t = read_once(spark, data_dir, "transfers").select("transfer_id", "amount")
+    refused = transfer_settlement(spark, data_dir).where(~F.col("accepted")).join(t, "transfer_id")
+    return refused.groupBy("reason").agg(
+        F.count(F.lit(1)).alias("transfers"), F.sum(F.col("amount").cast("long")).alias("amount"))

@@ -522,3 +522,22 @@ SELECT employee_id,
        coalesce(job_id = 'ENG_DEV', false) AS updated
 FROM (SELECT DISTINCT * FROM employees)
 """
+
+
+def rejected_batch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failing changes of every rejected transaction, for the rejection report."""
+    checked = change_failures(snapshot(spark, data_dir), feed(spark, data_dir))
+    return checked.where("fails").select("batch_id", "change_id", "employee_id", "kind")
+
+
+REJECTED_BATCH_CHANGES_SQL = """
+WITH c AS (SELECT DISTINCT * FROM employee_changes WHERE committed_at IS NOT NULL),
+s AS (SELECT DISTINCT employee_id, salary FROM employees)
+SELECT c.batch_id, c.change_id, c.employee_id, c.kind
+FROM c LEFT JOIN s ON c.employee_id = s.employee_id
+WHERE (c.kind IN ('update','raise','delete') AND s.employee_id IS NULL)
+   OR (c.kind = 'insert' AND s.employee_id IS NOT NULL)
+   OR (c.kind = 'raise' AND NOT coalesce(
+        c.amount IS NOT NULL AND s.salary IS NOT NULL AND c.amount >= 0 AND trunc(s.salary) <> 0
+        AND trunc(CAST(trunc(c.amount) AS BIGINT) * 100 / CAST(trunc(s.salary) AS DOUBLE)) < 10, false))
+"""

@@ -427,3 +427,14 @@ UNION ALL SELECT change_id, 'email' FROM c WHERE email IS NULL
 UNION ALL SELECT change_id, 'hire_date' FROM c WHERE hire_date IS NULL
 UNION ALL SELECT change_id, 'job_id' FROM c WHERE job_id IS NULL
 """
+
+
+def hr_violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violating row keys and input rows per table and constraint of the HR tables."""
+    return violation_summary(hr_constraint_violations(spark, data_dir))
+
+
+HR_VIOLATION_SUMMARY_SQL = f"""
+SELECT table_name, constraint_name, count(*) AS row_keys, sum(occurrences) AS rows
+FROM ({HR_CONSTRAINT_VIOLATIONS_SQL}) v GROUP BY table_name, constraint_name
+"""

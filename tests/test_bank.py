@@ -78,3 +78,17 @@ def test_transfers_fixture(spark):
 def test_balance_audit_matches_sql(spark, folder):
     path = data_dirs()[folder]
     assert_same_rows(bank.balance_audit(spark, path), duckdb_over(path), bank.BALANCE_AUDIT_SQL)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_refusal_summary_counts_replay(spark, folder):
+    path = data_dirs()[folder]
+    want, _ = settle_by_hand(path)
+    amounts = {t["transfer_id"]: t["amount"] for t in rows(path, "transfers")}
+    per = {}
+    for tid, (ok, reason, _) in want.items():
+        if not ok:
+            n, a = per.get(reason, (0, 0))
+            per[reason] = (n + 1, a + (amounts[tid] or 0))
+    got = {r.reason: (r.transfers, r.amount or 0) for r in bank.transfer_refusal_summary(spark, path).collect()}
+    assert got == per

@@ -22,6 +22,7 @@ CASES = [
     (feed.salary_raise_review, feed.SALARY_RAISE_REVIEW_SQL),
     (feed.salary_increments, feed.SALARY_INCREMENTS_SQL),
     (feed.bulk_salary_update, feed.BULK_SALARY_UPDATE_SQL),
+    (feed.rejected_batch_changes, feed.REJECTED_BATCH_CHANGES_SQL),
 ]
 FOLDERS = sorted(data_dirs())
 

@@ -24,6 +24,7 @@ CASES = [
     (ig.hr_constraint_violations, ig.HR_CONSTRAINT_VIOLATIONS_SQL),
     (ig.employees_validated_load, ig.EMPLOYEES_VALIDATED_LOAD_SQL),
     (ig.check_required_fields, ig.CHECK_REQUIRED_FIELDS_SQL),
+    (ig.hr_violation_summary, ig.HR_VIOLATION_SUMMARY_SQL),
 ]
 
 
