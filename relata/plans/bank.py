@@ -151,7 +151,8 @@ def balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     transfer_id)`` order; a running sum per account gives the balance after each.
     """
     accounts = read_table(spark, data_dir, "accounts").select("iban", F.col("balance").cast("long").alias("opening"))
-    t = read_once(spark, data_dir, "transfers").where(F.col("amount") > 0).where(F.col("from_iban") != F.col("to_iban"))
+    t = read_once(spark, data_dir, "transfers",
+                  where=(F.col("amount") > 0) & (F.col("from_iban") != F.col("to_iban")))
     known = accounts.select(F.col("iban").alias("_k"))
     t = t.join(known, F.col("from_iban") == F.col("_k"), "left_semi").join(known, F.col("to_iban") == F.col("_k"), "left_semi")
     postings = t.select(F.col("from_iban").alias("iban"), (-F.col("amount")).cast("long").alias("delta"), *ORDER).unionByName(

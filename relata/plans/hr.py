@@ -219,10 +219,15 @@ def hire_years_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names and hire dates of employees hired in 1996, ``UNION`` those hired in 1997."""
     e = read_table(spark, data_dir, "employees")
     cols = ["first_name", "last_name", "hire_date"]
-    return union_distinct(
-        e.where(F.year("hire_date") == 1996).select(*cols),
-        e.where(F.year("hire_date") == 1997).select(*cols),
-    )
+    return union_distinct(e.where(_in_year("hire_date", 1996)).select(*cols),
+                          e.where(_in_year("hire_date", 1997)).select(*cols))
+
+
+def _in_year(col: str, year: int):
+    """``year(col) = year`` as a range, which the parquet scan can use to skip row groups."""
+    start = F.lit(f"{year}-01-01 00:00:00").cast("timestamp_ntz")
+    end = F.lit(f"{year + 1}-01-01 00:00:00").cast("timestamp_ntz")
+    return (F.col(col) >= start) & (F.col(col) < end)
 
 
 HIRE_YEARS_UNION_SQL = """

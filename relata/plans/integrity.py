@@ -77,7 +77,7 @@ WHERE email IS NOT NULL GROUP BY email HAVING count(DISTINCT employee_id) > 1
 
 def email_duplicates_ignoring_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emails that collide once padding is removed and case folded, with their spellings."""
-    e = read_once(spark, data_dir, "employees").where(F.col("email").isNotNull())
+    e = read_once(spark, data_dir, "employees", where=F.col("email").isNotNull())
     return (
         e.withColumn("email_normalized", case_insensitive_key(F.col("email")))
         .groupBy("email_normalized")
@@ -415,7 +415,7 @@ REQUIRED_EMPLOYEE_COLUMNS = ("last_name", "email", "hire_date", "job_id")
 
 def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert and update images of the change feed that lack a required column (empty text is not NULL)."""
-    c = read_once(spark, data_dir, "employee_changes").where(F.col("kind").isin("insert", "update"))
+    c = read_once(spark, data_dir, "employee_changes", where=F.col("kind").isin("insert", "update"))
     missing = F.array_compact(F.array(*[F.when(F.col(m).isNull(), F.lit(m)) for m in REQUIRED_EMPLOYEE_COLUMNS]))
     return c.select("change_id", F.explode(missing).alias("column_name"))
 

@@ -6,7 +6,7 @@ whose columns drift fails loudly instead of silently changing types downstream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _L, _S, _I = T.LongType(), T.StringType(), T.IntegerType()
@@ -76,12 +76,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_once(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_once(spark: SparkSession, data_dir: str, name: str, where: Column | None = None) -> DataFrame:
     """Read a table counting whole-row copies once.
 
     Where rows that agree on the table's copy key are known to be whole copies, the
-    de-duplication shuffles on that key only; otherwise on the whole row.
+    de-duplication shuffles on that key only; otherwise on the whole row. A ``where``
+    filter is applied before the de-duplication -- copies agree on every column, so the
+    result is the same -- which lets it reach the parquet scan.
     """
     df = read_table(spark, data_dir, name)
+    if where is not None:
+        df = df.where(where)
     keys = COPY_KEYS.get(name)
     return df.dropDuplicates(keys) if keys else df.distinct()
