@@ -148,23 +148,33 @@ def balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that would go below zero if every valid transfer were posted without a balance check.
 
     Each posting debits the sender and credits the receiver in ``(received_at,
-    transfer_id)`` order; a running sum per account gives the balance after each.
+    transfer_id)`` order. The running balance is a two-level prefix sum, so one busy
+    account is not one task: postings are cut into hourly blocks per account, a running
+    sum runs inside each block, and a window over the per-block totals (one row per
+    account and hour) gives each block its opening offset.
     """
     accounts = read_table(spark, data_dir, "accounts").select("iban", F.col("balance").cast("long").alias("opening"))
     t = read_once(spark, data_dir, "transfers",
                   where=(F.col("amount") > 0) & (F.col("from_iban") != F.col("to_iban")))
     known = accounts.select(F.col("iban").alias("_k"))
     t = t.join(known, F.col("from_iban") == F.col("_k"), "left_semi").join(known, F.col("to_iban") == F.col("_k"), "left_semi")
-    postings = t.select(F.col("from_iban").alias("iban"), (-F.col("amount")).cast("long").alias("delta"), *ORDER).unionByName(
-        t.select(F.col("to_iban").alias("iban"), F.col("amount").cast("long").alias("delta"), *ORDER))
-    w = Window.partitionBy("iban").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = postings.join(accounts, "iban").withColumn("balance", F.col("opening") + F.sum("delta").over(w))
-    per_posting = running.groupBy("iban").agg(
+    block = F.date_trunc("hour", F.col("received_at")).alias("_block")
+    postings = t.select(F.col("from_iban").alias("iban"), (-F.col("amount")).cast("long").alias("delta"), *ORDER, block
+                        ).unionByName(
+        t.select(F.col("to_iban").alias("iban"), F.col("amount").cast("long").alias("delta"), *ORDER, block))
+    inside = Window.partitionBy("iban", "_block").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = postings.withColumn("_run", F.sum("delta").over(inside))
+    blocks = running.groupBy("iban", "_block").agg(F.sum("delta").alias("_block_total"))
+    before = Window.partitionBy("iban").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.join(accounts, "iban").select(
+        "iban", "_block", (F.col("opening") + F.coalesce(F.sum("_block_total").over(before), F.lit(0))).alias("_offset"))
+    balances = running.join(offsets, ["iban", "_block"]).withColumn("balance", F.col("_offset") + F.col("_run"))
+    per_account = balances.groupBy("iban").agg(
         F.min("balance").alias("_low"),
         F.min_by("received_at", F.when(F.col("balance") < 0, F.struct(*ORDER))).alias("_first"),
         F.sum("delta").alias("_total"),
     )
-    j = accounts.join(per_posting, "iban", "left")
+    j = accounts.join(per_account, "iban", "left")
     lowest = F.least(F.col("opening"), F.coalesce(F.col("_low"), F.col("opening")))
     first = F.when(F.col("opening") < 0, F.lit(None).cast("timestamp_ntz")).otherwise(F.col("_first"))
     return j.where(lowest < 0).select(
