@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +20,7 @@ from pyspark.sql.window import Window
 
 from relata.operators.fold import Row, fold_by_key
 from relata.session import scratch_location
+from relata.sources.sinks import write_outputs
 from relata.sources.tables import read_once, read_table
 
 ORDER = ["received_at", "transfer_id"]
@@ -113,35 +113,39 @@ def settle(accounts: DataFrame, transfers: DataFrame) -> dict[str, DataFrame]:
         "transfer_id", "accepted", "reason", "from_balance_after").unionByName(unknown_sender)
     balances = folded.where(F.col("row_type") == "account").select(
         "iban", "ledger_id", "opening_balance", "closing_balance", "sent", "received")
-    return {"folded": folded, "outcomes": outcomes, "balances": balances}
+    return {"folded": folded, "unknown_sender": unknown_sender, "outcomes": outcomes, "balances": balances}
+
+
+def run_settlement(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, str]:
+    """Batch job: settle the transfer requests of ``input_dir``; write every outcome, the closing
+    account balances and the refused transfers with their reasons.
+
+    The ordered replay is written once; the outputs are read from it.
+    """
+    s = settle(read_table(spark, input_dir, "accounts"), read_table(spark, input_dir, "transfers"))
+    out = write_outputs(spark, output_dir, {"replay": s["folded"], "unknown_senders": s["unknown_sender"]})
+    replayed = spark.read.parquet(out["replay"])
+    outcomes = replayed.where(F.col("row_type") == "transfer").select(
+        "transfer_id", "accepted", "reason", "from_balance_after").unionByName(spark.read.parquet(out["unknown_senders"]))
+    out.update(write_outputs(spark, output_dir, {
+        "outcomes": outcomes,
+        "balances": replayed.where(F.col("row_type") == "account").select(
+            "iban", "ledger_id", "opening_balance", "closing_balance", "sent", "received"),
+        "refused": outcomes.where(~F.col("accepted")),
+    }))
+    return out
 
 
 def transfer_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per transfer request: accepted or the refusal reason, and the sender's balance after it."""
-    return settle(read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "transfers"))["outcomes"]
+    out = run_settlement(spark, data_dir, scratch_location(spark, "settlement"))
+    return spark.read.parquet(out["outcomes"])
 
 
 def account_final_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: opening and closing balance and the accepted transfers sent and received."""
-    return settle(read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "transfers"))["balances"]
-
-
-def run_settlement(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, str]:
-    """Batch job: write closing account balances and the refused transfers with their reasons."""
-    s = settle(read_table(spark, input_dir, "accounts"), read_table(spark, input_dir, "transfers"))
-    folded = s["folded"].persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        out = {"balances": f"{output_dir}/balances", "refused": f"{output_dir}/refused"}
-        s["balances"].write.parquet(out["balances"])
-        s["outcomes"].where(~F.col("accepted")).write.parquet(out["refused"])
-    finally:
-        folded.unpersist()
-    return out
-
-
-def transfer_settlement_written(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     out = run_settlement(spark, data_dir, scratch_location(spark, "settlement"))
-    return {k: spark.read.parquet(v) for k, v in out.items()}
+    return spark.read.parquet(out["balances"])
 
 
 def balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +27,7 @@ from relata.operators.changes import (
 )
 from relata.operators.fold import Row, fold_by_key
 from relata.session import scratch_location
+from relata.sources.sinks import write_outputs
 from relata.sources.tables import EMPLOYEE_COLUMNS, SCHEMAS, read_once, read_table
 
 # Columns of an employee row image carried by inserts and updates.
@@ -221,36 +221,36 @@ def _versioned_finish(_key: Any, st: dict[str, Any]) -> list[Row]:
 
 
 def plan_versioned_merge(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Outcome of every committed change under version checks, and the merged employee table."""
+    """The ordered replay under version checks, and the employees no change touches."""
     snap, changes = snapshot(spark, data_dir), feed(spark, data_dir)
     touched, untouched = _split_touched(snap, changes)
     folded = fold_by_key(_events(touched, changes), "employee_id", ["change_id"], VERSIONED_SCHEMA,
                          _start, _versioned_step, _versioned_finish)
-    return {
-        "folded": folded,
-        "outcomes": folded.where(F.col("row_type") == "change").select(
-            "change_id", "employee_id", "kind", "outcome", "current_version"
-        ),
-        "table": folded.where(F.col("row_type") == "state").select(*EMPLOYEE_COLUMNS).unionByName(untouched),
-    }
+    return {"replay": folded, "untouched": untouched}
 
 
 def run_versioned_merge(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, str]:
-    """Batch job: write the merged employee table and, separately, the changes not applied."""
+    """Batch job: write every change's outcome, the merged employee table and the changes not applied.
+
+    The replay is written once; the three outputs are read from it.
+    """
     p = plan_versioned_merge(spark, input_dir)
-    folded = p["folded"].persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        out = {"employees": f"{output_dir}/employees", "conflicts": f"{output_dir}/conflicts"}
-        p["table"].write.parquet(out["employees"])
-        p["outcomes"].where(F.col("outcome") != "applied").write.parquet(out["conflicts"])
-    finally:
-        folded.unpersist()
+    out = write_outputs(spark, output_dir, {"replay": p["replay"]})
+    replayed = spark.read.parquet(out["replay"])
+    outcomes = replayed.where(F.col("row_type") == "change").select(
+        "change_id", "employee_id", "kind", "outcome", "current_version")
+    out.update(write_outputs(spark, output_dir, {
+        "outcomes": outcomes,
+        "conflicts": outcomes.where(F.col("outcome") != "applied"),
+        "employees": replayed.where(F.col("row_type") == "state").select(*EMPLOYEE_COLUMNS).unionByName(p["untouched"]),
+    }))
     return out
 
 
 def employee_versioned_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per committed change: applied, conflict or missing, and the version it met."""
-    return plan_versioned_merge(spark, data_dir)["outcomes"]
+    """Per committed change: applied, conflict or missing, and the version it met, as written by the job."""
+    out = run_versioned_merge(spark, data_dir, scratch_location(spark, "versioned-merge"))
+    return spark.read.parquet(out["outcomes"])
 
 
 # --------------------------------------------------------------------------- transactions
@@ -270,26 +270,34 @@ def change_failures(snap: DataFrame, changes: DataFrame) -> DataFrame:
     return j.withColumn("fails", fails).drop("_salary", "_here")
 
 
-def employee_change_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per committed transaction: its changes, the failing ones, and whether it is accepted."""
-    checked = change_failures(snapshot(spark, data_dir), feed(spark, data_dir))
+def batch_summary(checked: DataFrame) -> DataFrame:
+    """Per transaction: its changes, the failing ones, and whether it is accepted."""
     return checked.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("changes"), F.sum(F.col("fails").cast("long")).alias("failing")
     ).withColumn("accepted", F.col("failing") == 0)
 
 
 def run_change_batches(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, str]:
-    """Batch job: apply only accepted transactions; write rejected ones with their failing changes."""
+    """Batch job: judge every committed transaction, apply only accepted ones to the employee
+    table, and write rejected transactions with their failing changes."""
     snap, changes = snapshot(spark, input_dir), feed(spark, input_dir)
-    checked = change_failures(snap, changes)
+    out = write_outputs(spark, output_dir, {"checked": change_failures(snap, changes)})
+    checked = spark.read.parquet(out["checked"])
     rejected = checked.where("fails").select("batch_id").distinct()
-    accepted = changes.join(rejected, "batch_id", "left_anti")
-    out = {"employees": f"{output_dir}/employees", "rejected": f"{output_dir}/rejected"}
-    replay(snap, accepted).write.parquet(out["employees"])
-    checked.where("fails").select("batch_id", "change_id", "employee_id", "kind").write.parquet(out["rejected"])
+    out.update(write_outputs(spark, output_dir, {
+        "batches": batch_summary(checked),
+        "rejected": checked.where("fails").select("batch_id", "change_id", "employee_id", "kind"),
+        "employees": replay(snap, checked.drop("fails").join(rejected, "batch_id", "left_anti")),
+    }))
     return out
 
 
+def employee_change_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per committed transaction: accepted or not, as written by :func:`run_change_batches`."""
+    out = run_change_batches(spark, data_dir, scratch_location(spark, "change-batches"))
+    return spark.read.parquet(out["batches"])
+
+
 EMPLOYEE_CHANGE_BATCHES_SQL = """
 WITH c AS (SELECT DISTINCT * FROM employee_changes WHERE committed_at IS NOT NULL),
 s AS (SELECT DISTINCT employee_id, salary FROM employees),
@@ -452,33 +460,31 @@ def plan_raise_apply(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
     ).unionByName(raises.select("employee_id", "change_id", "kind", F.lit(None).cast("decimal(8,2)").alias("salary"),
                                 "amount"))
     folded = fold_by_key(events, "employee_id", ["change_id"], RAISE_SCHEMA, _raise_start, _raise_step, _raise_finish)
-    new_salary = folded.where(F.col("row_type") == "state").select("employee_id", F.col("salary_after").alias("_new"))
-    table = touched.join(new_salary, "employee_id").withColumn("salary", F.col("_new")).drop("_new")
-    return {
-        "folded": folded,
-        "raises": folded.where(F.col("row_type") == "raise").drop("row_type"),
-        "employees": table.unionByName(untouched),
-    }
-
-
-def salary_raise_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per raise: the salary it met, whether it was accepted, and the salary after it."""
-    return plan_raise_apply(spark, data_dir)["raises"]
+    return {"replay": folded, "touched": touched, "untouched": untouched}
 
 
 def run_raise_apply(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, str]:
-    """Batch job: write the employee table with new salaries and the rejected raises."""
+    """Batch job: write every raise's outcome, the employee table with new salaries, and the rejected raises."""
     p = plan_raise_apply(spark, input_dir)
-    folded = p["folded"].persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        out = {"employees": f"{output_dir}/employees", "rejected": f"{output_dir}/rejected"}
-        p["employees"].write.parquet(out["employees"])
-        p["raises"].where(~F.col("accepted")).write.parquet(out["rejected"])
-    finally:
-        folded.unpersist()
+    out = write_outputs(spark, output_dir, {"replay": p["replay"]})
+    replayed = spark.read.parquet(out["replay"])
+    raises = replayed.where(F.col("row_type") == "raise").drop("row_type")
+    new_salary = replayed.where(F.col("row_type") == "state").select("employee_id", F.col("salary_after").alias("_new"))
+    table = p["touched"].join(new_salary, "employee_id").withColumn("salary", F.col("_new")).drop("_new")
+    out.update(write_outputs(spark, output_dir, {
+        "raises": raises,
+        "rejected": raises.where(~F.col("accepted")),
+        "employees": table.unionByName(p["untouched"]),
+    }))
     return out
 
 
+def salary_raise_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raise: the salary it met, whether it was accepted, and the salary after it, as written by the job."""
+    out = run_raise_apply(spark, data_dir, scratch_location(spark, "raise-apply"))
+    return spark.read.parquet(out["raises"])
+
+
 def salary_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's salary plus the total of its committed raises, no rule applied."""
     inc = (
@@ -525,9 +531,9 @@ FROM (SELECT DISTINCT * FROM employees)
 
 
 def rejected_batch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failing changes of every rejected transaction, for the rejection report."""
-    checked = change_failures(snapshot(spark, data_dir), feed(spark, data_dir))
-    return checked.where("fails").select("batch_id", "change_id", "employee_id", "kind")
+    """The failing changes of every rejected transaction, as written by :func:`run_change_batches`."""
+    out = run_change_batches(spark, data_dir, scratch_location(spark, "change-batches"))
+    return spark.read.parquet(out["rejected"])
 
 
 REJECTED_BATCH_CHANGES_SQL = """

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.session import scratch_location
+from relata.sources.sinks import write_outputs
 from relata.sources.tables import read_table
 
 PAIR = ["reviewer_id", "film_id"]
@@ -177,15 +178,18 @@ def bumped_films(spark: SparkSession, data_dir: str, years: int = 25) -> DataFra
     )
 
 
-def run_film_year_bump(spark: SparkSession, input_dir: str, output_dir: str) -> str:
-    """Batch job: write the updated films table."""
-    bumped_films(spark, input_dir).drop("updated").write.parquet(output_dir)
-    return output_dir
+def run_film_year_bump(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, str]:
+    """Batch job: write the per-film update report, then the updated films table from it."""
+    out = write_outputs(spark, output_dir, {"updates": bumped_films(spark, input_dir)})
+    bumped = spark.read.parquet(out["updates"])
+    out.update(write_outputs(spark, output_dir, {"films": bumped.drop("updated")}))
+    return out
 
 
 def film_year_bump(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per film: the new release year and whether the four-star rule moved it."""
-    return bumped_films(spark, data_dir).select("film_id", "release_year", "updated")
+    """Per film: the new release year and whether the four-star rule moved it, as written by the job."""
+    out = run_film_year_bump(spark, data_dir, scratch_location(spark, "film-year-bump"))
+    return spark.read.parquet(out["updates"]).select("film_id", "release_year", "updated")
 
 
 FILM_YEAR_BUMP_SQL = """
@@ -205,7 +209,3 @@ RATED_PAIRS_REPEATED_SQL = """
 SELECT reviewer_id, film_id, count(*) AS ratings FROM film_ratings GROUP BY reviewer_id, film_id HAVING count(*) > 1
 """
 
-
-def film_year_bump_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The films table as written by :func:`run_film_year_bump`."""
-    return spark.read.parquet(run_film_year_bump(spark, data_dir, scratch_location(spark, "film-year-bump")))

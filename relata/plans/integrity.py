@@ -24,6 +24,7 @@ from relata.operators.constraints import (
     unique_violations,
 )
 from relata.session import scratch_location
+from relata.sources.sinks import write_outputs
 from relata.sources.tables import EMPLOYEE_COLUMNS, read_once, read_table
 
 
@@ -246,7 +247,7 @@ UNION ALL SELECT 'job_history.department_id', CAST(department_id AS VARCHAR), co
 
 # --------------------------------------------------------------------------- all constraints at once
 
-def hr_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared key, unique, check and foreign-key violation of the HR tables, per row key."""
     e = read_table(spark, data_dir, "employees")
     jh = read_table(spark, data_dir, "job_history")
@@ -301,6 +302,19 @@ def violation_summary(violations: DataFrame) -> DataFrame:
     )
 
 
+def run_constraint_report(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, str]:
+    """Batch job: write every violation, then the per-constraint summary counted from it."""
+    out = write_outputs(spark, output_dir, {"violations": constraint_violations(spark, input_dir)})
+    out.update(write_outputs(spark, output_dir, {"summary": violation_summary(spark.read.parquet(out["violations"]))}))
+    return out
+
+
+def hr_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The violations written by :func:`run_constraint_report`."""
+    out = run_constraint_report(spark, data_dir, scratch_location(spark, "constraint-report"))
+    return spark.read.parquet(out["violations"])
+
+
 HR_CONSTRAINT_VIOLATIONS_SQL = """
 WITH hk AS (SELECT *, CAST(employee_id AS VARCHAR) || '|' || strftime(start_date, '%Y-%m-%d %H:%M:%S') AS k FROM job_history)
 SELECT 'employees' AS table_name, 'pk_employee' AS constraint_name, CAST(employee_id AS VARCHAR) AS row_key, count(*) AS occurrences
@@ -431,7 +445,8 @@ UNION ALL SELECT change_id, 'job_id' FROM c WHERE job_id IS NULL
 
 def hr_violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violating row keys and input rows per table and constraint of the HR tables."""
-    return violation_summary(hr_constraint_violations(spark, data_dir))
+    out = run_constraint_report(spark, data_dir, scratch_location(spark, "constraint-report"))
+    return spark.read.parquet(out["summary"])
 
 
 HR_VIOLATION_SUMMARY_SQL = f"""

@@ -24,6 +24,7 @@ from relata.operators.referential import (
     set_null_where_referencing,
 )
 from relata.session import scratch_location
+from relata.sources.sinks import write_outputs
 from relata.sources.tables import read_once, read_table
 
 UNKNOWN_COUNTRY = "ZQ"
@@ -70,9 +71,8 @@ def plan_location_delete(spark: SparkSession, data_dir: str, country_id: str = U
     }
 
 
-def location_delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows deleted by removing the offices of the unknown country, per table and row key."""
-    p = plan_location_delete(spark, data_dir)
+def deleted_rows_report(p: dict[str, DataFrame]) -> DataFrame:
+    """Rows deleted by the cascade, per table and row key."""
 
     def report(table: str, df: DataFrame, key) -> DataFrame:
         return df.groupBy(key.alias("row_key")).agg(F.count(F.lit(1)).alias("rows")).select(
@@ -87,11 +87,17 @@ def location_delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     ])
 
 
-def write_location_delete(spark: SparkSession, data_dir: str, output_dir: str) -> None:
-    """Batch job: write the four surviving tables after the cascade."""
+def write_location_delete(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, str]:
+    """Batch job: write the four surviving tables and the report of deleted rows."""
     p = plan_location_delete(spark, data_dir)
-    for t in ("locations", "departments", "employees", "job_history"):
-        p[t].write.parquet(f"{output_dir}/{t}")
+    tables = {t: p[t] for t in ("locations", "departments", "employees", "job_history")}
+    return write_outputs(spark, output_dir, {**tables, "deleted": deleted_rows_report(p)})
+
+
+def location_delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows deleted by removing the offices of the unknown country, as reported by the job."""
+    out = write_location_delete(spark, data_dir, scratch_location(spark, "location-delete"))
+    return spark.read.parquet(out["deleted"])
 
 
 LOCATION_DELETE_CASCADE_SQL = """
@@ -132,19 +138,26 @@ def manager_delete_seeds(employees: DataFrame) -> DataFrame:
     return employees.where((F.col("job_id") == "ADM_VICE") & (F.col("hire_date") < F.lit("1995-01-01").cast("timestamp_ntz")))
 
 
-def manager_delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+def managed_cascade(employees: DataFrame) -> DataFrame:
     """Employees deleted with the seeds through manager_id ON DELETE CASCADE, with their depth."""
-    e = read_once(spark, data_dir, "employees")
-    return cascade_through_self_reference(e, "employee_id", "manager_id", manager_delete_seeds(e)).select(
-        "employee_id", F.col("depth").cast("int")
-    )
+    return cascade_through_self_reference(
+        employees, "employee_id", "manager_id", manager_delete_seeds(employees)
+    ).select("employee_id", F.col("depth").cast("int"))
 
 
-def write_manager_delete(spark: SparkSession, data_dir: str, output_dir: str) -> None:
-    """Batch job: write the employees that survive the manager cascade."""
+def write_manager_delete(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, str]:
+    """Batch job: write the deleted employees with their depth, then the surviving employees."""
     e = read_once(spark, data_dir, "employees")
-    gone = manager_delete_cascade(spark, data_dir)
-    not_referencing(e, "employee_id", gone, "employee_id").write.parquet(output_dir)
+    out = write_outputs(spark, output_dir, {"deleted": managed_cascade(e)})
+    gone = spark.read.parquet(out["deleted"])
+    out.update(write_outputs(spark, output_dir, {"employees": not_referencing(e, "employee_id", gone, "employee_id")}))
+    return out
+
+
+def manager_delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees deleted through the manager self-reference, as written by the job."""
+    out = write_manager_delete(spark, data_dir, scratch_location(spark, "manager-delete"))
+    return spark.read.parquet(out["deleted"])
 
 
 MANAGER_DELETE_CASCADE_SQL = """
@@ -207,9 +220,8 @@ def plan_department_rekey(spark: SparkSession, data_dir: str) -> dict[str, DataF
     }
 
 
-def department_rekey_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+def rekey_report(p: dict[str, DataFrame]) -> DataFrame:
     """Per child table and re-keyed department: the new key and the child rows carried over."""
-    p = plan_department_rekey(spark, data_dir)
 
     def report(table: str) -> DataFrame:
         return (
@@ -222,11 +234,17 @@ def department_rekey_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     return report("employees").unionByName(report("job_history"))
 
 
-def write_department_rekey(spark: SparkSession, data_dir: str, output_dir: str) -> None:
-    """Batch job: write departments, employees and job history with the new keys."""
+def write_department_rekey(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, str]:
+    """Batch job: write departments, employees and job history with the new keys, and the report."""
     p = plan_department_rekey(spark, data_dir)
-    for t in ("departments", "employees", "job_history"):
-        p[t].drop("_old_ref").write.parquet(f"{output_dir}/{t}")
+    tables = {t: p[t].drop("_old_ref") for t in ("departments", "employees", "job_history")}
+    return write_outputs(spark, output_dir, {**tables, "report": rekey_report(p)})
+
+
+def department_rekey_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The re-key report written by :func:`write_department_rekey`."""
+    out = write_department_rekey(spark, data_dir, scratch_location(spark, "department-rekey"))
+    return spark.read.parquet(out["report"])
 
 
 DEPARTMENT_REKEY_CASCADE_SQL = """
@@ -280,16 +298,24 @@ def plan_department_delete(spark: SparkSession, data_dir: str) -> dict[str, Data
     }
 
 
-def department_delete_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per requested department delete: its references and whether RESTRICT allows it."""
-    return plan_department_delete(spark, data_dir)["decision"]
+def write_department_delete(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, str]:
+    """Batch job: write the decisions, the departments left after the allowed deletes, and the refusals."""
+    p = plan_department_delete(spark, data_dir)
+    out = write_outputs(spark, output_dir, {"decision": p["decision"]})
+    decision = spark.read.parquet(out["decision"])
+    allowed = decision.where("allowed").select("department_id")
+    dep = read_table(spark, data_dir, "departments")
+    out.update(write_outputs(spark, output_dir, {
+        "departments": not_referencing(dep, "department_id", allowed, "department_id"),
+        "refused": decision.where(~F.col("allowed")),
+    }))
+    return out
 
 
-def write_department_delete(spark: SparkSession, data_dir: str, output_dir: str) -> None:
-    """Batch job: delete only the allowed departments and report the refused requests."""
-    p = plan_department_delete(spark, data_dir)
-    p["departments"].write.parquet(f"{output_dir}/departments")
-    p["refused"].write.parquet(f"{output_dir}/refused")
+def department_delete_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per requested department delete: its references and whether RESTRICT allows it, as written."""
+    out = write_department_delete(spark, data_dir, scratch_location(spark, "department-delete"))
+    return spark.read.parquet(out["decision"])
 
 
 DEPARTMENT_DELETE_RESTRICT_SQL = """
@@ -302,9 +328,3 @@ SELECT r.department_id,
 FROM r
 """
 
-
-def run_scratch(spark: SparkSession, job, data_dir: str, name: str) -> str:
-    """Run a writing job into a fresh folder below the checkpoint root and return the folder."""
-    out = scratch_location(spark, name)
-    job(spark, data_dir, out)
-    return out

@@ -17,3 +17,16 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame
     """Write ``df`` to ``path`` and return the table read back, cutting the lineage."""
     write_table(df, path)
     return spark.read.parquet(path)
+
+
+def write_outputs(spark: SparkSession, output_dir: str, frames: dict[str, DataFrame]) -> dict[str, str]:
+    """Write each frame to ``<output_dir>/<name>`` in order and return the locations.
+
+    Later frames may be derived from tables read back from earlier ones, so an
+    expensive shared step runs once and the lineage of the rest stays short.
+    """
+    paths = {}
+    for name, df in frames.items():
+        paths[name] = f"{output_dir}/{name}"
+        write_table(df, paths[name])
+    return paths

@@ -51,6 +51,6 @@ def test_approximate_distinct_names_within_two_percent(spark, folder):
     assert abs(row.distinct_names_estimate - exact[1]) <= 0.02 * exact[1]
 
 
-def test_film_year_bump_writes_table(spark):
-    out = films.film_year_bump_written(spark, data_dirs()["sf0.001"])
-    assert set(out.columns) == {"film_id", "title", "release_year", "director"}
+def test_film_year_bump_writes_table(spark, scratch):
+    out = films.run_film_year_bump(spark, data_dirs()["sf0.001"], f"{scratch}/out")
+    assert spark.read.parquet(out["films"]).columns == ["film_id", "title", "release_year", "director"]
