@@ -187,3 +187,56 @@ def overlapping_pairs(spans: DataFrame, key: str, item: str, start: str, end: st
         .where(F.floor(F.unix_micros(later_start.cast("timestamp")) / F.lit(1e6) / w) == F.col("_bucket"))
         .select(key, F.col("_ia").alias(f"{item}_a"), F.col("_ib").alias(f"{item}_b"))
     )
+
+
+def update_where(df: DataFrame, pred: Column, assignments: dict[str, Column], flag: str = "updated") -> DataFrame:
+    """``UPDATE ... SET ... WHERE pred`` as one projection; ``flag`` tells which rows it touched.
+
+    Assignments read the old values of the row. A NULL predicate changes nothing, as in
+    SQL. Each assigned column keeps its declared type.
+    """
+    hit = F.coalesce(pred, F.lit(False))
+    cols = [
+        F.when(hit, assignments[c]).otherwise(F.col(c)).cast(df.schema[c].dataType).alias(c) if c in assignments
+        else F.col(c)
+        for c in df.columns
+    ]
+    return df.select(*cols, hit.alias(flag))
+
+
+def delete_where(df: DataFrame, pred: Column) -> DataFrame:
+    """``DELETE ... WHERE pred``: keep the rows for which the predicate is not TRUE."""
+    return df.where(~F.coalesce(pred, F.lit(False)))
+
+
+def apply_increments(df: DataFrame, deltas: DataFrame, key: str, col: str, amount: str = "amount") -> DataFrame:
+    """Add each key's total ``amount`` of ``deltas`` to ``col``; keys absent from ``df`` change nothing.
+
+    Deltas are summed per key first (a partial aggregation), so the join sees one row per key.
+    """
+    total = deltas.where(F.col(amount).isNotNull()).groupBy(key).agg(F.sum(amount).alias("_inc"))
+    j = df.join(total, key, "left")
+    cols = [(F.col(c) + F.coalesce(F.col("_inc"), F.lit(0))).alias(c) if c == col else F.col(c) for c in df.columns]
+    return j.select(*cols)
+
+
+def guarded_update(df: DataFrame, changes: DataFrame, key: str, rule: Column,
+                   assignments: dict[str, Column]) -> dict[str, DataFrame]:
+    """Apply the ``changes`` that pass ``rule`` and return the others as rejected.
+
+    ``changes`` hold one change per key; ``rule`` and ``assignments`` may refer to the
+    target's columns and the change's columns (prefixed ``new_``). Returns ``table`` and
+    ``rejected``.
+    """
+    c = changes.select(key, *[F.col(x).alias(f"new_{x}") for x in changes.columns if x != key],
+                       F.lit(True).alias("_change"))
+    j = df.join(c, key, "left").withColumn("_ok", F.coalesce(rule, F.lit(False)))
+    applied = F.col("_change").isNotNull() & F.col("_ok")
+    table = j.select(*[
+        F.when(applied, assignments[x]).otherwise(F.col(x)).cast(df.schema[x].dataType).alias(x) if x in assignments
+        else F.col(x)
+        for x in df.columns
+    ])
+    rejected = j.where(F.col("_change").isNotNull() & ~F.col("_ok")).select(key, *[x for x in c.columns if x.startswith("new_")])
+    missing = changes.join(df.select(key), key, "left_anti")
+    return {"table": table, "rejected": rejected, "missing": missing}

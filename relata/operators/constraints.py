@@ -75,3 +75,9 @@ def orphans(child: DataFrame, cols: Sequence[str], parent: DataFrame, parent_col
     keys = parent.select(*[F.col(p).alias(f"_p{i}") for i, p in enumerate(parent_cols)])
     cond = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"_p{i}") for i, c in enumerate(cols)])
     return child.where(~any_null(cols)).join(keys, cond, "left_anti")
+
+
+def null_violations(df: DataFrame, cols: Sequence[str], key: Sequence[str]) -> DataFrame:
+    """``NOT NULL``: one row per input row and required column that is NULL, with ``column_name``."""
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols]))
+    return df.select(*key, F.explode(missing).alias("column_name"))

@@ -14,6 +14,7 @@ forms SQL users write that need care on Spark:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,7 +63,8 @@ def not_in(left: DataFrame, left_col: str, right: DataFrame, right_col: str) ->
     )
 
 
-def strict_extreme_summary(df: DataFrame, keys: Sequence[str], value: str, largest: bool) -> DataFrame:
+def strict_extreme_summary(df: DataFrame, keys: Sequence[str], value: str, largest: bool,
+                           one_group: bool = False) -> DataFrame:
     """Per group, the value that is strictly beyond every other row's value.
 
     Follows ``x > ALL (others)`` (or ``< ALL``): a row alone in its group qualifies
@@ -71,7 +73,9 @@ def strict_extreme_summary(df: DataFrame, keys: Sequence[str], value: str, large
     ``_extreme`` (NULL when nothing qualifies) and ``_qualifies``.
 
     Two partial aggregations and a join of the per-group extreme, so a hot group is
-    combined map-side and never gathered into one task.
+    combined map-side and never gathered into one task. With ``one_group`` (a constant
+    key, as for a whole-table comparison) the per-group table is one row and is
+    broadcast rather than joined by a shuffle on the constant key.
     """
     keys = list(keys)
     agg = F.max if largest else F.min
@@ -80,8 +84,9 @@ def strict_extreme_summary(df: DataFrame, keys: Sequence[str], value: str, large
         F.count(value).alias("_nn"),
         agg(value).alias("_ext"),
     )
+    extremes = first.select(*keys, "_ext")
     at_extreme = (
-        df.join(first.select(*keys, "_ext"), keys)
+        df.join(F.broadcast(extremes) if one_group else extremes, keys)
         .where(F.col(value) == F.col("_ext"))
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_at"))
@@ -113,3 +118,47 @@ def left_join_as_union(left: DataFrame, right: DataFrame, cond: Column, select:
     matched = left.join(right, cond, "inner").select(*select)
     unmatched = left.join(right, cond, "left_anti").select(*padded)
     return union_distinct(matched, unmatched)
+
+
+def or_join(left: DataFrame, left_cols: Sequence[str], right: DataFrame, right_col: str,
+            how: str = "inner") -> DataFrame:
+    """Join on ``right_col = l1 OR right_col = l2 OR ...`` without a nested loop.
+
+    One equi-join per alternative key; alternative ``i`` skips left rows whose key
+    equals an earlier alternative's, so a pair matched through two equal keys is
+    produced once and the result keeps bag semantics. Non-matching rows follow from
+    chained anti joins. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    """
+    cols = list(left_cols)
+
+    def not_earlier(i: int) -> Column:
+        cond = F.lit(True)
+        for j in range(i):
+            cond = cond & ~F.col(cols[i]).eqNullSafe(F.col(cols[j]))
+        return cond
+
+    if how in ("left_anti", "left"):
+        unmatched = left
+        for c in cols:
+            unmatched = unmatched.join(right.select(F.col(right_col).alias("_k")), F.col(c) == F.col("_k"), "left_anti")
+        if how == "left_anti":
+            return unmatched
+    if how == "left_semi":
+        keys = right.select(F.col(right_col).alias("_k")).distinct()
+        flagged = left
+        for i, c in enumerate(cols):
+            flagged = flagged.join(keys.withColumnRenamed("_k", f"_k{i}"), F.col(c) == F.col(f"_k{i}"), "left")
+        hit = reduce(lambda a, b: a | b, [F.col(f"_k{i}").isNotNull() for i in range(len(cols))])
+        return flagged.where(hit).select(*left.columns)
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in right.columns])
+    parts = [left.where(not_earlier(i)).join(r, F.col(c) == F.col(f"_r_{right_col}")) for i, c in enumerate(cols)]
+    inner = reduce(DataFrame.unionByName, parts)
+    out_cols = left.columns + [F.col(f"_r_{c}").alias(c if c not in left.columns else f"right_{c}") for c in right.columns]
+    inner = inner.select(*out_cols)
+    if how == "inner":
+        return inner
+    if how == "left":
+        padded = unmatched.select(*left.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(
+            c if c not in left.columns else f"right_{c}") for c in right.columns])
+        return inner.unionByName(padded)
+    raise ValueError(f"unsupported join type {how}")

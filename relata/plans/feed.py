@@ -24,6 +24,7 @@ from relata.operators.changes import (
     compact_changes,
     diff_snapshots,
     overlapping_pairs,
+    update_where,
 )
 from relata.operators.fold import Row, fold_by_key
 from relata.session import scratch_location
@@ -511,14 +512,11 @@ FROM (SELECT DISTINCT * FROM employees) e LEFT JOIN i ON e.employee_id = i.emplo
 def bulk_salary_update(spark: SparkSession, data_dir: str, job: str = "ENG_DEV") -> DataFrame:
     """One set-based update: every ``job`` holder gets 1.5 times the salary and an ``x``-prefixed email."""
     e = snapshot(spark, data_dir)
-    hit = F.coalesce(F.col("job_id") == job, F.lit(False))
-    return e.select(
-        "employee_id",
-        F.when(hit, F.round(F.col("salary") * F.lit(1.5).cast("decimal(2,1)"), 2)).otherwise(F.col("salary"))
-        .cast("decimal(8,2)").alias("salary"),
-        F.when(hit, F.concat(F.lit("x"), F.col("email"))).otherwise(F.col("email")).alias("email"),
-        hit.alias("updated"),
-    )
+    updated = update_where(e, F.col("job_id") == job, {
+        "salary": F.round(F.col("salary") * F.lit(1.5).cast("decimal(2,1)"), 2),
+        "email": F.concat(F.lit("x"), F.col("email")),
+    })
+    return updated.select("employee_id", "salary", "email", "updated")
 
 
 BULK_SALARY_UPDATE_SQL = """

@@ -187,7 +187,7 @@ def lowest_paid_employee(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employee paid less than every other employee (``< ALL``); no row on a tie."""
     e = _employees(spark, data_dir)
     one = e.select(F.lit(0).alias("_g"), "employee_id", "salary")
-    low = strict_extreme_summary(one, ["_g"], "salary", largest=False).where("_qualifies")
+    low = strict_extreme_summary(one, ["_g"], "salary", largest=False, one_group=True).where("_qualifies")
     # The summary is one row; the qualifying employee is the one holding that value,
     # or the only employee when there is just one.
     return (

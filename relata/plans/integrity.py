@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from relata.functions.text import case_insensitive_key, timestamp_text
 from relata.operators.constraints import (
     failing_checks,
+    null_violations,
     orphans,
     outside_precision,
     primary_key_violations,
@@ -430,8 +431,7 @@ REQUIRED_EMPLOYEE_COLUMNS = ("last_name", "email", "hire_date", "job_id")
 def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert and update images of the change feed that lack a required column (empty text is not NULL)."""
     c = read_once(spark, data_dir, "employee_changes", where=F.col("kind").isin("insert", "update"))
-    missing = F.array_compact(F.array(*[F.when(F.col(m).isNull(), F.lit(m)) for m in REQUIRED_EMPLOYEE_COLUMNS]))
-    return c.select("change_id", F.explode(missing).alias("column_name"))
+    return null_violations(c, REQUIRED_EMPLOYEE_COLUMNS, ["change_id"])
 
 
 CHECK_REQUIRED_FIELDS_SQL = """
