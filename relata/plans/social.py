@@ -135,11 +135,17 @@ def duplicate_names(spark: SparkSession, data_dir: str) -> DataFrame:
 DUPLICATE_NAMES_SQL = "SELECT count(*) - count(DISTINCT name) AS duplicates FROM people"
 
 
-def duplicate_names_approx(spark: SparkSession, data_dir: str, relative_error: float = 0.005) -> DataFrame:
-    """Exact row count and a HyperLogLog++ estimate of distinct names (standard error ``relative_error``)."""
+def duplicate_names_approx(spark: SparkSession, data_dir: str, lg_config_k: int = 16) -> DataFrame:
+    """Exact row count and a HyperLogLog estimate of distinct exact names.
+
+    The DataSketches HLL sketch with ``2**lg_config_k`` buckets has a relative standard
+    error of about ``1.04 / sqrt(2**lg_config_k)`` -- 0.4% at the default -- and its
+    compact binary sketches merge across partitions, so the cost is one pass with a
+    tiny shuffle.
+    """
     return read_table(spark, data_dir, "people").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("name", rsd=relative_error).cast("double").alias("distinct_names_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("name", lg_config_k)).cast("double").alias("distinct_names_estimate"),
     )
 
 
