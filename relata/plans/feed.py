@@ -364,7 +364,8 @@ FROM (SELECT DISTINCT change_id FROM employee_changes WHERE committed_at IS NOT
 
 def change_hire_date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's text hire dates parsed as ``DD-MON-YYYY``, flagged when they do not parse."""
-    c = read_once(spark, data_dir, "employee_changes", where=F.col("hire_date").isNotNull())
+    c = read_once(spark, data_dir, "employee_changes", where=F.col("hire_date").isNotNull(),
+                  columns=["change_id", "hire_date"])
     parsed = parse_day_month_year(F.col("hire_date"))
     return c.select("change_id", F.col("hire_date").alias("hire_date_text"), parsed.alias("parsed"),
                     parsed.isNotNull().alias("valid"))

@@ -27,8 +27,8 @@ from relata.session import scratch_location
 from relata.sources.tables import read_once, read_table
 
 
-def _employees(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_once(spark, data_dir, "employees")
+def _employees(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return read_once(spark, data_dir, "employees", columns=["employee_id", *columns] if columns else None)
 
 
 def _departments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +206,7 @@ WHERE e1.salary < ALL (SELECT e2.salary FROM e e2 WHERE e2.employee_id <> e1.emp
 
 def employees_never_managers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees whose id is ``NOT IN`` the department managers, NULL rule kept."""
-    e = _employees(spark, data_dir).select("employee_id", "last_name")
+    e = _employees(spark, data_dir, "last_name")
     return not_in(e, "employee_id", _departments(spark, data_dir), "manager_id")
 
 
@@ -244,7 +244,7 @@ def employee_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees fetched by a table of keys: everyone who manages a department."""
     keys = _departments(spark, data_dir).select(F.col("manager_id").alias("_k")).where(F.col("_k").isNotNull())
     return (
-        _employees(spark, data_dir)
+        _employees(spark, data_dir, "first_name", "last_name", "job_id", "department_id")
         .join(keys, F.col("employee_id") == F.col("_k"), "left_semi")
         .select("employee_id", "first_name", "last_name", "job_id", "department_id")
     )
@@ -295,7 +295,7 @@ DISTINCT_JOB_DEPARTMENTS_SQL = "SELECT DISTINCT job_id, department_id FROM emplo
 
 def employees_departments_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inner equi-join of employees and departments keeping both key columns."""
-    e = _employees(spark, data_dir).alias("e")
+    e = _employees(spark, data_dir, "last_name", "manager_id", "department_id").alias("e")
     d = _departments(spark, data_dir).alias("d")
     return e.join(d, F.col("e.department_id") == F.col("d.department_id")).select(
         F.col("e.employee_id"), F.col("e.last_name"), F.col("e.manager_id"), F.col("e.department_id"),
@@ -313,7 +313,7 @@ FROM (SELECT DISTINCT * FROM employees) e JOIN departments d ON e.department_id
 
 def employees_departments_natural(spark: SparkSession, data_dir: str) -> DataFrame:
     """Natural join on all shared names: department_id and manager_id must both match."""
-    e = _employees(spark, data_dir).select("employee_id", "last_name", "department_id", "manager_id")
+    e = _employees(spark, data_dir, "last_name", "department_id", "manager_id")
     d = _departments(spark, data_dir)
     return natural_join(e, d).select("department_id", "manager_id", "employee_id", "last_name", "department_name", "location_id")
 
@@ -327,7 +327,7 @@ NATURAL JOIN departments d
 
 def employees_departments_using(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join on department_id only, key emitted once, both manager columns kept."""
-    e = _employees(spark, data_dir).select("department_id", "employee_id", "manager_id")
+    e = _employees(spark, data_dir, "department_id", "manager_id")
     d = _departments(spark, data_dir).select(
         "department_id", "department_name", F.col("manager_id").alias("dept_manager_id")
     )
@@ -342,7 +342,7 @@ FROM (SELECT DISTINCT * FROM employees) e JOIN departments d USING (department_i
 
 def employee_department_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees with their department and the department's office."""
-    e = _employees(spark, data_dir).select("employee_id", "department_id")
+    e = _employees(spark, data_dir, "department_id")
     d = _departments(spark, data_dir).select("department_id", "location_id", "department_name")
     loc = read_table(spark, data_dir, "locations").select("location_id", "city", "country_id")
     return e.join(d, "department_id").join(loc, "location_id").select(
@@ -361,7 +361,7 @@ JOIN locations l ON d.location_id = l.location_id
 def departments_with_manager(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every department with its manager's names, NULL when the manager is NULL or unknown."""
     d = _departments(spark, data_dir).select("department_id", "department_name", "manager_id")
-    e = _employees(spark, data_dir).select("employee_id", "first_name", "last_name")
+    e = _employees(spark, data_dir, "first_name", "last_name")
     return d.join(e, d.manager_id == e.employee_id, "left").select("department_id", "department_name", "first_name", "last_name")
 
 
@@ -374,7 +374,7 @@ FROM departments d LEFT JOIN (SELECT DISTINCT * FROM employees) e ON d.manager_i
 def departments_with_manager_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """The department-manager outer join as matches UNION NULL-padded non-matches."""
     d = _departments(spark, data_dir).select("department_name", "manager_id")
-    e = _employees(spark, data_dir).select("employee_id", "first_name", "last_name")
+    e = _employees(spark, data_dir, "first_name", "last_name")
     return left_join_as_union(
         d, e, d.manager_id == e.employee_id,
         select=[d.department_name, e.first_name, e.last_name],
@@ -395,7 +395,7 @@ WHERE NOT EXISTS (SELECT 1 FROM employees e WHERE e.employee_id = d.manager_id)
 def departments_employees_natural_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Natural full outer join of departments and employees on department_id and manager_id."""
     d = _departments(spark, data_dir)
-    e = _employees(spark, data_dir).select("employee_id", "last_name", "department_id", "manager_id")
+    e = _employees(spark, data_dir, "last_name", "department_id", "manager_id")
     return natural_full_join(d, e).select(
         "department_id", "manager_id", "department_name", "location_id", "employee_id", "last_name"
     )

@@ -67,7 +67,7 @@ FROM job_history GROUP BY employee_id, start_date HAVING count(*) > 1
 
 def check_unique_email(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact email texts shared by two or more employees; NULL emails are exempt."""
-    e = read_once(spark, data_dir, "employees")
+    e = read_once(spark, data_dir, "employees", columns=["employee_id", "email"])
     return unique_violations(e, "email", "employee_id").select("email", F.col("owners").alias("employees"))
 
 
@@ -79,7 +79,8 @@ WHERE email IS NOT NULL GROUP BY email HAVING count(DISTINCT employee_id) > 1
 
 def email_duplicates_ignoring_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emails that collide once padding is removed and case folded, with their spellings."""
-    e = read_once(spark, data_dir, "employees", where=F.col("email").isNotNull())
+    e = read_once(spark, data_dir, "employees", where=F.col("email").isNotNull(),
+                  columns=["employee_id", "email"])
     return (
         e.withColumn("email_normalized", case_insensitive_key(F.col("email")))
         .groupBy("email_normalized")
@@ -430,7 +431,8 @@ REQUIRED_EMPLOYEE_COLUMNS = ("last_name", "email", "hire_date", "job_id")
 
 def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert and update images of the change feed that lack a required column (empty text is not NULL)."""
-    c = read_once(spark, data_dir, "employee_changes", where=F.col("kind").isin("insert", "update"))
+    c = read_once(spark, data_dir, "employee_changes", where=F.col("kind").isin("insert", "update"),
+                  columns=["change_id", *REQUIRED_EMPLOYEE_COLUMNS])
     return null_violations(c, REQUIRED_EMPLOYEE_COLUMNS, ["change_id"])
 
 

@@ -6,6 +6,8 @@ whose columns drift fails loudly instead of silently changing types downstream.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -76,16 +78,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_once(spark: SparkSession, data_dir: str, name: str, where: Column | None = None) -> DataFrame:
+def read_once(spark: SparkSession, data_dir: str, name: str, where: Column | None = None,
+              columns: Sequence[str] | None = None) -> DataFrame:
     """Read a table counting whole-row copies once.
 
     Where rows that agree on the table's copy key are known to be whole copies, the
     de-duplication shuffles on that key only; otherwise on the whole row. A ``where``
     filter is applied before the de-duplication -- copies agree on every column, so the
     result is the same -- which lets it reach the parquet scan.
+
+    With ``columns`` (which must include the copy key), only those columns are read
+    and de-duplicated as whole rows: equivalent, because copies agree on every column,
+    and it stays a hash aggregation on a narrow row instead of a sort-based one.
     """
     df = read_table(spark, data_dir, name)
     if where is not None:
         df = df.where(where)
+    if columns is not None:
+        missing = set(COPY_KEYS.get(name, [])) - set(columns)
+        if missing:
+            raise ValueError(f"columns must include the copy key {sorted(missing)}")
+        return df.select(*columns).distinct()
     keys = COPY_KEYS.get(name)
     return df.dropDuplicates(keys) if keys else df.distinct()
