@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relata.operators.relational import hot_keys, salted_join
 from relata.sources.tables import read_table
 
 
@@ -71,7 +72,9 @@ WHERE p1.name < p2.name
 def isolated_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members who neither like anyone nor are liked by anyone."""
     lk = _links(spark, data_dir, "like")
-    ends = lk.select(F.col("src_id").alias("_m")).union(lk.select(F.col("dst_id").alias("_m")))
+    # Distinct endpoints: the member liked by everyone collapses map-side instead of
+    # arriving at one task as one row per like.
+    ends = lk.select(F.col("src_id").alias("_m")).union(lk.select(F.col("dst_id").alias("_m"))).distinct()
     people = read_table(spark, data_dir, "people")
     return people.join(ends, F.col("person_id") == F.col("_m"), "left_anti").select("person_id", "name", "grade")
 
@@ -88,7 +91,8 @@ def same_grade_only(spark: SparkSession, data_dir: str) -> DataFrame:
     g1 = people.select(F.col("person_id").alias("a"), F.col("grade").alias("_ga"))
     g2 = people.select(F.col("person_id").alias("b"), F.col("grade").alias("_gb"))
     cross = friendships(spark, data_dir).join(g1, "a").join(g2, "b").where(F.col("_ga") != F.col("_gb"))
-    return people.join(cross.select("a"), F.col("person_id") == F.col("a"), "left_anti").select("person_id", "name", "grade")
+    mixed = cross.select("a").distinct()
+    return people.join(mixed, F.col("person_id") == F.col("a"), "left_anti").select("person_id", "name", "grade")
 
 
 SAME_GRADE_ONLY_SQL = """
@@ -186,11 +190,15 @@ WHERE EXISTS (SELECT 1 FROM f WHERE f.a = l.a AND f.b = l.b)
 def friends_of_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct ordered pairs who share a friend but are not friends themselves.
 
-    One join of the friendship table with itself on the shared friend; a member with
-    many friends is a skewed key that adaptive execution splits.
+    One join of the friendship table with itself on the shared friend, salted for hub
+    members, then de-duplication and an anti join of existing friendships.
     """
     fr = friendships(spark, data_dir)
-    two_hop = fr.join(fr.select(F.col("a").alias("b"), F.col("b").alias("c")), "b").where(F.col("a") != F.col("c"))
+    # A member with d friends is the shared friend of d*d pairs; salting its join spreads
+    # those pairs over many tasks. Hub members are few by construction of hot_keys.
+    hubs = hot_keys(fr, "b")
+    two_hop = salted_join(fr, fr.select(F.col("a").alias("b"), F.col("b").alias("c")), "b", "a", hubs).where(
+        F.col("a") != F.col("c"))
     pairs = two_hop.select("a", F.col("c").alias("b")).distinct()
     return pairs.join(fr, ["a", "b"], "left_anti").select(F.col("a").alias("id1"), F.col("b").alias("id2"))
 
