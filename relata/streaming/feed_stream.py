@@ -6,12 +6,17 @@ Each micro-batch (``foreachBatch``) does three idempotent steps keyed by its bat
 2. recompute the rows of the employees the batch touches from the snapshot and the
    whole log of those employees, so a change that arrives after a later one still
    takes its place in ``change_id`` order, and a change delivered twice counts once;
-3. write the whole table after the batch to ``table/epoch=<id>``.
-
-Replaying a batch after a restart overwrites the same folders with the same result,
-and Spark's checkpoint tells the restarted query where to resume, so every change is
-applied exactly once. The final table equals the batch job
-:func:`relata.plans.feed.run_feed_upsert` over the same snapshot and feed.
+3. write the table after the batch, merge-on-read: the rows of the touched employees
+   (a tombstone for a deleted one) go to ``delta/epoch=<id>``, and every
+   ``compact_every`` batches the whole table is written to ``full/epoch=<id>``. The
+   table after batch ``n`` is the latest full table up to ``n`` overlaid with the
+   newer deltas, newest row per employee winning.
+
+A micro-batch therefore costs the size of what it touches, not of the table, apart
+from the periodic compaction. Replaying a batch after a restart overwrites the same
+folders with the same result, and Spark's checkpoint tells the restarted query where
+to resume, so every change is applied exactly once. The final table equals the batch
+job :func:`relata.plans.feed.run_feed_upsert` over the same snapshot and feed.
 """
 
 from __future__ import annotations
@@ -39,14 +44,30 @@ def change_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parq
     return reader.parquet(source_dir)
 
 
+def table_as_of_batch(spark: SparkSession, output_dir: str, epoch: int | None = None) -> DataFrame:
+    """The employee table after micro-batch ``epoch`` (default: the latest written)."""
+    full = spark.read.parquet(f"{output_dir}/full")
+    if epoch is not None:
+        full = full.where(F.col("epoch") <= epoch)
+    base_epoch = full.select(F.max("epoch")).first()[0]
+    base = full.where(F.col("epoch") == base_epoch).withColumn("_deleted", F.lit(False))
+    deltas = spark.read.parquet(f"{output_dir}/delta").where(F.col("epoch") > base_epoch)
+    if epoch is not None:
+        deltas = deltas.where(F.col("epoch") <= epoch)
+    cols = [c for c in base.columns if c not in ("epoch", "_deleted")]
+    newest = base.unionByName(deltas).groupBy("employee_id").agg(
+        F.max_by(F.struct(*[c for c in cols if c != "employee_id"], "_deleted"), F.col("epoch")).alias("_row"))
+    return newest.where(~F.col("_row._deleted")).select(
+        "employee_id", *[F.col(f"_row.{c}").alias(c) for c in cols if c != "employee_id"])
+
+
 def current_table(spark: SparkSession, output_dir: str) -> DataFrame:
     """The employee table written by the latest micro-batch."""
-    tables = spark.read.parquet(f"{output_dir}/table")
-    last = tables.select(F.max("epoch")).first()[0]
-    return tables.where(F.col("epoch") == last).drop("epoch")
+    return table_as_of_batch(spark, output_dir)
 
 
-def _apply_batch(spark: SparkSession, snapshot: DataFrame, output_dir: str, batch: DataFrame, epoch: int) -> None:
+def _apply_batch(spark: SparkSession, snapshot: DataFrame, output_dir: str, batch: DataFrame, epoch: int,
+                 compact_every: int) -> None:
     changes = committed(batch)
     changes.write.mode("overwrite").parquet(f"{output_dir}/log/epoch={epoch}")
     log = (
@@ -57,16 +78,30 @@ def _apply_batch(spark: SparkSession, snapshot: DataFrame, output_dir: str, batc
     history = log.join(touched, "employee_id", "left_semi").withColumn(
         "hire_date", parse_day_month_year(F.col("hire_date")))
     fresh = updated_snapshot(snapshot.join(touched, "employee_id", "left_semi"), history)
-    previous = snapshot if epoch == 0 else spark.read.parquet(f"{output_dir}/table/epoch={epoch - 1}")
-    table = previous.join(touched, "employee_id", "left_anti").unionByName(fresh)
-    table.write.mode("overwrite").parquet(f"{output_dir}/table/epoch={epoch}")
+    if epoch == 0 or epoch % compact_every == 0:
+        previous = snapshot if epoch == 0 else table_as_of_batch(spark, output_dir, epoch - 1)
+        table = previous.join(touched, "employee_id", "left_anti").unionByName(fresh)
+        table.write.mode("overwrite").parquet(f"{output_dir}/full/epoch={epoch}")
+        # Every full table has a (possibly empty) delta beside it, so readers always find both.
+        _empty_delta(snapshot).write.mode("overwrite").parquet(f"{output_dir}/delta/epoch={epoch}")
+        return
+    gone = touched.join(fresh.select("employee_id"), "employee_id", "left_anti")
+    tombstones = gone.select(
+        "employee_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in snapshot.schema.fields
+                         if f.name != "employee_id"])
+    delta = fresh.withColumn("_deleted", F.lit(False)).unionByName(tombstones.withColumn("_deleted", F.lit(True)))
+    delta.write.mode("overwrite").parquet(f"{output_dir}/delta/epoch={epoch}")
+
+
+def _empty_delta(snapshot: DataFrame) -> DataFrame:
+    return snapshot.limit(0).withColumn("_deleted", F.lit(False))
 
 
 def run_feed_stream(spark: SparkSession, snapshot: DataFrame, changes: DataFrame, output_dir: str,
-                    checkpoint_dir: str, available_now: bool = True):
+                    checkpoint_dir: str, available_now: bool = True, compact_every: int = 16):
     """Start the stream; with ``available_now`` it processes what is there and stops."""
     def each(batch: DataFrame, epoch: int) -> None:
-        _apply_batch(spark, snapshot, output_dir, batch, epoch)
+        _apply_batch(spark, snapshot, output_dir, batch, epoch, compact_every)
 
     writer = changes.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

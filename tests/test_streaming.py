@@ -37,13 +37,15 @@ def test_feed_stream_restart_equals_batch(spark, scratch, folder):
     snap = read_once(spark, path, "employees")
     _drop(parts[:2], src, 0)
     q = feed_stream.run_feed_stream(spark, snap, feed_stream.change_stream(spark, src, files_per_batch=1),
-                                    out, f"{out}/_ckpt")
+                                    out, f"{out}/_ckpt", compact_every=3)
     q.awaitTermination()
     # After the stop, the rest arrives together with a replay of the first file.
     _drop(parts[2:] + parts[:1], src, 2)
     q = feed_stream.run_feed_stream(spark, snap, feed_stream.change_stream(spark, src, files_per_batch=1),
-                                    out, f"{out}/_ckpt")
+                                    out, f"{out}/_ckpt", compact_every=3)
     q.awaitTermination()
+    # Five micro-batches: full tables after batches 0 and 3, deltas for 1, 2 and 4.
+    assert sorted(os.listdir(f"{out}/full")) == ["epoch=0", "epoch=3"]
     got = feed_stream.current_table(spark, out).select(*EMPLOYEE_COLUMNS)
     want = feed.employee_feed_upsert(spark, path).select(*EMPLOYEE_COLUMNS)
     assert normalise(tuple(r) for r in got.collect()) == normalise(tuple(r) for r in want.collect())
