@@ -46,7 +46,8 @@ def classify_transfers(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
     Reasons, first that applies: ``bad_amount``, ``unknown_account``, ``same_account``,
     ``cross_ledger``; NULL leaves the decision to the balance check.
     """
-    t = transfers.dropDuplicates(["transfer_id"])
+    # Copies agree on every column: a narrow distinct stays a hash aggregation.
+    t = transfers.select("transfer_id", "from_iban", "to_iban", "amount", "received_at").distinct()
     a_from = accounts.select(F.col("iban").alias("from_iban"), F.col("ledger_id").alias("_lf"))
     a_to = accounts.select(F.col("iban").alias("to_iban"), F.col("ledger_id").alias("_lt"))
     j = t.join(a_from, "from_iban", "left").join(a_to, "to_iban", "left")
@@ -159,7 +160,8 @@ def balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     accounts = read_table(spark, data_dir, "accounts").select("iban", F.col("balance").cast("long").alias("opening"))
     t = read_once(spark, data_dir, "transfers",
-                  where=(F.col("amount") > 0) & (F.col("from_iban") != F.col("to_iban")))
+                  where=(F.col("amount") > 0) & (F.col("from_iban") != F.col("to_iban")),
+                  columns=["transfer_id", "from_iban", "to_iban", "amount", "received_at"])
     known = accounts.select(F.col("iban").alias("_k"))
     t = t.join(known, F.col("from_iban") == F.col("_k"), "left_semi").join(known, F.col("to_iban") == F.col("_k"), "left_semi")
     block = F.date_trunc("hour", F.col("received_at")).alias("_block")
