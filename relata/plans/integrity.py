@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.functions.text import case_insensitive_key, timestamp_text
+from relata.operators.changes import overlapping_pairs
 from relata.operators.constraints import (
     failing_checks,
     null_violations,
@@ -455,3 +456,62 @@ HR_VIOLATION_SUMMARY_SQL = f"""
 SELECT table_name, constraint_name, count(*) AS row_keys, sum(occurrences) AS rows
 FROM ({HR_CONSTRAINT_VIOLATIONS_SQL}) v GROUP BY table_name, constraint_name
 """
+
+
+def salary_band_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees whose salary lies outside the min_salary..max_salary band of their job.
+
+    A NULL salary or a NULL bound never violates; employees of unknown jobs are left to
+    the job-code checks. The job list is fixed and small, so it is broadcast.
+    """
+    e = read_once(spark, data_dir, "employees", columns=["employee_id", "job_id", "salary"])
+    jobs = F.broadcast(read_table(spark, data_dir, "job_titles").select("job_id", "min_salary", "max_salary"))
+    j = e.join(jobs, "job_id")
+    below = F.coalesce(F.col("salary") < F.col("min_salary"), F.lit(False))
+    above = F.coalesce(F.col("salary") > F.col("max_salary"), F.lit(False))
+    return j.where(below | above).select(
+        "employee_id", "job_id", "salary", "min_salary", "max_salary",
+        F.when(below, F.lit("below")).otherwise(F.lit("above")).alias("side"),
+    )
+
+
+SALARY_BAND_VIOLATIONS_SQL = """
+SELECT e.employee_id, e.job_id, e.salary, j.min_salary, j.max_salary,
+       CASE WHEN e.salary < j.min_salary THEN 'below' ELSE 'above' END AS side
+FROM (SELECT DISTINCT employee_id, job_id, salary FROM employees) e JOIN job_titles j ON e.job_id = j.job_id
+WHERE e.salary < j.min_salary OR e.salary > j.max_salary
+"""
+
+
+def job_history_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of distinct job periods of one employee that overlap in time.
+
+    Periods are distinct job_history rows with ``start_date < end_date``; two periods
+    overlap when each starts before the other ends (touching ends do not count). A
+    bucketed range join on the employee and the month, never a product of an employee's
+    periods.
+    """
+    h = (
+        read_table(spark, data_dir, "job_history").where(F.col("start_date") < F.col("end_date"))
+        .select("employee_id", "start_date", "end_date").distinct()
+        .withColumn("period", F.concat_ws("|", timestamp_text(F.col("start_date")), timestamp_text(F.col("end_date"))))
+    )
+    pairs = overlapping_pairs(h, "employee_id", "period", "start_date", "end_date", 365 * 86400.0)
+    a = h.select("employee_id", F.col("period").alias("period_a"), F.col("start_date").alias("start_a"),
+                 F.col("end_date").alias("end_a"))
+    b = h.select("employee_id", F.col("period").alias("period_b"), F.col("start_date").alias("start_b"),
+                 F.col("end_date").alias("end_b"))
+    return (
+        pairs.join(a, ["employee_id", "period_a"]).join(b, ["employee_id", "period_b"])
+        .where((F.col("start_a") < F.col("end_b")) & (F.col("start_b") < F.col("end_a")))
+        .select("employee_id", "start_a", "end_a", "start_b", "end_b")
+    )
+
+
+JOB_HISTORY_OVERLAPS_SQL = """
+WITH h AS (SELECT DISTINCT employee_id, start_date, end_date FROM job_history WHERE start_date < end_date),
+k AS (SELECT *, strftime(start_date, '%Y-%m-%d %H:%M:%S') || '|' || strftime(end_date, '%Y-%m-%d %H:%M:%S') AS p FROM h)
+SELECT a.employee_id, a.start_date AS start_a, a.end_date AS end_a, b.start_date AS start_b, b.end_date AS end_b
+FROM k a JOIN k b ON a.employee_id = b.employee_id AND a.p < b.p
+WHERE a.start_date < b.end_date AND b.start_date < a.end_date
+"""

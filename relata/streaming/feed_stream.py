@@ -13,14 +13,18 @@ Each micro-batch (``foreachBatch``) does three idempotent steps keyed by its bat
    newer deltas, newest row per employee winning.
 
 A micro-batch therefore costs the size of what it touches, not of the table, apart
-from the periodic compaction. Replaying a batch after a restart overwrites the same
-folders with the same result, and Spark's checkpoint tells the restarted query where
-to resume, so every change is applied exactly once. The final table equals the batch
+from the periodic compaction. Each start of the query writes below its own
+``run=<id>`` subfolders and never replaces what an earlier run wrote. A batch replayed
+after a restart yields the same rows again, and readers count such copies once, so
+with Spark's checkpoint telling the restarted query where to resume, every change is
+applied exactly once. The final table equals the batch
 job :func:`relata.plans.feed.run_feed_upsert` over the same snapshot and feed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,7 +36,8 @@ from relata.session import scratch_location
 from relata.sources.tables import SCHEMAS, read_once
 
 
-LOG_SCHEMA = T.StructType(SCHEMAS["employee_changes"].fields + [T.StructField("epoch", T.LongType())])
+LOG_SCHEMA = T.StructType(SCHEMAS["employee_changes"].fields
+                          + [T.StructField("epoch", T.LongType()), T.StructField("run", T.StringType())])
 
 
 def change_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
@@ -46,12 +51,13 @@ def change_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parq
 
 def table_as_of_batch(spark: SparkSession, output_dir: str, epoch: int | None = None) -> DataFrame:
     """The employee table after micro-batch ``epoch`` (default: the latest written)."""
-    full = spark.read.parquet(f"{output_dir}/full")
+    full = spark.read.parquet(f"{output_dir}/full").drop("run")
     if epoch is not None:
         full = full.where(F.col("epoch") <= epoch)
     base_epoch = full.select(F.max("epoch")).first()[0]
-    base = full.where(F.col("epoch") == base_epoch).withColumn("_deleted", F.lit(False))
-    deltas = spark.read.parquet(f"{output_dir}/delta").where(F.col("epoch") > base_epoch)
+    # Runs that wrote the same batch wrote the same rows: count them once.
+    base = full.where(F.col("epoch") == base_epoch).dropDuplicates(["employee_id"]).withColumn("_deleted", F.lit(False))
+    deltas = spark.read.parquet(f"{output_dir}/delta").drop("run").where(F.col("epoch") > base_epoch)
     if epoch is not None:
         deltas = deltas.where(F.col("epoch") <= epoch)
     cols = [c for c in base.columns if c not in ("epoch", "_deleted")]
@@ -67,12 +73,15 @@ def current_table(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _apply_batch(spark: SparkSession, snapshot: DataFrame, output_dir: str, batch: DataFrame, epoch: int,
-                 compact_every: int) -> None:
+                 compact_every: int, run: str) -> None:
+    def place(kind: str) -> str:
+        return f"{output_dir}/{kind}/epoch={epoch}/run={run}"
+
     changes = committed(batch)
-    changes.write.mode("overwrite").parquet(f"{output_dir}/log/epoch={epoch}")
+    changes.write.parquet(place("log"))
     log = (
         spark.read.schema(LOG_SCHEMA).parquet(f"{output_dir}/log")
-        .where(F.col("epoch") <= epoch).drop("epoch").dropDuplicates(["change_id"])
+        .where(F.col("epoch") <= epoch).drop("epoch", "run").dropDuplicates(["change_id"])
     )
     touched = changes.select("employee_id").distinct()
     history = log.join(touched, "employee_id", "left_semi").withColumn(
@@ -81,16 +90,16 @@ def _apply_batch(spark: SparkSession, snapshot: DataFrame, output_dir: str, batc
     if epoch == 0 or epoch % compact_every == 0:
         previous = snapshot if epoch == 0 else table_as_of_batch(spark, output_dir, epoch - 1)
         table = previous.join(touched, "employee_id", "left_anti").unionByName(fresh)
-        table.write.mode("overwrite").parquet(f"{output_dir}/full/epoch={epoch}")
+        table.write.parquet(place("full"))
         # Every full table has a (possibly empty) delta beside it, so readers always find both.
-        _empty_delta(snapshot).write.mode("overwrite").parquet(f"{output_dir}/delta/epoch={epoch}")
+        _empty_delta(snapshot).write.parquet(place("delta"))
         return
     gone = touched.join(fresh.select("employee_id"), "employee_id", "left_anti")
     tombstones = gone.select(
         "employee_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in snapshot.schema.fields
                          if f.name != "employee_id"])
     delta = fresh.withColumn("_deleted", F.lit(False)).unionByName(tombstones.withColumn("_deleted", F.lit(True)))
-    delta.write.mode("overwrite").parquet(f"{output_dir}/delta/epoch={epoch}")
+    delta.write.parquet(place("delta"))
 
 
 def _empty_delta(snapshot: DataFrame) -> DataFrame:
@@ -100,8 +109,10 @@ def _empty_delta(snapshot: DataFrame) -> DataFrame:
 def run_feed_stream(spark: SparkSession, snapshot: DataFrame, changes: DataFrame, output_dir: str,
                     checkpoint_dir: str, available_now: bool = True, compact_every: int = 16):
     """Start the stream; with ``available_now`` it processes what is there and stops."""
+    run = f"r{uuid.uuid4().hex[:12]}"
+
     def each(batch: DataFrame, epoch: int) -> None:
-        _apply_batch(spark, snapshot, output_dir, batch, epoch, compact_every)
+        _apply_batch(spark, snapshot, output_dir, batch, epoch, compact_every, run)
 
     writer = changes.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -25,6 +25,8 @@ CASES = [
     (ig.employees_validated_load, ig.EMPLOYEES_VALIDATED_LOAD_SQL),
     (ig.check_required_fields, ig.CHECK_REQUIRED_FIELDS_SQL),
     (ig.hr_violation_summary, ig.HR_VIOLATION_SUMMARY_SQL),
+    (ig.salary_band_violations, ig.SALARY_BAND_VIOLATIONS_SQL),
+    (ig.job_history_overlaps, ig.JOB_HISTORY_OVERLAPS_SQL),
 ]
 
 
