@@ -51,20 +51,12 @@ def not_in(left: DataFrame, left_col: str, right: DataFrame, right_col: str) ->
     never as a nested loop.
     """
     values = right.select(F.col(right_col).alias("_v"))
-    summary = values.agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count("_v").alias("_nn"),
-    )
+    summary = values.agg(F.struct(F.count(F.lit(1)).alias("n"), F.count("_v").alias("nn"))).scalar()
     kept = left.join(values.where(F.col("_v").isNotNull()), F.col(left_col) == F.col("_v"), "left_anti")
-    return (
-        kept.crossJoin(F.broadcast(summary))
-        .where((F.col("_n") == 0) | ((F.col("_nn") == F.col("_n")) & F.col(left_col).isNotNull()))
-        .drop("_n", "_nn")
-    )
+    return kept.where((summary["n"] == 0) | ((summary["nn"] == summary["n"]) & F.col(left_col).isNotNull()))
 
 
-def strict_extreme_summary(df: DataFrame, keys: Sequence[str], value: str, largest: bool,
-                           one_group: bool = False) -> DataFrame:
+def strict_extreme_summary(df: DataFrame, keys: Sequence[str], value: str, largest: bool) -> DataFrame:
     """Per group, the value that is strictly beyond every other row's value.
 
     Follows ``x > ALL (others)`` (or ``< ALL``): a row alone in its group qualifies
@@ -73,9 +65,8 @@ def strict_extreme_summary(df: DataFrame, keys: Sequence[str], value: str, large
     ``_extreme`` (NULL when nothing qualifies) and ``_qualifies``.
 
     Two partial aggregations and a join of the per-group extreme, so a hot group is
-    combined map-side and never gathered into one task. With ``one_group`` (a constant
-    key, as for a whole-table comparison) the per-group table is one row and is
-    broadcast rather than joined by a shuffle on the constant key.
+    combined map-side and never gathered into one task. For the whole table as one
+    group see :func:`strictly_beyond_all_others`.
     """
     keys = list(keys)
     agg = F.max if largest else F.min
@@ -84,9 +75,8 @@ def strict_extreme_summary(df: DataFrame, keys: Sequence[str], value: str, large
         F.count(value).alias("_nn"),
         agg(value).alias("_ext"),
     )
-    extremes = first.select(*keys, "_ext")
     at_extreme = (
-        df.join(F.broadcast(extremes) if one_group else extremes, keys)
+        df.join(first.select(*keys, "_ext"), keys)
         .where(F.col(value) == F.col("_ext"))
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_at"))
@@ -100,6 +90,18 @@ def strict_extreme_summary(df: DataFrame, keys: Sequence[str], value: str, large
     )
 
 
+def strictly_beyond_all_others(df: DataFrame, value: str, largest: bool) -> DataFrame:
+    """Rows whose ``value`` is strictly beyond every other row's (``> ALL`` / ``< ALL`` over the table).
+
+    Same rule as :func:`strict_extreme_summary` with the whole table as the group,
+    answered with scalar subqueries: no join, no product.
+    """
+    agg = F.max if largest else F.min
+    s = df.agg(F.struct(F.count(F.lit(1)).alias("n"), F.count(value).alias("nn"), agg(value).alias("ext"))).scalar()
+    at = df.where(F.col(value) == s["ext"]).agg(F.count(F.lit(1))).scalar()
+    return df.where((s["n"] == 1) | ((s["nn"] == s["n"]) & (at == 1) & (F.col(value) == s["ext"])))
+
+
 def union_distinct(*frames: DataFrame) -> DataFrame:
     """``UNION`` by position: all rows of all inputs, duplicates removed, NULL equal to NULL."""
     out = frames[0]
@@ -171,12 +173,8 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.001, floor: int = 10_000)
     may be broadcast whatever the size of the data.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_total"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where((F.col("_n") > F.col("_total") * share) & (F.col("_n") > floor))
-        .select(key)
-    )
+    total = counts.agg(F.sum("_n")).scalar()
+    return counts.where((F.col("_n") > total * share) & (F.col("_n") > floor)).select(key)
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, salt_by: str, hot: DataFrame,

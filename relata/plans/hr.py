@@ -21,6 +21,7 @@ from relata.operators.relational import (
     natural_join,
     not_in,
     strict_extreme_summary,
+    strictly_beyond_all_others,
     union_distinct,
 )
 from relata.session import scratch_location
@@ -99,15 +100,14 @@ def departments_below_average_max(spark: SparkSession, data_dir: str) -> DataFra
     """Departments whose highest salary is below the company-wide average salary.
 
     Compared exactly as ``max * count < sum``, so no rounding of the average can
-    move a department across the line. The company total is a one-row broadcast.
+    move a department across the line. The company total is a scalar subquery.
     """
     e = _employees(spark, data_dir)
-    total = e.agg(F.sum("salary").alias("_sum"), F.count("salary").alias("_cnt"))
+    total = e.agg(F.struct(F.sum("salary").alias("sum"), F.count("salary").alias("cnt"))).scalar()
     per = _per_department(e, F.max("salary").alias("max_salary"))
     d = _departments(spark, data_dir).select("department_id", "department_name")
     return (
-        per.crossJoin(F.broadcast(total))
-        .where(F.col("max_salary") * F.col("_cnt") < F.col("_sum"))
+        per.where(F.col("max_salary") * total["cnt"] < total["sum"])
         .join(d, "department_id")
         .select("department_id", "department_name", "max_salary")
     )
@@ -185,16 +185,8 @@ FROM departments d
 
 def lowest_paid_employee(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employee paid less than every other employee (``< ALL``); no row on a tie."""
-    e = _employees(spark, data_dir)
-    one = e.select(F.lit(0).alias("_g"), "employee_id", "salary")
-    low = strict_extreme_summary(one, ["_g"], "salary", largest=False, one_group=True).where("_qualifies")
-    # The summary is one row; the qualifying employee is the one holding that value,
-    # or the only employee when there is just one.
-    return (
-        one.join(F.broadcast(low), "_g")
-        .where(F.col("salary").eqNullSafe(F.col("_extreme")))
-        .select("employee_id", "salary")
-    )
+    e = _employees(spark, data_dir, "salary")
+    return strictly_beyond_all_others(e, "salary", largest=False).select("employee_id", "salary")
 
 
 LOWEST_PAID_EMPLOYEE_SQL = """
