@@ -60,6 +60,7 @@ def test_money_is_conserved_per_ledger(spark, folder):
 
 
 def test_transfers_fixture(spark):
+    # Made-up accounts for the test.
     accounts = spark.createDataFrame(
         [("A", "Alice", 10, 1, dt.datetime(2026, 1, 1)), ("B", "Bob", 0, 1, dt.datetime(2026, 1, 1))],
         SCHEMAS["accounts"])

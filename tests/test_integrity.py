@@ -40,6 +40,8 @@ def test_matches_sql(spark, folder, query, sql):
 def test_planted_violations_are_found_and_nothing_else(spark):
     emp = SCHEMAS["employees"]
     t = dt.datetime(2020, 1, 1)
+    # Made-up employees for the test: a shared email, a lower-case job code, a zero salary,
+    # an unknown manager and a whole-row copy.
     rows = [
         (1, "Ann", "Lee", "a@x", None, t, "ENG_DEV", Decimal("10.00"), None, None, 10, 0),
         (2, "Bob", "Lee", "a@x", None, t, "eng_dev", Decimal("0.00"), None, 1, 10, 0),
