@@ -215,3 +215,24 @@ def transfer_refusal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     refused = transfer_settlement(spark, data_dir).where(~F.col("accepted")).join(t, "transfer_id")
     return refused.groupBy("reason").agg(
         F.count(F.lit(1)).alias("transfers"), F.sum(F.col("amount").cast("long")).alias("amount"))
+
+
+def ledger_daily_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End-of-day balance of every account on each day it moved money, after settlement.
+
+    Accepted transfers are netted per account and day (a partial aggregation), then a
+    running sum over each account's days -- a window over a handful of rows per account
+    -- turns the opening balance into closing positions.
+    """
+    accepted = transfer_settlement(spark, data_dir).where("accepted").select("transfer_id")
+    t = read_once(spark, data_dir, "transfers",
+                  columns=["transfer_id", "from_iban", "to_iban", "amount", "received_at"])
+    moved = t.join(accepted, "transfer_id")
+    day = F.to_date(F.col("received_at")).alias("day")
+    legs = moved.select(F.col("from_iban").alias("iban"), (-F.col("amount")).cast("long").alias("delta"), day).unionByName(
+        moved.select(F.col("to_iban").alias("iban"), F.col("amount").cast("long").alias("delta"), day))
+    daily = legs.groupBy("iban", "day").agg(F.sum("delta").alias("net"), F.count(F.lit(1)).alias("postings"))
+    accounts = read_table(spark, data_dir, "accounts").select("iban", "ledger_id", F.col("balance").cast("long").alias("_open"))
+    w = Window.partitionBy("iban").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.join(accounts, "iban").select(
+        "iban", "ledger_id", "day", "net", "postings", (F.col("_open") + F.sum("net").over(w)).alias("closing_balance"))

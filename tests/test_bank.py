@@ -93,3 +93,15 @@ def test_refusal_summary_counts_replay(spark, folder):
             per[reason] = (n + 1, a + (amounts[tid] or 0))
     got = {r.reason: (r.transfers, r.amount or 0) for r in bank.transfer_refusal_summary(spark, path).collect()}
     assert got == per
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_daily_positions_end_at_closing_balances(spark, folder):
+    path = data_dirs()[folder]
+    pos = bank.ledger_daily_positions(spark, path)
+    last = {r.iban: r.closing_balance for r in pos.groupBy("iban").agg(
+        F.max_by("closing_balance", "day").alias("closing_balance")).collect()}
+    _, closing = settle_by_hand(path)
+    assert last and all(closing[iban] == bal for iban, bal in last.items())
+    # Money only moves inside a ledger, so each ledger's daily nets sum to zero.
+    assert pos.groupBy("ledger_id", "day").agg(F.sum("net").alias("s")).where("s != 0").count() == 0
