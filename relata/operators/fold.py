@@ -69,19 +69,27 @@ def fold_partition(
     current: Any = None
     state: Any = None
     started = False
+
+    def take(rows: Iterable[Row]) -> Iterator[pd.DataFrame]:
+        # Rows are flushed as they come, so a key with millions of closing rows
+        # never sits in memory as one list.
+        for r in rows:
+            out.append(r)
+            if len(out) >= chunk:
+                yield frame(out, columns)
+                out.clear()
+
     for row in sorted_rows(batches):
         k = row[key]
         if not started or k != current:
             if started:
-                out.extend(finish(current, state))
+                yield from take(finish(current, state))
             current, state, started = k, start(k), True
-        out.extend(step(state, row))
-        if len(out) >= chunk:
-            yield from _slices(out, columns, chunk)
-            out = []
+        yield from take(step(state, row))
     if started:
-        out.extend(finish(current, state))
-    yield from _slices(out, columns, chunk)
+        yield from take(finish(current, state))
+    if out:
+        yield frame(out, columns)
 
 
 def frame(rows: Sequence[Row], columns: Sequence[str]) -> pd.DataFrame:
@@ -93,11 +101,6 @@ def frame(rows: Sequence[Row], columns: Sequence[str]) -> pd.DataFrame:
     return pd.DataFrame({c: pd.Series([r.get(c) for r in rows], dtype=object) for c in columns})
 
 
-def _slices(out: list[Row], columns: Sequence[str], chunk: int) -> Iterator[pd.DataFrame]:
-    """Output rows as frames of at most ``chunk`` rows; a key's closing rows may be many."""
-    for i in range(0, len(out), chunk):
-        yield frame(out[i:i + chunk], columns)
-
 
 def fold_by_key(
     df: DataFrame,

@@ -11,6 +11,8 @@ balances. Ledgers settle in parallel; the money in each ledger is conserved.
 
 from __future__ import annotations
 
+from array import array
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,25 +33,36 @@ SETTLE_SCHEMA = T.StructType([
     T.StructField("accepted", T.BooleanType()),
     T.StructField("reason", T.StringType()),
     T.StructField("from_balance_after", T.LongType()),
-    T.StructField("iban", T.StringType()),
     T.StructField("ledger_id", T.LongType()),
-    T.StructField("opening_balance", T.LongType()),
+    T.StructField("idx", T.LongType()),
     T.StructField("closing_balance", T.LongType()),
     T.StructField("sent", T.LongType()),
     T.StructField("received", T.LongType()),
 ])
 
 
+def index_accounts(accounts: DataFrame) -> DataFrame:
+    """Accounts (once per iban) with ``idx``, a dense number 0, 1, ... within their ledger.
+
+    The ordered fold then keeps a ledger's balances in typed arrays indexed by ``idx``
+    (24 bytes per account) and the shuffled transfers carry integers, not IBAN text.
+    """
+    w = Window.partitionBy("ledger_id").orderBy("iban")
+    return accounts.dropDuplicates(["iban"]).withColumn("idx", (F.row_number().over(w) - 1).cast("long"))
+
+
 def classify_transfers(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Transfers (once each) with the refusal reason that needs no balance, and the sender's ledger.
+    """Transfers (once each) with the refusal reason that needs no balance, the sender's ledger and
+    the two accounts' indices (see :func:`index_accounts`).
 
     Reasons, first that applies: ``bad_amount``, ``unknown_account``, ``same_account``,
     ``cross_ledger``; NULL leaves the decision to the balance check.
     """
     # Copies agree on every column: a narrow distinct stays a hash aggregation.
     t = transfers.select("transfer_id", "from_iban", "to_iban", "amount", "received_at").distinct()
-    a_from = accounts.select(F.col("iban").alias("from_iban"), F.col("ledger_id").alias("_lf"))
-    a_to = accounts.select(F.col("iban").alias("to_iban"), F.col("ledger_id").alias("_lt"))
+    a_from = accounts.select(F.col("iban").alias("from_iban"), F.col("ledger_id").alias("_lf"),
+                             F.col("idx").alias("from_idx"))
+    a_to = accounts.select(F.col("iban").alias("to_iban"), F.col("ledger_id").alias("_lt"), F.col("idx").alias("to_idx"))
     j = t.join(a_from, "from_iban", "left").join(a_to, "to_iban", "left")
     reason = (
         F.when(F.col("amount").isNull() | (F.col("amount") <= 0), F.lit("bad_amount"))
@@ -57,64 +70,75 @@ def classify_transfers(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
         .when(F.col("from_iban") == F.col("to_iban"), F.lit("same_account"))
         .when(F.col("_lf") != F.col("_lt"), F.lit("cross_ledger"))
     )
-    return j.select("transfer_id", "from_iban", "to_iban", "amount", "received_at",
+    return j.select("transfer_id", "from_idx", "to_idx", "amount", "received_at",
                     F.col("_lf").alias("ledger_id"), reason.alias("reason"))
 
 
 def _settle_start(_ledger: Any) -> dict[str, Any]:
-    return {"balance": {}, "opening": {}, "sent": {}, "received": {}}
+    return {"balance": array("q"), "sent": array("q"), "received": array("q")}
 
 
 def _settle_step(st: dict[str, Any], r: Row) -> list[Row]:
     bal = st["balance"]
     if r["_event"] == 0:
-        bal[r["from_iban"]] = r["amount"]
-        st["opening"][r["from_iban"]] = r["amount"]
+        # Opening balances arrive first, in index order.
+        bal.append(r["amount"])
+        st["sent"].append(0)
+        st["received"].append(0)
         return []
-    sender, receiver, amount, reason = r["from_iban"], r["to_iban"], r["amount"], r["reason"]
+    sender, receiver, amount, reason = r["from_idx"], r["to_idx"], r["amount"], r["reason"]
     if reason is None:
         if bal[sender] >= amount:
             bal[sender] -= amount
             bal[receiver] += amount
-            st["sent"][sender] = st["sent"].get(sender, 0) + 1
-            st["received"][receiver] = st["received"].get(receiver, 0) + 1
+            st["sent"][sender] += 1
+            st["received"][receiver] += 1
         else:
             reason = "insufficient_funds"
     return [{"row_type": "transfer", "transfer_id": r["transfer_id"], "accepted": reason is None, "reason": reason,
              "from_balance_after": bal[sender]}]
 
 
-def _settle_finish(ledger: Any, st: dict[str, Any]) -> list[Row]:
-    return [
-        {"row_type": "account", "iban": iban, "ledger_id": ledger, "opening_balance": st["opening"][iban],
-         "closing_balance": closing, "sent": st["sent"].get(iban, 0), "received": st["received"].get(iban, 0)}
-        for iban, closing in st["balance"].items()
-    ]
+def _settle_finish(ledger: Any, st: dict[str, Any]) -> Iterator[Row]:
+    for i, closing in enumerate(st["balance"]):
+        yield {"row_type": "account", "ledger_id": ledger, "idx": i, "closing_balance": closing,
+               "sent": st["sent"][i], "received": st["received"][i]}
 
 
 def settle(accounts: DataFrame, transfers: DataFrame) -> dict[str, DataFrame]:
     """Settle ``transfers`` against ``accounts``: per-transfer outcomes and per-account closing figures."""
-    accounts = accounts.dropDuplicates(["iban"])
-    c = classify_transfers(accounts, transfers)
-    opening = accounts.select(
+    indexed = index_accounts(accounts)
+    c = classify_transfers(indexed, transfers)
+    opening = indexed.select(
         "ledger_id", F.lit(0).alias("_event"), F.lit(None).cast("timestamp_ntz").alias("received_at"),
-        F.lit(None).cast("long").alias("transfer_id"), F.col("iban").alias("from_iban"),
-        F.lit(None).cast("string").alias("to_iban"), F.col("balance").cast("long").alias("amount"),
+        F.lit(None).cast("long").alias("transfer_id"), F.col("idx").alias("from_idx"),
+        F.lit(None).cast("long").alias("to_idx"), F.col("balance").cast("long").alias("amount"),
         F.lit(None).cast("string").alias("reason"),
     )
     known_sender = c.where(F.col("ledger_id").isNotNull()).select(
-        "ledger_id", F.lit(1).alias("_event"), "received_at", "transfer_id", "from_iban", "to_iban",
+        "ledger_id", F.lit(1).alias("_event"), "received_at", "transfer_id", "from_idx", "to_idx",
         F.col("amount").cast("long").alias("amount"), "reason",
     )
-    folded = fold_by_key(opening.unionByName(known_sender), "ledger_id", ["_event", *ORDER], SETTLE_SCHEMA,
-                         _settle_start, _settle_step, _settle_finish)
+    folded = fold_by_key(opening.unionByName(known_sender), "ledger_id", ["_event", *ORDER, "from_idx"],
+                         SETTLE_SCHEMA, _settle_start, _settle_step, _settle_finish)
     unknown_sender = c.where(F.col("ledger_id").isNull()).select(
         "transfer_id", F.lit(False).alias("accepted"), "reason", F.lit(None).cast("long").alias("from_balance_after"))
-    outcomes = folded.where(F.col("row_type") == "transfer").select(
+    return {"folded": folded, "unknown_sender": unknown_sender, "accounts": indexed,
+            "outcomes": outcomes_of(folded, unknown_sender), "balances": balances_of(folded, indexed)}
+
+
+def outcomes_of(folded: DataFrame, unknown_sender: DataFrame) -> DataFrame:
+    return folded.where(F.col("row_type") == "transfer").select(
         "transfer_id", "accepted", "reason", "from_balance_after").unionByName(unknown_sender)
-    balances = folded.where(F.col("row_type") == "account").select(
+
+
+def balances_of(folded: DataFrame, indexed: DataFrame) -> DataFrame:
+    """Closing figures per account, the indices mapped back to IBANs."""
+    closing = folded.where(F.col("row_type") == "account").select(
+        "ledger_id", "idx", "closing_balance", "sent", "received")
+    return closing.join(indexed.select("ledger_id", "idx", "iban", F.col("balance").cast("long").alias("opening_balance")),
+                        ["ledger_id", "idx"]).select(
         "iban", "ledger_id", "opening_balance", "closing_balance", "sent", "received")
-    return {"folded": folded, "unknown_sender": unknown_sender, "outcomes": outcomes, "balances": balances}
 
 
 def run_settlement(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, str]:
@@ -124,14 +148,13 @@ def run_settlement(spark: SparkSession, input_dir: str, output_dir: str) -> dict
     The ordered replay is written once; the outputs are read from it.
     """
     s = settle(read_table(spark, input_dir, "accounts"), read_table(spark, input_dir, "transfers"))
-    out = write_outputs(spark, output_dir, {"replay": s["folded"], "unknown_senders": s["unknown_sender"]})
+    out = write_outputs(spark, output_dir, {
+        "replay": s["folded"], "unknown_senders": s["unknown_sender"], "accounts": s["accounts"]})
     replayed = spark.read.parquet(out["replay"])
-    outcomes = replayed.where(F.col("row_type") == "transfer").select(
-        "transfer_id", "accepted", "reason", "from_balance_after").unionByName(spark.read.parquet(out["unknown_senders"]))
+    outcomes = outcomes_of(replayed, spark.read.parquet(out["unknown_senders"]))
     out.update(write_outputs(spark, output_dir, {
         "outcomes": outcomes,
-        "balances": replayed.where(F.col("row_type") == "account").select(
-            "iban", "ledger_id", "opening_balance", "closing_balance", "sent", "received"),
+        "balances": balances_of(replayed, spark.read.parquet(out["accounts"])),
         "refused": outcomes.where(~F.col("accepted")),
     }))
     return out
