@@ -66,7 +66,7 @@ def run_feed_upsert(spark: SparkSession, input_dir: str, output_dir: str) -> str
 
 
 def employee_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The employee snapshot after the committed feed, as written by :func:`run_feed_upsert`."""
+    """The employee snapshot after the committed feed's whole-row upserts and deletes, as the job writes it."""
     return spark.read.parquet(run_feed_upsert(spark, data_dir, scratch_location(spark, "feed-upsert")))
 
 
@@ -294,7 +294,7 @@ def run_change_batches(spark: SparkSession, input_dir: str, output_dir: str) ->
 
 
 def employee_change_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per committed transaction: accepted or not, as written by :func:`run_change_batches`."""
+    """Per committed transaction: its changes, the failing ones, and whether it is accepted."""
     out = run_change_batches(spark, data_dir, scratch_location(spark, "change-batches"))
     return spark.read.parquet(out["batches"])
 
@@ -530,7 +530,7 @@ FROM (SELECT DISTINCT * FROM employees)
 
 
 def rejected_batch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failing changes of every rejected transaction, as written by :func:`run_change_batches`."""
+    """The failing changes of every rejected transaction, as the transaction job reports them."""
     out = run_change_batches(spark, data_dir, scratch_location(spark, "change-batches"))
     return spark.read.parquet(out["rejected"])
 

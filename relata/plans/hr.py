@@ -459,7 +459,7 @@ def run_employee_details(spark: SparkSession, input_dir: str, output_dir: str) -
 
 
 def employee_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The materialised employee details table, as written by :func:`run_employee_details`."""
+    """The employee details table (employee, department, job, office, country, region), materialised by the job."""
     return spark.read.parquet(run_employee_details(spark, data_dir, scratch_location(spark, "employee-details")))
 
 

@@ -313,7 +313,7 @@ def run_constraint_report(spark: SparkSession, input_dir: str, output_dir: str)
 
 
 def hr_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The violations written by :func:`run_constraint_report`."""
+    """One row per violated key, unique, check or foreign-key constraint and row key, with its input rows."""
     out = run_constraint_report(spark, data_dir, scratch_location(spark, "constraint-report"))
     return spark.read.parquet(out["violations"])
 
@@ -406,7 +406,7 @@ def load_validated_employees(spark: SparkSession, input_dir: str, output_dir: st
 
 
 def employees_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean employee table produced by :func:`load_validated_employees`."""
+    """The clean employee table: rows breaking no declared rule, as the validated load writes them."""
     out = load_validated_employees(spark, data_dir, scratch_location(spark, "validated-load"))
     return spark.read.parquet(out["clean"])
 

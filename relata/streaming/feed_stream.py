@@ -120,7 +120,7 @@ def run_feed_stream(spark: SparkSession, snapshot: DataFrame, changes: DataFrame
 
 
 def employee_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The employee table after streaming the whole feed of ``data_dir``."""
+    """The employee table kept by the stream once the whole change feed of ``data_dir`` has been read."""
     out = scratch_location(spark, "feed-stream")
     q = run_feed_stream(spark, read_once(spark, data_dir, "employees"),
                         change_stream(spark, data_dir, "employee_changes.parquet"), out, f"{out}/_checkpoint")

@@ -107,7 +107,7 @@ def run_transfer_stream(accounts: DataFrame, requests: DataFrame, output_dir: st
 
 
 def transfer_settlement_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcomes after streaming every transfer request of ``data_dir``."""
+    """Per transfer request read from the stream: accepted or the refusal reason, and the sender's balance after it."""
     out = scratch_location(spark, "transfer-stream")
     q = run_transfer_stream(read_table(spark, data_dir, "accounts"),
                             transfer_stream(spark, data_dir, "transfers.parquet"), f"{out}/outcomes", f"{out}/_checkpoint")
