@@ -100,3 +100,13 @@ def test_salted_join_equals_plain_join(spark):
     got = sorted(tuple(r) for r in salted_join(left, right, "b", "a", hot, salts=8).select("a", "b", "c").collect())
     want = sorted(tuple(r) for r in left.join(right, "b").select("a", "b", "c").collect())
     assert got == want and len(got) == 300 * 50 + 100
+
+
+def test_sequence_numbers_gap_free_with_empty_partitions(spark):
+    from relata.operators.changes import assign_sequence_numbers
+
+    rows = spark.createDataFrame([(i * 1000 + 7,) for i in (5, 3, 9, 1, 400)], "cid long")
+    got = sorted((r.cid, r.assigned) for r in assign_sequence_numbers(rows, "cid", F.lit(100), partitions=16).collect())
+    assert got == [(1007, 101), (3007, 102), (5007, 103), (9007, 104), (400007, 105)]
+    empty = spark.createDataFrame([], "cid long")
+    assert assign_sequence_numbers(empty, "cid", F.lit(100), partitions=4).count() == 0
