@@ -13,12 +13,6 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def write_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and return the table read back, cutting the lineage."""
-    write_table(df, path)
-    return spark.read.parquet(path)
-
-
 def write_outputs(spark: SparkSession, output_dir: str, frames: dict[str, DataFrame]) -> dict[str, str]:
     """Write each frame to ``<output_dir>/<name>`` in order and return the locations.
 
