@@ -121,15 +121,19 @@ def settle(accounts: DataFrame, transfers: DataFrame) -> dict[str, DataFrame]:
     )
     folded = fold_by_key(opening.unionByName(known_sender), "ledger_id", ["_event", *ORDER, "from_idx"],
                          SETTLE_SCHEMA, _settle_start, _settle_step, _settle_finish)
+    # Requests from unknown senders need no balance: refused outright, no sender balance.
     unknown_sender = c.where(F.col("ledger_id").isNull()).select(
-        "transfer_id", F.lit(False).alias("accepted"), "reason", F.lit(None).cast("long").alias("from_balance_after"))
-    return {"folded": folded, "unknown_sender": unknown_sender, "accounts": indexed,
-            "outcomes": outcomes_of(folded, unknown_sender), "balances": balances_of(folded, indexed)}
+        F.lit("transfer").alias("row_type"), "transfer_id", F.lit(False).alias("accepted"), "reason",
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in SETTLE_SCHEMA.fields[4:]],
+    )
+    replay = folded.unionByName(unknown_sender)
+    return {"replay": replay, "accounts": indexed,
+            "outcomes": outcomes_of(replay), "balances": balances_of(replay, indexed)}
 
 
-def outcomes_of(folded: DataFrame, unknown_sender: DataFrame) -> DataFrame:
-    return folded.where(F.col("row_type") == "transfer").select(
-        "transfer_id", "accepted", "reason", "from_balance_after").unionByName(unknown_sender)
+def outcomes_of(replay: DataFrame) -> DataFrame:
+    return replay.where(F.col("row_type") == "transfer").select(
+        "transfer_id", "accepted", "reason", "from_balance_after")
 
 
 def balances_of(folded: DataFrame, indexed: DataFrame) -> DataFrame:
@@ -148,13 +152,13 @@ def run_settlement(spark: SparkSession, input_dir: str, output_dir: str) -> dict
     The ordered replay is written once; the outputs are read from it.
     """
     s = settle(read_table(spark, input_dir, "accounts"), read_table(spark, input_dir, "transfers"))
-    out = write_outputs(spark, output_dir, {
-        "replay": s["folded"], "unknown_senders": s["unknown_sender"], "accounts": s["accounts"]})
+    out = write_outputs(spark, output_dir, {"replay": s["replay"]})
     replayed = spark.read.parquet(out["replay"])
-    outcomes = outcomes_of(replayed, spark.read.parquet(out["unknown_senders"]))
+    outcomes = outcomes_of(replayed)
     out.update(write_outputs(spark, output_dir, {
         "outcomes": outcomes,
-        "balances": balances_of(replayed, spark.read.parquet(out["accounts"])),
+        # The account index is a deterministic numbering, recomputed rather than stored.
+        "balances": balances_of(replayed, index_accounts(read_table(spark, input_dir, "accounts"))),
         "refused": outcomes.where(~F.col("accepted")),
     }))
     return out
