@@ -22,7 +22,8 @@ def parse_day_month_year(text: Column) -> Column:
     day = F.regexp_extract(t, _SHAPE, 1)
     month = F.upper(F.regexp_extract(t, _SHAPE, 2))
     year = F.regexp_extract(t, _SHAPE, 3)
-    month_num = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), month)
-    iso = F.concat_ws("-", year, F.lpad(month_num.cast("string"), 2, "0"), day)
-    parsed = F.try_to_timestamp(iso, F.lit("yyyy-MM-dd")).cast("timestamp_ntz")
-    return F.when(ok & (month_num > 0), parsed)
+    month_num = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), month).cast("int")
+    y, d = year.cast("int"), day.cast("int")
+    # Built from numbers, not through a date formatter: a day that does not exist gives NULL.
+    parsed = F.try_make_timestamp_ntz(y, month_num, d, F.lit(0), F.lit(0), F.lit(0))
+    return F.when(ok & (month_num > 0) & (y >= 1), parsed)
