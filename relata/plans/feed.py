@@ -76,6 +76,46 @@ def employee_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff_snapshots(old, updated_snapshot(old, feed(spark, data_dir)), "employee_id")
 
 
+EMPLOYEE_FEED_UPSERT_SQL = """
+WITH c AS (SELECT DISTINCT * FROM employee_changes
+           WHERE committed_at IS NOT NULL AND kind IN ('insert', 'update', 'delete')),
+p AS (SELECT *, CASE WHEN regexp_full_match(trim(hire_date), '[0-9]{2}-[A-Za-z]{3}-[0-9]{4}')
+                     THEN CAST(try_strptime(upper(trim(hire_date)), '%d-%b-%Y') AS TIMESTAMP) END AS hd,
+             max(CASE WHEN kind = 'delete' THEN change_id END) OVER (PARTITION BY employee_id) AS last_del,
+             row_number() OVER (PARTITION BY employee_id ORDER BY change_id DESC) AS rn
+      FROM c),
+w AS (SELECT employee_id, count(*) FILTER (WHERE kind <> 'delete' AND (last_del IS NULL OR change_id > last_del)) AS writes
+      FROM p GROUP BY employee_id),
+l AS (SELECT p.*, w.writes FROM p JOIN w USING (employee_id) WHERE rn = 1),
+s AS (SELECT DISTINCT * FROM employees)
+SELECT employee_id, first_name, last_name, email, phone_number, hire_date, job_id, salary, commission_pct,
+       manager_id, department_id, version
+FROM s WHERE employee_id NOT IN (SELECT employee_id FROM l)
+UNION ALL
+SELECT l.employee_id, l.first_name, l.last_name, l.email, l.phone_number, l.hd, l.job_id, l.salary,
+       CASE WHEN s.employee_id IS NOT NULL AND l.last_del IS NULL THEN s.commission_pct END,
+       l.manager_id, l.department_id,
+       CAST(CASE WHEN s.employee_id IS NOT NULL AND l.last_del IS NULL THEN s.version + l.writes
+                 ELSE l.writes - 1 END AS SMALLINT)
+FROM l LEFT JOIN s ON s.employee_id = l.employee_id
+WHERE l.kind <> 'delete'
+"""
+
+EMPLOYEE_SNAPSHOT_DIFF_SQL = f"""
+WITH old AS (SELECT DISTINCT * FROM employees), new AS ({EMPLOYEE_FEED_UPSERT_SQL})
+SELECT coalesce(o.employee_id, n.employee_id) AS employee_id,
+       CASE WHEN o.employee_id IS NULL THEN 'inserted' WHEN n.employee_id IS NULL THEN 'deleted' ELSE 'updated' END AS change
+FROM old o FULL OUTER JOIN new n ON o.employee_id = n.employee_id
+WHERE o.employee_id IS NULL OR n.employee_id IS NULL
+   OR o.first_name IS DISTINCT FROM n.first_name OR o.last_name IS DISTINCT FROM n.last_name
+   OR o.email IS DISTINCT FROM n.email OR o.phone_number IS DISTINCT FROM n.phone_number
+   OR o.hire_date IS DISTINCT FROM n.hire_date OR o.job_id IS DISTINCT FROM n.job_id
+   OR o.salary IS DISTINCT FROM n.salary OR o.commission_pct IS DISTINCT FROM n.commission_pct
+   OR o.manager_id IS DISTINCT FROM n.manager_id OR o.department_id IS DISTINCT FROM n.department_id
+   OR o.version IS DISTINCT FROM n.version
+"""
+
+
 def employee_change_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last committed change per employee and its number of committed changes."""
     c = committed(read_table(spark, data_dir, "employee_changes"))

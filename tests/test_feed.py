@@ -14,6 +14,8 @@ from tests.conftest import data_dirs
 from tests.oracle import assert_same_rows, duckdb_over, normalise
 
 CASES = [
+    (feed.employee_feed_upsert, feed.EMPLOYEE_FEED_UPSERT_SQL),
+    (feed.employee_snapshot_diff, feed.EMPLOYEE_SNAPSHOT_DIFF_SQL),
     (feed.employee_change_compaction, feed.EMPLOYEE_CHANGE_COMPACTION_SQL),
     (feed.employee_change_batches, feed.EMPLOYEE_CHANGE_BATCHES_SQL),
     (feed.change_write_conflicts, feed.CHANGE_WRITE_CONFLICTS_SQL),
