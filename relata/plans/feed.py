@@ -211,6 +211,58 @@ def salary_average_as_of(spark: SparkSession, data_dir: str, at: str = AS_OF) ->
     )
 
 
+EMPLOYEES_AS_OF_SQL = """
+WITH c AS (SELECT DISTINCT * FROM employee_changes
+           WHERE committed_at IS NOT NULL AND committed_at <= TIMESTAMP '2026-07-01 00:00:00'),
+s AS (SELECT DISTINCT * FROM employees),
+e AS (SELECT c.*, s.employee_id IS NOT NULL AS in_snap, s.salary AS snap_salary,
+             max(CASE WHEN kind = 'delete' THEN change_id END) OVER (PARTITION BY c.employee_id) AS last_del,
+             last_value(CASE WHEN kind IN ('insert', 'update') THEN c.salary IS NOT NULL END IGNORE NULLS)
+               OVER (PARTITION BY c.employee_id ORDER BY change_id
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS upsert_salary_known
+      FROM c LEFT JOIN s ON s.employee_id = c.employee_id),
+life AS (SELECT employee_id, any_value(in_snap) AS in_snap, max(last_del) AS last_del,
+                min(CASE WHEN kind IN ('insert', 'update') AND (last_del IS NULL OR change_id > last_del)
+                         THEN change_id END) AS created
+         FROM e GROUP BY employee_id),
+r AS (SELECT e.employee_id,
+             count(*) FILTER (WHERE kind IN ('insert', 'update') AND (e.last_del IS NULL OR change_id > e.last_del)) AS writes,
+             count(*) FILTER (WHERE kind = 'raise' AND amount IS NOT NULL
+                              AND ((life.in_snap AND life.last_del IS NULL)
+                                   OR (life.created IS NOT NULL AND change_id > life.created))
+                              AND coalesce(upsert_salary_known,
+                                           CASE WHEN life.in_snap AND life.last_del IS NULL THEN snap_salary IS NOT NULL END,
+                                           false)) AS applied
+      FROM e JOIN life USING (employee_id) GROUP BY e.employee_id),
+lastev AS (SELECT * FROM e WHERE kind <> 'raise'
+           QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY change_id DESC) = 1),
+tail AS (SELECT e.employee_id, sum(e.amount) AS raised
+         FROM e LEFT JOIN lastev l USING (employee_id)
+         WHERE e.kind = 'raise' AND e.amount IS NOT NULL AND (l.change_id IS NULL OR e.change_id > l.change_id)
+         GROUP BY e.employee_id),
+ids AS (SELECT employee_id FROM s UNION SELECT employee_id FROM c),
+fin AS (
+  SELECT i.employee_id,
+         CASE WHEN l.employee_id IS NOT NULL THEN l.kind <> 'delete' ELSE s.employee_id IS NOT NULL END AS present,
+         CASE WHEN l.employee_id IS NOT NULL THEN l.last_name ELSE s.last_name END AS last_name,
+         CASE WHEN l.employee_id IS NOT NULL THEN l.salary ELSE s.salary END AS base_salary,
+         CASE WHEN l.employee_id IS NOT NULL THEN l.department_id ELSE s.department_id END AS department_id,
+         s.employee_id IS NOT NULL AND lf.last_del IS NULL AS lived_through, s.version AS snap_version,
+         coalesce(r.writes, 0) AS writes, coalesce(r.applied, 0) AS applied, coalesce(t.raised, 0) AS raised
+  FROM ids i LEFT JOIN lastev l USING (employee_id) LEFT JOIN s USING (employee_id)
+  LEFT JOIN life lf USING (employee_id) LEFT JOIN r USING (employee_id) LEFT JOIN tail t USING (employee_id))
+SELECT employee_id, last_name, CAST(base_salary + raised AS DECIMAL(8,2)) AS salary, department_id,
+       CAST(CASE WHEN lived_through THEN snap_version + writes + applied ELSE writes - 1 + applied END AS SMALLINT) AS version
+FROM fin WHERE present
+"""
+
+SALARY_AVERAGE_AS_OF_SQL = f"""
+SELECT count(*) AS employees, count(salary) AS with_salary,
+       CAST(round(avg(salary), 6) AS DECIMAL(14,6)) AS avg_salary
+FROM ({EMPLOYEES_AS_OF_SQL}) a
+"""
+
+
 VERSIONED_SCHEMA = T.StructType(
     [
         T.StructField("row_type", T.StringType()),
