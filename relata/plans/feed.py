@@ -557,6 +557,37 @@ def plan_raise_apply(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
     return {"replay": folded, "touched": touched, "untouched": untouched}
 
 
+SALARY_RAISE_APPLY_SQL = """
+WITH RECURSIVE
+s AS (SELECT DISTINCT employee_id, salary FROM employees),
+c AS (SELECT DISTINCT * FROM employee_changes WHERE committed_at IS NOT NULL AND kind = 'raise'),
+n AS (SELECT change_id, employee_id, amount,
+             row_number() OVER (PARTITION BY employee_id ORDER BY change_id) AS rn FROM c),
+walk(employee_id, rn, change_id, salary_before, amount, accepted, salary_after) AS (
+  SELECT employee_id, rn, change_id, salary_before, amount, ok,
+         CAST(CASE WHEN ok THEN salary_before + amount ELSE salary_before END AS DECIMAL(8,2))
+  FROM (SELECT n.employee_id, n.rn, n.change_id, CAST(s.salary AS DECIMAL(8,2)) AS salary_before, n.amount,
+               coalesce(n.amount IS NOT NULL AND s.salary IS NOT NULL AND n.amount >= 0 AND trunc(s.salary) <> 0
+                        AND trunc(CAST(trunc(n.amount) AS BIGINT) * 100 / CAST(trunc(s.salary) AS DOUBLE)) < 10,
+                        false) AS ok
+        FROM n JOIN s USING (employee_id) WHERE n.rn = 1) first_raise
+  UNION ALL
+  SELECT employee_id, rn, change_id, salary_before, amount, ok,
+         CAST(CASE WHEN ok THEN salary_before + amount ELSE salary_before END AS DECIMAL(8,2))
+  FROM (SELECT n.employee_id, n.rn, n.change_id, w.salary_after AS salary_before, n.amount,
+               coalesce(n.amount IS NOT NULL AND w.salary_after IS NOT NULL AND n.amount >= 0
+                        AND trunc(w.salary_after) <> 0
+                        AND trunc(CAST(trunc(n.amount) AS BIGINT) * 100 / CAST(trunc(w.salary_after) AS DOUBLE)) < 10,
+                        false) AS ok
+        FROM walk w JOIN n ON n.employee_id = w.employee_id AND n.rn = w.rn + 1) next_raise
+)
+SELECT change_id, employee_id, salary_before, amount, accepted, salary_after FROM walk
+UNION ALL
+SELECT change_id, employee_id, CAST(NULL AS DECIMAL(8,2)), amount, false, CAST(NULL AS DECIMAL(8,2))
+FROM n WHERE employee_id NOT IN (SELECT employee_id FROM s)
+"""
+
+
 def run_raise_apply(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, str]:
     """Batch job: write every raise's outcome, the employee table with new salaries, and the rejected raises."""
     p = plan_raise_apply(spark, input_dir)

@@ -24,6 +24,7 @@ CASES = [
     (feed.new_employee_ids, feed.NEW_EMPLOYEE_IDS_SQL),
     (feed.change_hire_date_parse, feed.CHANGE_HIRE_DATE_PARSE_SQL),
     (feed.salary_raise_review, feed.SALARY_RAISE_REVIEW_SQL),
+    (feed.salary_raise_apply, feed.SALARY_RAISE_APPLY_SQL),
     (feed.salary_increments, feed.SALARY_INCREMENTS_SQL),
     (feed.bulk_salary_update, feed.BULK_SALARY_UPDATE_SQL),
     (feed.rejected_batch_changes, feed.REJECTED_BATCH_CHANGES_SQL),
