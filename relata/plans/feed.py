@@ -346,6 +346,40 @@ def employee_versioned_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out["outcomes"])
 
 
+EMPLOYEE_VERSIONED_MERGE_SQL = """
+WITH RECURSIVE
+s AS (SELECT DISTINCT employee_id, version FROM employees),
+c AS (SELECT DISTINCT * FROM employee_changes WHERE committed_at IS NOT NULL),
+n AS (SELECT change_id, employee_id, kind, base_version,
+             row_number() OVER (PARTITION BY employee_id ORDER BY change_id) AS rn FROM c),
+start AS (SELECT n.*, s.employee_id IS NOT NULL AS here, s.version AS ver
+          FROM n LEFT JOIN s USING (employee_id) WHERE n.rn = 1),
+walk(employee_id, rn, change_id, kind, outcome, current_version, here_after, ver_after) AS (
+  SELECT employee_id, rn, change_id, kind, outcome, CASE WHEN here THEN ver END,
+         CASE WHEN outcome <> 'applied' THEN here WHEN kind = 'delete' THEN false ELSE true END,
+         CAST(CASE WHEN outcome <> 'applied' THEN ver WHEN kind = 'delete' THEN NULL
+                   WHEN kind = 'insert' THEN 0 ELSE ver + 1 END AS SMALLINT)
+  FROM (SELECT *, CASE WHEN kind = 'insert' THEN CASE WHEN here THEN 'conflict' ELSE 'applied' END
+                       WHEN NOT here THEN 'missing'
+                       WHEN ver IS NOT NULL AND base_version IS NOT NULL AND ver = base_version THEN 'applied'
+                       ELSE 'conflict' END AS outcome FROM start) a
+  UNION ALL
+  SELECT employee_id, rn, change_id, kind, outcome, CASE WHEN here THEN ver END,
+         CASE WHEN outcome <> 'applied' THEN here WHEN kind = 'delete' THEN false ELSE true END,
+         CAST(CASE WHEN outcome <> 'applied' THEN ver WHEN kind = 'delete' THEN NULL
+                   WHEN kind = 'insert' THEN 0 ELSE ver + 1 END AS SMALLINT)
+  FROM (SELECT n.*, w.here_after AS here, w.ver_after AS ver,
+               CASE WHEN n.kind = 'insert' THEN CASE WHEN w.here_after THEN 'conflict' ELSE 'applied' END
+                    WHEN NOT w.here_after THEN 'missing'
+                    WHEN w.ver_after IS NOT NULL AND n.base_version IS NOT NULL AND w.ver_after = n.base_version
+                         THEN 'applied'
+                    ELSE 'conflict' END AS outcome
+        FROM walk w JOIN n ON n.employee_id = w.employee_id AND n.rn = w.rn + 1) b
+)
+SELECT change_id, employee_id, kind, outcome, current_version FROM walk
+"""
+
+
 # --------------------------------------------------------------------------- transactions
 
 def change_failures(snap: DataFrame, changes: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ CASES = [
     (feed.employee_change_compaction, feed.EMPLOYEE_CHANGE_COMPACTION_SQL),
     (feed.employees_as_of, feed.EMPLOYEES_AS_OF_SQL),
     (feed.salary_average_as_of, feed.SALARY_AVERAGE_AS_OF_SQL),
+    (feed.employee_versioned_merge, feed.EMPLOYEE_VERSIONED_MERGE_SQL),
     (feed.employee_change_batches, feed.EMPLOYEE_CHANGE_BATCHES_SQL),
     (feed.change_write_conflicts, feed.CHANGE_WRITE_CONFLICTS_SQL),
     (feed.new_employee_ids, feed.NEW_EMPLOYEE_IDS_SQL),
