@@ -170,6 +170,38 @@ def transfer_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out["outcomes"])
 
 
+TRANSFER_SETTLEMENT_SQL = """
+WITH RECURSIVE
+a AS (SELECT * FROM accounts),
+t AS (SELECT DISTINCT transfer_id, from_iban, to_iban, amount, received_at FROM transfers),
+k AS (SELECT t.*, af.ledger_id AS lf,
+             CASE WHEN t.amount IS NULL OR t.amount <= 0 THEN 'bad_amount'
+                  WHEN af.iban IS NULL OR ato.iban IS NULL THEN 'unknown_account'
+                  WHEN t.from_iban = t.to_iban THEN 'same_account'
+                  WHEN af.ledger_id <> ato.ledger_id THEN 'cross_ledger' END AS pre
+      FROM t LEFT JOIN a af ON af.iban = t.from_iban LEFT JOIN a ato ON ato.iban = t.to_iban),
+q AS (SELECT *, row_number() OVER (PARTITION BY lf ORDER BY received_at, transfer_id) AS rn FROM k WHERE lf IS NOT NULL),
+m AS (SELECT ledger_id, MAP(list(iban), list(CAST(balance AS BIGINT))) AS bal FROM a GROUP BY ledger_id),
+walk(ledger_id, rn, bal, transfer_id, accepted, reason, from_balance_after) AS (
+  SELECT ledger_id, 0, bal, CAST(NULL AS BIGINT), CAST(NULL AS BOOLEAN), CAST(NULL AS VARCHAR), CAST(NULL AS BIGINT)
+  FROM m
+  UNION ALL
+  SELECT ledger_id, rn, new_bal, transfer_id, reason IS NULL, reason, new_bal[from_iban]
+  FROM (SELECT w.ledger_id, q.rn, q.transfer_id, q.from_iban,
+               CASE WHEN q.pre IS NOT NULL THEN q.pre
+                    WHEN w.bal[q.from_iban] >= q.amount THEN NULL ELSE 'insufficient_funds' END AS reason,
+               CASE WHEN q.pre IS NULL AND w.bal[q.from_iban] >= q.amount
+                    THEN map_concat(w.bal, MAP([q.from_iban], [w.bal[q.from_iban] - q.amount]),
+                                    MAP([q.to_iban], [w.bal[q.to_iban] + q.amount]))
+                    ELSE w.bal END AS new_bal
+        FROM walk w JOIN q ON q.lf = w.ledger_id AND q.rn = w.rn + 1) step
+)
+SELECT transfer_id, accepted, reason, from_balance_after FROM walk WHERE rn > 0
+UNION ALL
+SELECT transfer_id, false, pre, CAST(NULL AS BIGINT) FROM k WHERE lf IS NULL
+"""
+
+
 def account_final_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: opening and closing balance and the accepted transfers sent and received."""
     out = run_settlement(spark, data_dir, scratch_location(spark, "settlement"))

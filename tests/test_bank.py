@@ -105,3 +105,9 @@ def test_daily_positions_end_at_closing_balances(spark, folder):
     assert last and all(closing[iban] == bal for iban, bal in last.items())
     # Money only moves inside a ledger, so each ledger's daily nets sum to zero.
     assert pos.groupBy("ledger_id", "day").agg(F.sum("net").alias("s")).where("s != 0").count() == 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_settlement_matches_recursive_sql(spark, folder):
+    path = data_dirs()[folder]
+    assert_same_rows(bank.transfer_settlement(spark, path), duckdb_over(path), bank.TRANSFER_SETTLEMENT_SQL)
