@@ -170,7 +170,9 @@ def transfer_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out["outcomes"])
 
 
-TRANSFER_SETTLEMENT_SQL = """
+# The ordered settlement as a recursive walk per ledger carrying a map of balances;
+# the statements below finish it in different ways.
+SETTLEMENT_WALK_SQL = """
 WITH RECURSIVE
 a AS (SELECT * FROM accounts),
 t AS (SELECT DISTINCT transfer_id, from_iban, to_iban, amount, received_at FROM transfers),
@@ -195,12 +197,32 @@ walk(ledger_id, rn, bal, transfer_id, accepted, reason, from_balance_after) AS (
                                     MAP([q.to_iban], [w.bal[q.to_iban] + q.amount]))
                     ELSE w.bal END AS new_bal
         FROM walk w JOIN q ON q.lf = w.ledger_id AND q.rn = w.rn + 1) step
-)
+)"""
+
+TRANSFER_SETTLEMENT_SQL = SETTLEMENT_WALK_SQL + """
 SELECT transfer_id, accepted, reason, from_balance_after FROM walk WHERE rn > 0
 UNION ALL
 SELECT transfer_id, false, pre, CAST(NULL AS BIGINT) FROM k WHERE lf IS NULL
 """
 
+ACCOUNT_FINAL_BALANCES_SQL = SETTLEMENT_WALK_SQL + """,
+fin AS (SELECT ledger_id, bal FROM walk QUALIFY rn = max(rn) OVER (PARTITION BY ledger_id)),
+closing AS (SELECT unnest(map_keys(bal)) AS iban, unnest(map_values(bal)) AS closing_balance FROM fin),
+moved AS (SELECT t.from_iban, t.to_iban FROM t JOIN walk w ON w.transfer_id = t.transfer_id
+          WHERE w.rn > 0 AND w.accepted)
+SELECT a.iban, a.ledger_id, CAST(a.balance AS BIGINT) AS opening_balance, c.closing_balance,
+       (SELECT count(*) FROM moved WHERE moved.from_iban = a.iban) AS sent,
+       (SELECT count(*) FROM moved WHERE moved.to_iban = a.iban) AS received
+FROM a JOIN closing c ON c.iban = a.iban
+"""
+
+TRANSFER_REFUSAL_SUMMARY_SQL = f"""
+WITH o AS ({TRANSFER_SETTLEMENT_SQL}),
+t AS (SELECT DISTINCT transfer_id, amount FROM transfers)
+SELECT o.reason, count(*) AS transfers, sum(CAST(t.amount AS BIGINT)) AS amount
+FROM o JOIN t ON o.transfer_id = t.transfer_id WHERE NOT o.accepted GROUP BY o.reason
+"""
+
 
 def account_final_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: opening and closing balance and the accepted transfers sent and received."""

@@ -108,6 +108,11 @@ def test_daily_positions_end_at_closing_balances(spark, folder):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_settlement_matches_recursive_sql(spark, folder):
+@pytest.mark.parametrize("query,sql", [
+    (bank.transfer_settlement, bank.TRANSFER_SETTLEMENT_SQL),
+    (bank.account_final_balances, bank.ACCOUNT_FINAL_BALANCES_SQL),
+    (bank.transfer_refusal_summary, bank.TRANSFER_REFUSAL_SUMMARY_SQL),
+], ids=["transfer_settlement", "account_final_balances", "transfer_refusal_summary"])
+def test_settlement_matches_recursive_sql(spark, folder, query, sql):
     path = data_dirs()[folder]
-    assert_same_rows(bank.transfer_settlement(spark, path), duckdb_over(path), bank.TRANSFER_SETTLEMENT_SQL)
+    assert_same_rows(query(spark, path), duckdb_over(path), sql)
