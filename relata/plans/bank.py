@@ -317,3 +317,14 @@ def ledger_daily_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Window.partitionBy("iban").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.join(accounts, "iban").select(
         "iban", "ledger_id", "day", "net", "postings", (F.col("_open") + F.sum("net").over(w)).alias("closing_balance"))
+
+
+LEDGER_DAILY_POSITIONS_SQL = SETTLEMENT_WALK_SQL + """,
+moved AS (SELECT t.* FROM t JOIN walk w ON w.transfer_id = t.transfer_id WHERE w.rn > 0 AND w.accepted),
+legs AS (SELECT from_iban AS iban, -CAST(amount AS BIGINT) AS delta, CAST(received_at AS DATE) AS day FROM moved
+         UNION ALL SELECT to_iban, CAST(amount AS BIGINT), CAST(received_at AS DATE) FROM moved),
+daily AS (SELECT iban, day, sum(delta) AS net, count(*) AS postings FROM legs GROUP BY iban, day)
+SELECT d.iban, a.ledger_id, d.day, d.net, d.postings,
+       CAST(a.balance AS BIGINT) + sum(d.net) OVER (PARTITION BY d.iban ORDER BY d.day) AS closing_balance
+FROM daily d JOIN a ON a.iban = d.iban
+"""

@@ -112,7 +112,8 @@ def test_daily_positions_end_at_closing_balances(spark, folder):
     (bank.transfer_settlement, bank.TRANSFER_SETTLEMENT_SQL),
     (bank.account_final_balances, bank.ACCOUNT_FINAL_BALANCES_SQL),
     (bank.transfer_refusal_summary, bank.TRANSFER_REFUSAL_SUMMARY_SQL),
-], ids=["transfer_settlement", "account_final_balances", "transfer_refusal_summary"])
+    (bank.ledger_daily_positions, bank.LEDGER_DAILY_POSITIONS_SQL),
+], ids=["transfer_settlement", "account_final_balances", "transfer_refusal_summary", "ledger_daily_positions"])
 def test_settlement_matches_recursive_sql(spark, folder, query, sql):
     path = data_dirs()[folder]
     assert_same_rows(query(spark, path), duckdb_over(path), sql)
