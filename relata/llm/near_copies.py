@@ -18,7 +18,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 from pyspark.broadcast import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relata.llm.steps import written
@@ -28,54 +28,98 @@ from relata.sources.tables import read_table
 
 #: An n-gram in one of this many documents or more is frequent: at most so many times the mean size of a set are.
 FREQUENT_ONE_IN = 512
-#: Counters of the summary that finds frequent n-grams in a task.
+#: Counters of the summaries that find frequent words and n-grams in a task.
 COUNTERS = 50_000
 #: N-grams in one prefix tree; a larger group is spread over several.
 TREE_GRAMS = 2_000_000
-_FREQUENT = np.uint64(1 << 63)
+#: Similar sets must have one gram in common per so many of their own, near their start, and one more.
+GRAMS_PER_MATCH = 20
+#: The highest bits of an n-gram's number are its rank, the others its hash.
+_RANK_BITS = 6
 
 
-def _sets(batches: Iterator[pa.RecordBatch], length: int, frequent: np.ndarray) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    """The n-grams of each text as numbers in the global order; none for a text without words."""
-    for batch in batches:
-        for start, texts in pieces(batch["text"]):
-            words = Words(texts, SPACED)
-            place, grams = words.windows(length, whole_if_shorter=True)
-            grams >>= np.uint64(1)
-            if len(frequent):
-                at = np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)
-                grams[frequent[at] == grams] |= _FREQUENT
-            ends = np.searchsorted(place, words.starts)
-            yield batch.slice(start, len(texts)), [np.unique(grams[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+class GramOrder:
+    """One order for the n-grams of all texts, in which those come first that few texts should share.
 
+    Frequent n-grams come last. Among the others, the more frequent an n-gram's words are, the later it
+    comes. Any order gives the same links; this one keeps unlike texts from meeting.
+    """
 
-def _summarise(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """A Misra-Gries summary of the task's n-grams: no count is too high, and none too low by more than a small part."""
-    kept, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for _, sets in _sets(batches, length, np.zeros(0, np.uint64)):
-        new, found = np.unique(np.concatenate(sets), return_counts=True)
-        both, place = np.unique(np.concatenate((kept, new)), return_inverse=True)
-        total = np.bincount(place, np.concatenate((counts, found)), len(both)).astype(np.int64)
+    def __init__(self, length: int, frequent: np.ndarray, words: np.ndarray, levels: np.ndarray):
+        """``frequent``: hashes of n-grams, in order. ``words``: hashes in order, with log frequencies ``levels``."""
+        self.length, self.frequent, self.words, self.levels = length, frequent, words, levels
+
+    def sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """The n-grams of each text as ordered numbers; none for a text without words."""
+        words = Words(texts, SPACED)
+        place, grams = words.windows(self.length, whole_if_shorter=True)
+        grams >>= np.uint64(_RANK_BITS)
+        last = (1 << _RANK_BITS) - 1
+        level = np.concatenate(([0], np.cumsum(words.look_up(self.words, self.levels))))
+        ends = np.searchsorted(place, words.starts)
+        stop = np.minimum(place + self.length, np.repeat(words.starts[1:], np.diff(ends)))
+        rank = (level[stop] - level[place]) * (last - 1) // (self.length * max(1, self.levels.max(initial=1)))
+        if len(self.frequent):
+            at = np.minimum(np.searchsorted(self.frequent, grams), len(self.frequent) - 1)
+            rank[self.frequent[at] == grams] = last
+        grams |= rank.astype(np.uint64) << np.uint64(64 - _RANK_BITS)
+        return [np.unique(grams[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+
+
+class _Summary:
+    """A Misra-Gries summary: no count is too high, and none too low by more than a small part of all."""
+
+    def __init__(self):
+        self.keys, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        both, place = np.unique(np.concatenate((self.keys, keys)), return_inverse=True)
+        total = np.bincount(place, np.concatenate((self.counts, counts)), len(both)).astype(np.int64)
         if len(both) > COUNTERS:
             total -= np.partition(total, len(both) - COUNTERS - 1)[len(both) - COUNTERS - 1]
-        kept, counts = both[total > 0], total[total > 0]
-    yield pa.RecordBatch.from_pydict({"gram": pa.array(kept.view(np.int64)), "n": pa.array(counts)})
+        self.keys, self.counts = both[total > 0], total[total > 0]
+
+
+def _summarise(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Counts of the task's frequent words, and of texts with each frequent n-gram."""
+    words, grams, plain = _Summary(), _Summary(), GramOrder(length, *[np.zeros(0, np.uint64)] * 2, np.zeros(0, np.int64))
+    for batch in batches:
+        for _, texts in pieces(batch["text"]):
+            words.add(*Words(texts, SPACED).counts())
+            grams.add(*np.unique(np.concatenate(plain.sets(texts)), return_counts=True))
+    for name, summary in (("word", words), ("gram", grams)):
+        yield pa.RecordBatch.from_pydict({
+            "kind": pa.array([name] * len(summary.keys), pa.string()), "key": pa.array(summary.keys.view(np.int64)),
+            "n": pa.array(summary.counts)})
+
+
+def gram_order(docs: DataFrame, length: int) -> GramOrder:
+    """The order that fits all of ``docs``; its tables have a bounded size whatever their number."""
+    sums = (docs.select("text").mapInArrow(partial(_summarise, length=length), "kind string, key long, n long")
+            .groupBy("kind", "key").agg(F.sum("n").alias("n")))
+    least = max(docs.count() / FREQUENT_ONE_IN, 2)
+    grams = sums.where((F.col("kind") == "gram") & (F.col("n") >= least)).select("key").toPandas()
+    words = sums.where("kind = 'word'").orderBy(F.desc("n"), "key").limit(COUNTERS).toPandas()
+    keys, n = words["key"].to_numpy(np.int64).view(np.uint64), words["n"].to_numpy(np.int64)
+    order = np.argsort(keys)
+    levels = (np.log2(n / n.min()).astype(np.int64) + 1 if len(n) else n)[order]
+    return GramOrder(length, np.sort(grams["key"].to_numpy(np.int64).view(np.uint64)), keys[order], levels)
+
 
+def _sets(batches: Iterator[pa.RecordBatch], order: Broadcast) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    for batch in batches:
+        for start, texts in pieces(batch["text"]):
+            yield batch.slice(start, len(texts)), order.value.sets(texts)
 
-def _frequent_grams(docs: DataFrame, length: int) -> np.ndarray:
-    """N-grams of all documents that are in one of FREQUENT_ONE_IN, in order."""
-    sums = (docs.select("text").mapInArrow(partial(_summarise, length=length), "gram long, n long")
-            .groupBy("gram").agg(F.sum("n").alias("n")))
-    least = docs.count() / FREQUENT_ONE_IN
-    found = sums.where(F.col("n") >= max(least, 2)).select("gram").toPandas()["gram"].to_numpy(np.int64)
-    return np.sort(found.view(np.uint64))
 
+def _starts(batches: Iterator[pa.RecordBatch], share: tuple[int, int], order: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Per document: the size of its set, a digest of it, and its first n-grams.
 
-def _starts(batches: Iterator[pa.RecordBatch], length: int, share: tuple[int, int], frequent: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Per document: the size of its set, a digest of it, and the n-grams of which a similar set must have one."""
+    So many are taken that a similar set has one of them per GRAMS_PER_MATCH of its own, and one more.
+    """
     part, whole = share
-    for own, sets in _sets(batches, length, frequent.value):
-        starts = [s[:len(s) - -(-len(s) * part // whole) + 1] if len(s) else s for s in sets]
+    for own, sets in _sets(batches, order):
+        starts = [s[:len(s) - -(-len(s) * part // whole) + 1 + len(s) // GRAMS_PER_MATCH] if len(s) else s for s in sets]
         ends = np.concatenate(([0], np.cumsum([len(s) for s in starts])))
         yield pa.RecordBatch.from_pydict({
             "doc_id": own["doc_id"], "size": pa.array([len(s) for s in sets], pa.int64()),
@@ -181,8 +225,8 @@ class GramTree:
                 path.append((branch, iter(branch.next.values()), shared, depth))
 
 
-def _expand(batches: Iterator[pa.RecordBatch], length: int, frequent: Broadcast) -> Iterator[pa.RecordBatch]:
-    for own, sets in _sets(batches, length, frequent.value):
+def _expand(batches: Iterator[pa.RecordBatch], order: Broadcast) -> Iterator[pa.RecordBatch]:
+    for own, sets in _sets(batches, order):
         yield pa.RecordBatch.from_arrays(
             [own["doc_id"], own["trees"], pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "trees", "grams"])
 
@@ -237,8 +281,8 @@ def near_copies(docs: DataFrame, length: int = 5, share: tuple[int, int] = (4, 5
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select("doc_id", "text")
-    frequent = spark.sparkContext.broadcast(_frequent_grams(texts, length))
-    keys = written(texts.mapInArrow(partial(_starts, length=length, share=share, frequent=frequent),
+    order = spark.sparkContext.broadcast(gram_order(texts, length))
+    keys = written(texts.mapInArrow(partial(_starts, share=share, order=order),
                                     "doc_id long, size long, digest binary, start array<long>"), "gram-sets")
 
     # Documents with the same set are one from here on.
@@ -247,22 +291,31 @@ def near_copies(docs: DataFrame, length: int = 5, share: tuple[int, int] = (4, 5
     entries = sets.select("doc_id", "size", F.explode("start").alias("gram"))
     name = F.xxhash64("doc_id")
     shared = entries.groupBy("gram").agg(F.min(name).alias("tree"), F.max(name).alias("last")).where("tree != last")
-    members = written(entries.join(shared, "gram").groupBy("doc_id", "tree").agg(F.first("size").alias("size")), "gram-groups")
-    parts = members.groupBy("tree").agg(F.ceil(F.sum("size") / TREE_GRAMS).alias("parts"))
+    members = written(entries.join(shared, "gram").groupBy("doc_id", "tree").agg(
+        F.first("size").alias("size"), F.count("*").alias("shared")), "gram-groups")
+    # Similar documents share so many of these n-grams that one of their common groups has at least an
+    # equal part of them, counted by either's groups. Others met by chance.
+    part, whole = share
+    least = F.expr(f"1 + ceil(size * {part} / {whole}) div {GRAMS_PER_MATCH}")
+    groups = F.count("*").over(Window.partitionBy("doc_id"))
+    members = members.withColumn("groups", groups).where(F.col("shared") * F.col("groups") >= least)
+    members = written(members.select("doc_id", "tree", "size", name.alias("name")), "gram-groups")
+    parts = members.groupBy("tree").agg(
+        F.ceil(F.sum("size") / TREE_GRAMS).alias("parts"), F.min("name").alias("centre"), F.count("*").alias("n")).where("n > 1")
     members = members.join(parts, "tree").select(
-        "doc_id", "tree", "parts", F.pmod(F.xxhash64("doc_id", "tree"), "parts").alias("part"), (name == F.col("tree")).alias("named"))
+        "doc_id", "tree", "parts", F.pmod(F.xxhash64("doc_id", "tree"), "parts").alias("part"), (F.col("name") == F.col("centre")).alias("central"))
 
     def search(rows: DataFrame) -> DataFrame:
         """``rows``: doc_id, tree, part, linked, stored, searches."""
         trees = rows.groupBy("doc_id").agg(F.collect_list(F.struct("tree", "part", "linked", "stored", "searches")).alias("trees"))
         grams = texts.join(trees, "doc_id").mapInArrow(
-            partial(_expand, length=length, frequent=frequent),
+            partial(_expand, order=order),
             "doc_id long, trees array<struct<tree: long, part: long, linked: long, stored: boolean, searches: boolean>>, grams binary")
         dealt = grams.select("doc_id", "grams", F.inline("trees")).repartition("tree", "part")
         return dealt.sortWithinPartitions("tree", "part", F.desc("stored")).mapInArrow(partial(_link, share=share), "a long, b long")
 
-    # The document that a group is named after is in each part of it, and so connects them.
-    own = members.withColumn("part", F.explode(F.when(F.col("named"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    # One document of a group is in each part of it, and so connects them.
+    own = members.withColumn("part", F.explode(F.when(F.col("central"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
                                                .otherwise(F.array("part"))))
     links = written(search(own.select("doc_id", "tree", "part", F.col("doc_id").alias("linked"),
                                       F.lit(True).alias("stored"), F.lit(True).alias("searches"))), "near-copy-links")
@@ -271,7 +324,7 @@ def near_copies(docs: DataFrame, length: int = 5, share: tuple[int, int] = (4, 5
     if not split.isEmpty():
         so_far = connected(links)
         split = written(split.join(so_far, "doc_id", "left").withColumn("linked", F.coalesce("component", "doc_id")), "split-groups")
-        centre = split.where("named").select("tree", F.col("linked").alias("centre"))
+        centre = split.where("central").select("tree", F.col("linked").alias("centre"))
         apart = split.join(centre, "tree").where("linked != centre").select(
             "doc_id", "tree", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"), "part", "linked")
         apart = apart.where("other != part").select(

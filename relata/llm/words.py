@@ -65,11 +65,23 @@ class Words:
         coded = found.filter(real).dictionary_encode()
         self._codes, self._distinct = coded.indices.to_numpy(), coded.dictionary
         distinct = self._distinct.to_numpy(zero_copy_only=False).astype(object)
-        self.hashes = pd.util.hash_array(distinct, categorize=False)[self._codes] if len(distinct) else np.zeros(0, np.uint64)
+        self._hashes = pd.util.hash_array(distinct, categorize=False) if len(distinct) else np.zeros(0, np.uint64)
+        self.hashes = self._hashes[self._codes]
 
     def __len__(self) -> int:
         return len(self.starts) - 1
 
+    def counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each distinct word, and how often it stands here."""
+        return self._hashes, np.bincount(self._codes, minlength=len(self._hashes))
+
+    def look_up(self, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """For every word, the value of its hash among the ordered ``keys``; 0 where it isn't there."""
+        if not len(keys):
+            return np.zeros(len(self.hashes), values.dtype)
+        at = np.minimum(np.searchsorted(keys, self._hashes), len(keys) - 1)
+        return np.where(keys[at] == self._hashes, values[at], 0)[self._codes]
+
     def spelled(self, first: int, last: int) -> str:
         """The words from ``first`` up to ``last``, separated by spaces."""
         return " ".join(self._distinct.take(pa.array(self._codes[first:last])).to_pylist())
