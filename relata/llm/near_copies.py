@@ -34,6 +34,8 @@ COUNTERS = 50_000
 TREE_GRAMS = 2_000_000
 #: Similar sets must have one gram in common per so many of their own, near their start, and one more.
 GRAMS_PER_MATCH = 20
+#: Size of the broadcast filter of documents that must be compared.
+SLOTS = 1 << 20
 #: The highest bits of an n-gram's number are its rank, the others its hash.
 _RANK_BITS = 6
 
@@ -225,20 +227,13 @@ class GramTree:
                 path.append((branch, iter(branch.next.values()), shared, depth))
 
 
-def _expand(batches: Iterator[pa.RecordBatch], order: Broadcast) -> Iterator[pa.RecordBatch]:
-    for own, sets in _sets(batches, order):
-        yield pa.RecordBatch.from_arrays(
-            [own["doc_id"], own["trees"], pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "trees", "grams"])
-
-
-def _link(batches: Iterator[pa.RecordBatch], share: tuple[int, int]) -> Iterator[pa.RecordBatch]:
+def _link(batches: Iterator[pa.RecordBatch], share: tuple[int, int], order: Broadcast) -> Iterator[pa.RecordBatch]:
     """Links found in each tree. Rows come tree by tree, stored documents before those that only search."""
-    rows = (row for b in batches for row in zip(*(b[c].to_pylist() for c in (
-        "tree", "part", "doc_id", "linked", "stored", "searches", "grams")), strict=True))
+    rows = (row for own, sets in _sets(batches, order) for row in zip(*(own[c].to_pylist() for c in (
+        "tree", "part", "doc_id", "linked", "stored", "searches")), sets, strict=True))
     for _, members in groupby(rows, key=lambda row: row[:2]):
         tree, found = GramTree(share), []
         for _, _, doc, linked, stored, searches, grams in members:
-            grams = np.frombuffer(grams, np.uint64)
             tree.join(doc, linked)
             if searches:
                 found.extend((doc, other) for other in tree.links(doc, grams))
@@ -288,11 +283,12 @@ def near_copies(docs: DataFrame, length: int = 5, share: tuple[int, int] = (4, 5
     # Documents with the same set are one from here on.
     sets = keys.where("size > 0").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("start").alias("start"))
-    entries = sets.select("doc_id", "size", F.explode("start").alias("gram"))
+    entries = sets.select("doc_id", F.explode("start").alias("gram"))
+    shared = entries.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    met = written(entries.join(shared, "gram"), "shared-grams")
     name = F.xxhash64("doc_id")
-    shared = entries.groupBy("gram").agg(F.min(name).alias("tree"), F.max(name).alias("last")).where("tree != last")
-    members = written(entries.join(shared, "gram").groupBy("doc_id", "tree").agg(
-        F.first("size").alias("size"), F.count("*").alias("shared")), "gram-groups")
+    members = (met.join(met.groupBy("gram").agg(F.min(name).alias("tree")), "gram")
+               .groupBy("doc_id", "tree").agg(F.count("*").alias("shared")).join(keys.select("doc_id", "size").distinct(), "doc_id"))
     # Similar documents share so many of these n-grams that one of their common groups has at least an
     # equal part of them, counted by either's groups. Others met by chance.
     part, whole = share
@@ -307,12 +303,12 @@ def near_copies(docs: DataFrame, length: int = 5, share: tuple[int, int] = (4, 5
 
     def search(rows: DataFrame) -> DataFrame:
         """``rows``: doc_id, tree, part, linked, stored, searches."""
-        trees = rows.groupBy("doc_id").agg(F.collect_list(F.struct("tree", "part", "linked", "stored", "searches")).alias("trees"))
-        grams = texts.join(trees, "doc_id").mapInArrow(
-            partial(_expand, order=order),
-            "doc_id long, trees array<struct<tree: long, part: long, linked: long, stored: boolean, searches: boolean>>, grams binary")
-        dealt = grams.select("doc_id", "grams", F.inline("trees")).repartition("tree", "part")
-        return dealt.sortWithinPartitions("tree", "part", F.desc("stored")).mapInArrow(partial(_link, share=share), "a long, b long")
+        # A table of at most SLOTS numbers keeps most texts that are in no tree out of the shuffle.
+        slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+        near = texts.join(F.broadcast(rows.select(slot.alias("slot")).distinct()), slot == F.col("slot"), "left_semi")
+        dealt = near.join(rows, "doc_id").repartition("tree", "part")
+        return dealt.sortWithinPartitions("tree", "part", F.desc("stored")).mapInArrow(
+            partial(_link, share=share, order=order), "a long, b long")
 
     # One document of a group is in each part of it, and so connects them.
     own = members.withColumn("part", F.explode(F.when(F.col("central"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
