@@ -23,7 +23,7 @@ from relata.sources.tables import read_table
 SEQUENCE_TOKENS = 2_048
 PADDING = 0
 #: Tokens packed together: enough for a good fit, and the most that a task holds besides one document.
-BLOCK_TOKENS = 8_000_000
+BLOCK_TOKENS = 2_000_000
 
 
 class RoomTree:

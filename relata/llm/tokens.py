@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
-_KEPT_WORDS = 1_000_000
+_KEPT_WORDS = 250_000
 
 
 def vocabulary_path(folder: str | None = None) -> str:

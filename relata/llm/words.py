@@ -32,7 +32,7 @@ SPACED = byte_table(bytes([0x20, *range(0x09, 0x0E)]))
 LETTERS_AND_DIGITS = byte_table(bytes(b for b in range(0x80) if not chr(b).isalnum()))
 
 
-def pieces(texts: pa.Array, size: int = 8_000_000) -> Iterator[tuple[int, pa.Array]]:
+def pieces(texts: pa.Array, size: int = 3_000_000) -> Iterator[tuple[int, pa.Array]]:
     """``texts`` in runs of about ``size`` bytes, with the place of each run; a longer text is a run by itself."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
