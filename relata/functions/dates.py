@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from relata.functions.text import strip_white_space
+
 # English three-letter month abbreviations, January to December.
 MONTH_ABBREVIATIONS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
 
@@ -17,7 +19,7 @@ def parse_day_month_year(text: Column) -> Column:
     Any other shape, an unknown month or a date that does not exist gives NULL;
     the parse never raises, so one bad value cannot fail a job.
     """
-    t = F.regexp_replace(text, r"^\s+|\s+$", "")
+    t = strip_white_space(text)
     ok = t.rlike(_SHAPE)
     day = F.regexp_extract(t, _SHAPE, 1)
     month = F.upper(F.regexp_extract(t, _SHAPE, 2))

@@ -15,7 +15,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 
@@ -133,22 +132,9 @@ def assign_sequence_numbers(rows: DataFrame, order: str, start: Column, name: st
     spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = rows.repartitionByRange(n, order).sortWithinPartitions(order)
-    schema = T.StructType(ranged.schema.fields + [T.StructField("_pid", T.IntegerType()),
-                                                   T.StructField("_local", T.LongType())])
-
-    def number(batches):
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        seen = 0
-        for pdf in batches:
-            pdf = pdf.copy()
-            pdf["_pid"] = pid
-            pdf["_local"] = range(seen + 1, seen + 1 + len(pdf))
-            seen += len(pdf)
-            yield pdf
-
-    local = ranged.mapInPandas(number, schema).checkpoint()
+    # The id holds the row's place within its partition in its lower 33 bits.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    local = ranged.withColumns({"_pid": F.spark_partition_id(), "_local": place + 1}).checkpoint()
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     # The count table has one row per partition, so this window is over a bounded table.
     w = F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))

@@ -6,7 +6,7 @@ transfer is refused when earlier transfers drained the sender. Such a rule is a
 over one key's rows in order.
 
 The fold is planned as one shuffle by key followed by a sort within each partition;
-``mapInPandas`` then walks the partition's Arrow batches in order, carrying only the
+``mapInArrow`` then walks the partition's Arrow batches in order, carrying only the
 state of the key it is on. Memory is bounded by one key's state, never by the number
 of rows of a key -- a hot key streams from Spark's spilling sort -- and different keys
 run in parallel across partitions. A single key is necessarily processed in order, by
@@ -15,50 +15,28 @@ one task.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from decimal import Decimal
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-Row = dict[str, Any]
-
-
-def clean(value: Any) -> Any:
-    """Arrow-to-pandas NULLs (``NaN``/``NaT``) back to ``None``; numpy scalars to Python ones."""
-    if value is None:
-        return None
-    if isinstance(value, float):
-        if math.isnan(value):
-            return None
-        # Arrow hands nullable integer columns to pandas as floats; give whole values back as ints.
-        return int(value) if value.is_integer() else value
-    if value is pd.NaT:
-        return None
-    if hasattr(value, "item") and not isinstance(value, (Decimal, pd.Timestamp)):
-        return value.item()
-    return value
+from relata.session import ship_package
 
-
-def sorted_rows(batches: Iterable[pd.DataFrame]) -> Iterator[Row]:
-    for pdf in batches:
-        cols = list(pdf.columns)
-        for values in pdf.itertuples(index=False, name=None):
-            yield {c: clean(v) for c, v in zip(cols, values)}
+Row = dict[str, Any]
 
 
 def fold_partition(
-    batches: Iterable[pd.DataFrame],
+    batches: Iterable[pa.RecordBatch],
     key: str,
     start: Callable[[Any], Any],
     step: Callable[[Any, Row], Iterable[Row]],
     finish: Callable[[Any, Any], Iterable[Row]],
-    columns: Sequence[str],
+    schema: pa.Schema,
     chunk: int = 4096,
-) -> Iterator[pd.DataFrame]:
+) -> Iterator[pa.RecordBatch]:
     """Fold the rows of a key-sorted partition, key by key.
 
     ``start(key)`` makes a key's state, ``step(state, row)`` consumes one row and
@@ -70,16 +48,17 @@ def fold_partition(
     state: Any = None
     started = False
 
-    def take(rows: Iterable[Row]) -> Iterator[pd.DataFrame]:
+    def take(rows: Iterable[Row]) -> Iterator[pa.RecordBatch]:
         # Rows are flushed as they come, so a key with millions of closing rows
         # never sits in memory as one list.
         for r in rows:
             out.append(r)
             if len(out) >= chunk:
-                yield frame(out, columns)
+                yield pa.RecordBatch.from_pylist(out, schema)
                 out.clear()
 
-    for row in sorted_rows(batches):
+    # Arrow values keep 64-bit integers, and dates of any year, exact.
+    for row in (r for batch in batches for r in batch.to_pylist()):
         k = row[key]
         if not started or k != current:
             if started:
@@ -89,17 +68,7 @@ def fold_partition(
     if started:
         yield from take(finish(current, state))
     if out:
-        yield frame(out, columns)
-
-
-def frame(rows: Sequence[Row], columns: Sequence[str]) -> pd.DataFrame:
-    """Rows as a frame of object columns, missing values as ``None``.
-
-    Object columns keep an all-NULL column NULL of the declared type instead of
-    letting pandas turn it into a float column of ``NaN``.
-    """
-    return pd.DataFrame({c: pd.Series([r.get(c) for r in rows], dtype=object) for c in columns})
-
+        yield pa.RecordBatch.from_pylist(out, schema)
 
 
 def fold_by_key(
@@ -118,9 +87,10 @@ def fold_by_key(
     workers over Arrow batches.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    columns = schema.fieldNames()
+    arrow_schema = to_arrow_schema(schema)
+    ship_package(df.sparkSession)
 
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return fold_partition(batches, key, start, step, finish, columns)
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return fold_partition(batches, key, start, step, finish, arrow_schema)
 
-    return df.repartition(n, key).sortWithinPartitions(key, *order).mapInPandas(run, schema)
+    return df.repartition(n, key).sortWithinPartitions(key, *order).mapInArrow(run, schema)

@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from relata.operators.fold import clean
-from relata.session import scratch_location
+from relata.session import scratch_location, ship_package
 from relata.sources.tables import SCHEMAS, read_table
 
 OUTCOME_SCHEMA = T.StructType([
@@ -62,6 +61,15 @@ def _classified(accounts: DataFrame, requests: DataFrame) -> DataFrame:
                     F.col("amount").cast("long").alias("amount"), "from_opening", "to_opening", reason.alias("reason"))
 
 
+def clean(value: Any) -> Any:
+    """A pandas value as a Python one: missing values as ``None``, whole numbers as integers."""
+    if value is None or pd.isna(value):
+        return None
+    if isinstance(value, float) and value.is_integer():
+        return int(value)
+    return value.item() if hasattr(value, "item") else value
+
+
 def _settle_group(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     pdf = pd.concat(list(batches), ignore_index=True).sort_values(["received_at", "transfer_id"])
     if key[0] is None:
@@ -91,6 +99,7 @@ def _settle_group(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterato
 
 def settlement_stream(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     """The stream of settlement outcomes for a stream of transfer requests."""
+    ship_package(requests.sparkSession)
     return _classified(accounts, requests).groupBy("ledger_id").applyInPandasWithState(
         _settle_group, OUTCOME_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
