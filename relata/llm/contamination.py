@@ -151,13 +151,12 @@ def cut_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     @F.udf("string")
     def cut(text: str, hits: list[list[int]]) -> str:
-        places = [m.span() for m in _WORD.finditer(text)]
+        places = [m.span() for m in _WORD.finditer(text)] if hits else []
         for first, last in reversed(hits):
             text = text[:places[first][0]] + text[places[last - 1][1]:]
         return text
 
-    text = F.when(F.size("hits") > 0, cut("row.text", "hits")).otherwise(F.col("row.text"))
-    return _scanned(docs, benchmark).select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    return _scanned(docs, benchmark).select(F.col("row").withField("text", cut("row.text", "hits")).alias("row")).select("row.*")
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
