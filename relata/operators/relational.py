@@ -166,30 +166,14 @@ def or_join(left: DataFrame, left_cols: Sequence[str], right: DataFrame, right_c
     raise ValueError(f"unsupported join type {how}")
 
 
-def hot_keys(df: DataFrame, key: str, share: float = 0.001, floor: int = 10_000) -> DataFrame:
-    """Keys holding more than ``share`` of the rows (and more than ``floor`` rows).
+def salted_join(left: DataFrame, right: DataFrame, key: str, salt_by: str, block: int = 1_000) -> DataFrame:
+    """Equi-join on ``key`` in which about ``block`` rows of ``left`` meet in one task, however many share a key.
 
-    At most ``1 / share`` keys can qualify, so the result has a proven size bound and
-    may be broadcast whatever the size of the data.
+    Every key gets one salt per ``block`` left rows. Left rows are dealt to the salts by
+    ``salt_by`` and the matching right rows are copied once per salt, a small part of the
+    pairs that a frequent key produces anyway. The result equals ``left.join(right, key)``.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).scalar()
-    return counts.where((F.col("_n") > total * share) & (F.col("_n") > floor)).select(key)
-
-
-def salted_join(left: DataFrame, right: DataFrame, key: str, salt_by: str, hot: DataFrame,
-                salts: int = 64) -> DataFrame:
-    """Equi-join on ``key`` that spreads each hot key over ``salts`` tasks.
-
-    Rows of ``left`` with a hot key get a salt from ``salt_by``; the matching ``right``
-    rows are copied once per salt. Other keys join unsalted. ``hot`` must be small (see
-    :func:`hot_keys`), it is broadcast. The result equals ``left.join(right, key)``.
-    """
-    flag = F.broadcast(hot.select(F.col(key).alias("_hot")).withColumn("_is_hot", F.lit(True)))
-    lt = left.join(flag, F.col(key) == F.col("_hot"), "left").withColumn(
-        "_salt", F.when(F.col("_is_hot"), F.pmod(F.xxhash64(F.col(salt_by)), F.lit(salts))).otherwise(F.lit(0))
-    ).drop("_hot", "_is_hot")
-    rt = right.join(flag, F.col(key) == F.col("_hot"), "left").withColumn(
-        "_salt", F.explode(F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
-    ).drop("_hot", "_is_hot")
+    salts = left.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_salts"))
+    lt = left.join(salts, key).withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.col("_salts")).cast("int")).drop("_salts")
+    rt = right.join(salts, key).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
     return lt.join(rt, [key, "_salt"]).drop("_salt")

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from relata.operators.fold import Row, fold_by_key
+from relata.operators.referential import cascade_through_self_reference, not_referencing
 from relata.session import scratch_location
 from relata.sources.sinks import write_outputs
 from relata.sources.tables import read_once, read_table
@@ -328,3 +329,77 @@ SELECT d.iban, a.ledger_id, d.day, d.net, d.postings,
        CAST(a.balance AS BIGINT) + sum(d.net) OVER (PARTITION BY d.iban ORDER BY d.day) AS closing_balance
 FROM daily d JOIN a ON a.iban = d.iban
 """
+
+
+# --------------------------------------------------------------------------- bookings
+
+def balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose balance is not their past balance plus the bookings since, or that have no past balance."""
+    past = read_table(spark, data_dir, "past_balances").select("iban", F.col("balance").cast("long").alias("_past"), "taken_at")
+    booked = read_once(spark, data_dir, "bookings", columns=["booking_id", "iban", "amount", "booked_at"])
+    since = booked.join(past, "iban").where(F.col("booked_at") >= F.col("taken_at")).groupBy("iban").agg(
+        F.sum("amount").alias("_since"))
+    accounts = read_table(spark, data_dir, "accounts").select("iban", F.col("balance").cast("long").alias("balance"))
+    expected = F.col("_past") + F.coalesce("_since", F.lit(0))
+    return (
+        accounts.join(past.drop("taken_at"), "iban", "left").join(since, "iban", "left")
+        .select("iban", "balance", expected.alias("expected_balance"), (F.col("balance") - expected).alias("difference"))
+        .where(F.col("difference").isNull() | (F.col("difference") != 0))
+    )
+
+
+BALANCE_RECONCILIATION_SQL = """
+WITH b AS (SELECT DISTINCT booking_id, iban, amount, booked_at FROM bookings)
+SELECT a.iban, a.balance, x.expected AS expected_balance, a.balance - x.expected AS difference
+FROM accounts a LEFT JOIN (
+  SELECT p.iban, any_value(p.balance) + coalesce(sum(b.amount), 0) AS expected
+  FROM past_balances p LEFT JOIN b ON b.iban = p.iban AND b.booked_at >= p.taken_at GROUP BY p.iban
+) x ON x.iban = a.iban
+WHERE a.balance IS DISTINCT FROM x.expected
+"""
+
+
+def dependent_bookings(bookings: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``seeds`` and every booking that names one of them as parent, directly or through others, with its depth.
+
+    The reference has two parts, (ledger_id, parent_no) to (ledger_id, entry_no). Bookings that
+    share an entry number stand for one parent, which is gone as soon as one of them is.
+    """
+    entry = lambda number: F.when(F.col("ledger_id").isNotNull() & F.col(number).isNotNull(), F.struct(
+        "ledger_id", F.col(number).alias("entry_no")))
+    refs = bookings.select("booking_id", "ledger_id", "entry_no", entry("entry_no").alias("_entry"), entry("parent_no").alias("_parent"))
+    first = seeds.select(entry("entry_no").alias("_entry"))
+    gone = cascade_through_self_reference(
+        refs.where(F.col("_entry").isNotNull()), "_entry", "_parent", first.where(F.col("_entry").isNotNull()))
+    below = refs.join(gone.select(F.col("_entry").alias("_parent"), (F.col("depth") + 1).alias("depth")), "_parent")
+    both = below.select("booking_id", "ledger_id", "entry_no", "depth").unionByName(
+        seeds.select("booking_id", "ledger_id", "entry_no", F.lit(0).alias("depth")))
+    return both.groupBy("booking_id", "ledger_id", "entry_no").agg(F.min("depth").alias("depth"))
+
+
+def write_booking_delete(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, str]:
+    """Batch job: write the bookings deleted with those of unknown accounts, then the surviving ones."""
+    b = read_once(spark, data_dir, "bookings")
+    seeds = not_referencing(b, "iban", read_table(spark, data_dir, "accounts"), "iban")
+    out = write_outputs(spark, output_dir, {"deleted": dependent_bookings(b, seeds)})
+    gone = spark.read.parquet(out["deleted"])
+    return out | write_outputs(spark, output_dir, {"bookings": not_referencing(b, "booking_id", gone, "booking_id")})
+
+
+def booking_delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings of unknown accounts and all that depend on them, as deleted by the job."""
+    out = write_booking_delete(spark, data_dir, scratch_location(spark, "booking-delete"))
+    return spark.read.parquet(out["deleted"])
+
+
+BOOKING_DELETE_CASCADE_SQL = """
+WITH RECURSIVE b AS (SELECT DISTINCT booking_id, ledger_id, entry_no, parent_no, iban FROM bookings),
+r AS (
+  SELECT booking_id, ledger_id, entry_no, 0 AS depth, [booking_id] AS path FROM b WHERE iban NOT IN (SELECT iban FROM accounts)
+  UNION ALL
+  SELECT c.booking_id, c.ledger_id, c.entry_no, r.depth + 1, list_append(r.path, c.booking_id)
+  FROM b c JOIN r ON c.ledger_id = r.ledger_id AND c.parent_no = r.entry_no
+  WHERE NOT list_contains(r.path, c.booking_id)
+)
+SELECT booking_id, ledger_id, entry_no, min(depth) AS depth FROM r GROUP BY ALL
+"""

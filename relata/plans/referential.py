@@ -328,3 +328,61 @@ SELECT r.department_id,
 FROM r
 """
 
+
+# --------------------------------------------------------------------------- re-keying employees
+
+def judge_employee_rekey(spark: SparkSession, data_dir: str, offset: int = REKEY_OFFSET) -> DataFrame:
+    """Per employee: the rows that reference its key, and the key it has after asking for one ``offset`` higher.
+
+    References restrict: a referenced employee keeps its key, and so does one whose new key is taken.
+    """
+    keys = read_once(spark, data_dir, "employees", columns=["employee_id", "manager_id"])
+
+    def references(rows: DataFrame, column: str, name: str) -> DataFrame:
+        return rows.groupBy(F.col(column).alias("employee_id")).agg(F.count(F.lit(1)).alias(name))
+
+    counted = {
+        "employee_refs": references(keys, "manager_id", "employee_refs"),
+        "department_refs": references(read_table(spark, data_dir, "departments").distinct(), "manager_id", "department_refs"),
+        "history_refs": references(read_table(spark, data_dir, "job_history").distinct(), "employee_id", "history_refs"),
+    }
+    judged = keys.select("employee_id")
+    for refs in counted.values():
+        judged = judged.join(refs, "employee_id", "left")
+    taken = keys.select((F.col("employee_id") - offset).alias("employee_id"), F.lit(True).alias("_taken"))
+    judged = judged.join(taken, "employee_id", "left").fillna(0, list(counted))
+    free = F.col("_taken").isNull()
+    return judged.withColumn("allowed", reduce(lambda a, b: a & b, [F.col(c) == 0 for c in counted], free)).select(
+        "employee_id", *counted, "allowed",
+        F.when(F.col("allowed"), F.col("employee_id") + offset).otherwise(F.col("employee_id")).alias("new_employee_id"))
+
+
+def write_employee_rekey(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, str]:
+    """Batch job: write the decisions, the refused requests, and the employees with the allowed new keys."""
+    out = write_outputs(spark, output_dir, {"decision": judge_employee_rekey(spark, data_dir)})
+    decision = spark.read.parquet(out["decision"])
+    e = read_once(spark, data_dir, "employees")
+    moved = e.join(decision.select("employee_id", "new_employee_id"), "employee_id").select(
+        F.col("new_employee_id").alias("employee_id"), *e.columns[1:])
+    return out | write_outputs(spark, output_dir, {"refused": decision.where(~F.col("allowed")), "employees": moved})
+
+
+def employee_rekey_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employee: its references, whether RESTRICT allows the new key, and the key afterwards, as written."""
+    out = write_employee_rekey(spark, data_dir, scratch_location(spark, "employee-rekey"))
+    return spark.read.parquet(out["decision"])
+
+
+EMPLOYEE_REKEY_RESTRICT_SQL = """
+WITH e AS (SELECT DISTINCT * FROM employees),
+m AS (SELECT manager_id AS k, count(*) AS n FROM e GROUP BY k),
+d AS (SELECT manager_id AS k, count(*) AS n FROM (SELECT DISTINCT * FROM departments) GROUP BY k),
+h AS (SELECT employee_id AS k, count(*) AS n FROM (SELECT DISTINCT * FROM job_history) GROUP BY k),
+j AS (SELECT e.employee_id, coalesce(m.n, 0) AS employee_refs, coalesce(d.n, 0) AS department_refs,
+             coalesce(h.n, 0) AS history_refs, e.employee_id + 400000000000 IN (SELECT employee_id FROM e) AS taken
+      FROM e LEFT JOIN m ON m.k = e.employee_id LEFT JOIN d ON d.k = e.employee_id LEFT JOIN h ON h.k = e.employee_id),
+a AS (SELECT *, employee_refs + department_refs + history_refs = 0 AND NOT taken AS allowed FROM j)
+SELECT employee_id, employee_refs, department_refs, history_refs, allowed,
+       CASE WHEN allowed THEN employee_id + 400000000000 ELSE employee_id END AS new_employee_id
+FROM a
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relata.operators.relational import hot_keys, salted_join
+from relata.operators.relational import salted_join
 from relata.sources.tables import read_table
 
 
@@ -85,6 +85,25 @@ WHERE NOT EXISTS (SELECT 1 FROM person_links l WHERE l.kind = 'like' AND (l.src_
 """
 
 
+def member_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member with each like they gave or received; members without any have one row with NULL ends."""
+    lk = _links(spark, data_dir, "like").select("src_id", "dst_id")
+    # Each like once per end, a self-like once.
+    ends = lk.select(F.explode(F.array_distinct(F.array("src_id", "dst_id"))).alias("person_id"), "src_id", "dst_id")
+    people = read_table(spark, data_dir, "people").select("person_id", "name")
+    # An inner join can split the member liked from everywhere, which a left join from people can't.
+    without = people.join(ends.select("person_id").distinct(), "person_id", "left_anti").select(
+        "*", F.lit(None).cast("long").alias("src_id"), F.lit(None).cast("long").alias("dst_id"))
+    return people.join(ends, "person_id").unionByName(without)
+
+
+MEMBER_LIKES_SQL = """
+WITH l AS (SELECT src_id, dst_id FROM person_links WHERE kind = 'like'),
+e AS (SELECT src_id AS member, * FROM l UNION ALL SELECT dst_id, * FROM l WHERE dst_id IS DISTINCT FROM src_id)
+SELECT p.person_id, p.name, e.src_id, e.dst_id FROM people p LEFT JOIN e ON e.member = p.person_id
+"""
+
+
 def same_grade_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members with no friend in another grade; friendless members qualify."""
     people = read_table(spark, data_dir, "people")
@@ -190,14 +209,12 @@ WHERE EXISTS (SELECT 1 FROM f WHERE f.a = l.a AND f.b = l.b)
 def friends_of_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct ordered pairs who share a friend but are not friends themselves.
 
-    One join of the friendship table with itself on the shared friend, salted for hub
-    members, then de-duplication and an anti join of existing friendships.
+    One join of the friendship table with itself on the shared friend, salted by each
+    member's number of friends, then de-duplication and an anti join of existing friendships.
     """
     fr = friendships(spark, data_dir)
-    # A member with d friends is the shared friend of d*d pairs; salting its join spreads
-    # those pairs over many tasks. Hub members are few by construction of hot_keys.
-    hubs = hot_keys(fr, "b")
-    two_hop = salted_join(fr, fr.select(F.col("a").alias("b"), F.col("b").alias("c")), "b", "a", hubs).where(
+    # A member with d friends is the shared friend of d*d pairs.
+    two_hop = salted_join(fr, fr.select(F.col("a").alias("b"), F.col("b").alias("c")), "b", "a").where(
         F.col("a") != F.col("c"))
     pairs = two_hop.select("a", F.col("c").alias("b")).distinct()
     return pairs.join(fr, ["a", "b"], "left_anti").select(F.col("a").alias("id1"), F.col("b").alias("id2"))

@@ -52,6 +52,15 @@ SCHEMAS: dict[str, T.StructType] = {
         ("transfer_id", _L), ("from_iban", _S), ("to_iban", _S), ("amount", _I), ("requested_at", _TS),
         ("received_at", _TS),
     ),
+    "bookings": _schema(
+        ("booking_id", _L), ("ledger_id", _L), ("entry_no", _L), ("parent_no", _L), ("iban", _S), ("amount", _I),
+        ("booked_at", _TS),
+    ),
+    "past_balances": _schema(("iban", _S), ("balance", _I), ("taken_at", _TS)),
+    "new_hires": _schema(
+        ("hire_no", _L), ("given_name", _S), ("family_name", _S), ("mail", _S), ("phone", _S), ("job", _S),
+        ("pay", T.DecimalType(8, 2)), ("boss_id", _L), ("unit_id", _L),
+    ),
     "films": _schema(("film_id", _L), ("title", _S), ("release_year", _I), ("director", _S)),
     "people": _schema(("person_id", _L), ("name", _S), ("grade", _I)),
     "person_links": _schema(("src_id", _L), ("dst_id", _L), ("kind", _S), ("created_at", _TS)),
@@ -63,6 +72,8 @@ COPY_KEYS: dict[str, list[str]] = {
     "employees": ["employee_id"],
     "employee_changes": ["change_id"],
     "transfers": ["transfer_id"],
+    "bookings": ["booking_id"],
+    "new_hires": ["hire_no"],
 }
 
 

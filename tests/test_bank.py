@@ -117,3 +117,17 @@ def test_daily_positions_end_at_closing_balances(spark, folder):
 def test_settlement_matches_recursive_sql(spark, folder, query, sql):
     path = data_dirs()[folder]
     assert_same_rows(query(spark, path), duckdb_over(path), sql)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_reconciliation_matches_sql(spark, folder):
+    path = data_dirs()[folder]
+    assert_same_rows(bank.balance_reconciliation(spark, path), duckdb_over(path), bank.BALANCE_RECONCILIATION_SQL)
+
+
+def test_bookings_go_with_their_parents(spark):
+    # 1 <- 2 <- 3; 4 and 5 name each other; 6 names itself; 7 shares the entry number of 1; 8 has another ledger.
+    bookings = [(1, 1, 1, None), (2, 1, 2, 1), (3, 1, 3, 2), (4, 1, 4, 5), (5, 1, 5, 4), (6, 1, 6, 6), (7, 1, 1, None), (8, 2, 2, 1)]
+    b = spark.createDataFrame(bookings, "booking_id long, ledger_id long, entry_no long, parent_no long")
+    got = {r.booking_id: r.depth for r in bank.dependent_bookings(b, b.where("booking_id in (5, 7)")).collect()}
+    assert got == {7: 0, 2: 1, 3: 2, 5: 0, 4: 1}

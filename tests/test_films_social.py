@@ -20,6 +20,7 @@ CASES = [
     (social.symmetric_friendships, social.SYMMETRIC_FRIENDSHIPS_SQL),
     (social.mutual_likes, social.MUTUAL_LIKES_SQL),
     (social.isolated_members, social.ISOLATED_MEMBERS_SQL),
+    (social.member_likes, social.MEMBER_LIKES_SQL),
     (social.same_grade_only, social.SAME_GRADE_ONLY_SQL),
     (social.like_introducers, social.LIKE_INTRODUCERS_SQL),
     (social.duplicate_names, social.DUPLICATE_NAMES_SQL),

@@ -90,14 +90,12 @@ def test_conform_defaults_and_append(spark):
 
 
 def test_salted_join_equals_plain_join(spark):
-    from relata.operators.relational import hot_keys, salted_join
+    from relata.operators.relational import salted_join
 
-    # Key 0 is a hub with 300 rows; the threshold below makes it the only hot key.
+    # Key 0 is a hub with 300 rows, dealt to eight salts below.
     left = spark.createDataFrame([(i, 0 if i < 300 else i) for i in range(400)], "a long, b long")
     right = spark.createDataFrame([(0, j) for j in range(50)] + [(b, -b) for b in range(300, 400)], "b long, c long")
-    hot = hot_keys(left, "b", share=0.1, floor=10)
-    assert [r.b for r in hot.collect()] == [0]
-    got = sorted(tuple(r) for r in salted_join(left, right, "b", "a", hot, salts=8).select("a", "b", "c").collect())
+    got = sorted(tuple(r) for r in salted_join(left, right, "b", "a", block=40).select("a", "b", "c").collect())
     want = sorted(tuple(r) for r in left.join(right, "b").select("a", "b", "c").collect())
     assert got == want and len(got) == 300 * 50 + 100
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from relata.operators.referential import cascade_through_self_reference, chain_ends
+from relata.plans import bank
 from relata.plans import referential as rf
 from tests.conftest import data_dirs
 from tests.oracle import assert_same_rows, duckdb_over
@@ -18,6 +19,8 @@ CASES = [
     (rf.department_rekey_cascade, rf.DEPARTMENT_REKEY_CASCADE_SQL),
     (rf.department_rekey_set_null, rf.DEPARTMENT_REKEY_SET_NULL_SQL),
     (rf.department_delete_restrict, rf.DEPARTMENT_DELETE_RESTRICT_SQL),
+    (rf.employee_rekey_restrict, rf.EMPLOYEE_REKEY_RESTRICT_SQL),
+    (bank.booking_delete_cascade, bank.BOOKING_DELETE_CASCADE_SQL),
 ]
 
 
