@@ -11,7 +11,7 @@ import json
 
 from pyspark.sql import SparkSession
 
-from relata.plans import bank, feed, films, hr, integrity, referential
+from relata.plans import bank, feed, films, hiring, hr, integrity, referential
 from relata.session import build_session
 
 JOBS = {
@@ -22,11 +22,14 @@ JOBS = {
     "manager-delete": referential.write_manager_delete,
     "department-rekey": referential.write_department_rekey,
     "department-delete": referential.write_department_delete,
+    "employee-rekey": referential.write_employee_rekey,
+    "new-hires": hiring.write_new_hires,
     "feed-upsert": feed.run_feed_upsert,
     "versioned-merge": feed.run_versioned_merge,
     "change-batches": feed.run_change_batches,
     "raise-apply": feed.run_raise_apply,
     "settlement": bank.run_settlement,
+    "booking-delete": bank.write_booking_delete,
     "film-year-bump": films.run_film_year_bump,
 }
 

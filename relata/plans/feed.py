@@ -476,7 +476,8 @@ WHERE sa.st <= sb.en AND sb.st <= sa.en
 
 def new_employee_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids for committed inserts, numbered by change_id from the highest employee id upwards."""
-    inserts = committed(read_table(spark, data_dir, "employee_changes")).where(F.col("kind") == "insert")
+    # Copies agree on every column: filter before they are removed.
+    inserts = committed(read_table(spark, data_dir, "employee_changes").where(F.col("kind") == "insert"))
     top = read_table(spark, data_dir, "employees").agg(F.max("employee_id").alias("_top"))
     rows = inserts.select("change_id").crossJoin(F.broadcast(top))
     return assign_sequence_numbers(rows, "change_id", F.col("_top"), "assigned_id").select("change_id", "assigned_id")
@@ -510,7 +511,7 @@ SELECT change_id, hire_date AS hire_date_text, parsed, parsed IS NOT NULL AS val
 # --------------------------------------------------------------------------- salary raises
 
 def _raises(spark: SparkSession, data_dir: str) -> DataFrame:
-    return committed(read_table(spark, data_dir, "employee_changes")).where(F.col("kind") == "raise")
+    return committed(read_table(spark, data_dir, "employee_changes").where(F.col("kind") == "raise"))
 
 
 def salary_raise_review(spark: SparkSession, data_dir: str) -> DataFrame:

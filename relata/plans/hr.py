@@ -254,14 +254,14 @@ def employees_by_first_name(spark: SparkSession, data_dir: str, name: str | None
     Without ``name``, the parameter is the first name of the lowest employee id that
     has one -- a one-row aggregate fetched to the driver.
     """
-    e = _employees(spark, data_dir)
+    e = read_table(spark, data_dir, "employees").select("employee_id", "first_name", "last_name", "email")
     if name is None:
         row = e.where(F.col("first_name").isNotNull()).agg(F.min_by("first_name", "employee_id").alias("n")).first()
         name = row["n"] if row else None
     if name is None:
-        return e.select("employee_id", "first_name", "last_name", "email").limit(0)
+        return e.limit(0)
     return spark.sql(
-        "SELECT employee_id, first_name, last_name, email FROM {e} WHERE first_name = :name",
+        "SELECT DISTINCT employee_id, first_name, last_name, email FROM {e} WHERE first_name = :name",
         args={"name": name},
         e=e,
     )
