@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.broadcast import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relata.llm.steps import written
@@ -30,6 +30,8 @@ HOST_SMOOTHING = 20.0
 #: Letters are not independent: the text's evidence is that of this many triples at most.
 TEXT_WEIGHT = 200.0
 _BUCKETS = 1 << 16
+#: Parts that the pages of each host, suffix or declared language are dealt to.
+_PARTS = 64
 
 
 def _triples(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +119,8 @@ def identify_languages(pages: DataFrame, langs: list[str], table: np.ndarray) ->
                         declared.alias("declared"), "html").mapInArrow(
         partial(_read_text, model=spark.sparkContext.broadcast(table)),
         "page_id long, host string, suffix string, declared string, scores array<double>")
-    read = written(read.withColumn("by_text", _posterior(F.col("scores"))), "page-text-scores")
+    read = written(read.withColumns({
+        "by_text": _posterior(F.col("scores")), "part": F.pmod(F.xxhash64("page_id"), F.lit(_PARTS))}), "page-text-scores")
 
     each = range(len(langs))
     totals = [F.sum(F.col("by_text")[k]).alias(f"n{k}") for k in each]
@@ -126,15 +129,21 @@ def identify_languages(pages: DataFrame, langs: list[str], table: np.ndarray) ->
     base = shares.select(*share)
 
     def prior(column: str) -> DataFrame:
-        """Per value of ``column``: the log of its languages' shares, drawn towards those of all pages."""
-        counts = read.where(F.col(column) != "").groupBy(column).agg(*totals, F.count("*").alias("pages"))
-        return counts.join(F.broadcast(base)).select(column, F.array(*[
+        """Per value of ``column``: the log of its languages' shares, drawn towards those of all pages.
+
+        Each part of a value's pages gets a row of its own, so that a large host joins in many tasks.
+        """
+        parts = read.where(F.col(column) != "").groupBy(column, "part").agg(*totals, F.count("*").alias("pages"))
+        # At most _PARTS rows a value.
+        whole = Window.partitionBy(column)
+        counts = parts.select(column, "part", *[F.sum(c).over(whole).alias(c) for c in (*(f"n{k}" for k in each), "pages")])
+        return counts.join(F.broadcast(base)).select(column, "part", F.array(*[
             F.log((F.col(f"n{k}") + HOST_SMOOTHING * F.col(f"s{k}")) / (F.col("pages") + HOST_SMOOTHING)) - F.log(f"s{k}")
             for k in each]).alias(f"{column}_gain"))
 
     fused = read
     for column in ("declared", "suffix", "host"):
-        fused = fused.join(prior(column), column, "left")
+        fused = fused.join(prior(column), [column, "part"], "left")
     fused = fused.join(F.broadcast(base))
     gains = [F.array(*[F.log(f"s{k}") for k in each]), *(F.coalesce(
         f"{c}_gain", F.array(*[F.lit(0.0)] * len(langs))) for c in ("declared", "suffix", "host"))]
