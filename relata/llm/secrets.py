@@ -11,6 +11,7 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -82,9 +83,10 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
                 if KINDS[k].valid(match):
                     spans.append((match.start(), k, match.end()))
     spans.sort()
-    if len(raw) > len(text):
-        place = lambda byte: len(raw[:byte].decode())
-        spans = [(place(a), k, place(b)) for a, k, b in spans]
+    if spans and len(raw) > len(text):
+        # Every byte but those that continue a character begins one.
+        before = np.concatenate(([0], np.cumsum(np.frombuffer(raw, np.int8) >= -64)))
+        spans = [(int(before[a]), k, int(before[b])) for a, k, b in spans]
     return spans
 
 
