@@ -26,6 +26,16 @@ def not_referencing(child: DataFrame, fk: str, parent_keys: DataFrame, key: str)
     return child.join(keys, F.col(fk) == F.col("_k"), "left_anti")
 
 
+def mark_missing(child: DataFrame, fk: str, parent: DataFrame, key: str, flag: str) -> DataFrame:
+    """``child`` with a boolean ``flag``: whether ``fk`` is filled but no row of ``parent`` has it as ``key``.
+
+    ``key`` must be unique in ``parent``.
+    """
+    keys = parent.select(F.col(key).alias("_k"))
+    missing = F.col(fk).isNotNull() & F.col("_k").isNull()
+    return child.join(keys, F.col(fk) == F.col("_k"), "left").withColumn(flag, missing).drop("_k")
+
+
 def set_null_where_referencing(child: DataFrame, fk: str, parent_keys: DataFrame, key: str,
                                flag: str = "cleared") -> DataFrame:
     """``ON DELETE/UPDATE SET NULL``: clear ``fk`` where it points at an affected parent.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,9 @@ IMAGE_COLUMNS = (
     "first_name", "last_name", "email", "phone_number", "hire_date", "job_id", "salary", "manager_id", "department_id",
 )
 AS_OF = "2026-07-01 00:00:00"
+#: Change numbers that one task looks through for an employee.
+CHANGES_PER_BLOCK = 1_000_000
+READ_ONLY_JOB = "ADM_CHIEF"
 EMPLOYEE_SCHEMA = SCHEMAS["employees"]
 
 
@@ -116,6 +119,35 @@ WHERE o.employee_id IS NULL OR n.employee_id IS NULL
 """
 
 
+def write_unlocked_changes(spark: SparkSession, data_dir: str, output_dir: str, job: str = READ_ONLY_JOB) -> dict[str, str]:
+    """Batch job: write the employee table after the feed, where employees of ``job`` keep the row they had.
+
+    Only edits are held back: such employees are still inserted and deleted. ``changes`` lists every
+    employee that the feed changes and whether that was saved.
+    """
+    old = snapshot(spark, data_dir)
+    out = write_outputs(spark, output_dir, {"proposed": updated_snapshot(old, feed(spark, data_dir))})
+    new = spark.read.parquet(out["proposed"])
+    locked = read_once(spark, data_dir, "employees", F.col("job_id") == job)
+    held = locked.select("employee_id", F.lit(True).alias("held"))
+    changes = diff_snapshots(old, new, "employee_id").join(held, "employee_id", "left").select(
+        "employee_id", "change", ((F.col("change") != "updated") | F.col("held").isNull()).alias("saved"))
+    saved = new.join(held, "employee_id", "left_anti").unionByName(locked.join(new, "employee_id", "left_semi"))
+    return out | write_outputs(spark, output_dir, {"changes": changes, "employees": saved})
+
+
+def employee_readonly_save(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees that the feed changes, and whether the change was saved, as the job writes them."""
+    return spark.read.parquet(write_unlocked_changes(spark, data_dir, scratch_location(spark, "readonly-save"))["changes"])
+
+
+EMPLOYEE_READONLY_SAVE_SQL = f"""
+SELECT employee_id, change,
+       change <> 'updated' OR employee_id NOT IN (SELECT employee_id FROM employees WHERE job_id = 'ADM_CHIEF') AS saved
+FROM ({EMPLOYEE_SNAPSHOT_DIFF_SQL}) d
+"""
+
+
 def employee_change_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last committed change per employee and its number of committed changes."""
     c = committed(read_table(spark, data_dir, "employee_changes"))
@@ -168,31 +200,41 @@ def _finish_state(_key: Any, st: dict[str, Any]) -> list[Row]:
     return [st["row"]] if st["row"] is not None else []
 
 
-def _replay_step(st: dict[str, Any], r: Row) -> tuple:
-    """Apply one change unconditionally: what a reader sees once it is committed."""
-    kind, row = r["kind"], st["row"]
-    if kind == "snapshot":
-        st["row"] = {c: r[c] for c in EMPLOYEE_COLUMNS}
-    elif kind in ("insert", "update"):
-        if row is not None:
-            row.update(_image(r))
-            row["version"] = _bump(row["version"])
-        else:
-            st["row"] = {"employee_id": r["employee_id"], **_image(r), "commission_pct": None, "version": 0}
-    elif kind == "delete":
-        st["row"] = None
-    elif kind == "raise" and row is not None and row["salary"] is not None and r["amount"] is not None:
-        row["salary"] = row["salary"] + r["amount"]
-        row["version"] = _bump(row["version"])
-    return ()
+def _effective_raises(snap: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per employee with raises: ``raised``, the amounts since its row was last written whole, and
+    ``applied``, how many raises took effect since it was last deleted.
+
+    A raise takes effect if the salary is known at that time, which the whole-row change before it
+    tells, or the snapshot if there is none. That change is looked up within blocks of change numbers
+    and carried from block to block, so an employee with very many changes is spread over tasks.
+    """
+    c = changes.select(
+        "employee_id", "change_id", "kind", "amount", F.expr(f"change_id div {CHANGES_PER_BLOCK}").alias("block"),
+        F.when(F.col("kind") != "raise", (F.col("kind") != "delete") & F.col("salary").isNotNull()).alias("paid"))
+    written = F.when(F.col("kind") != "raise", F.col("change_id"))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = c.groupBy("employee_id", "block").agg(F.max_by("paid", written).alias("paid"))
+    carried = blocks.select("employee_id", "block", F.last("paid", ignorenulls=True).over(
+        earlier.partitionBy("employee_id").orderBy("block")).alias("carried"))
+    before = F.last("paid", ignorenulls=True).over(earlier.partitionBy("employee_id", "block").orderBy("change_id"))
+    raises = c.join(carried, ["employee_id", "block"]).withColumn("known", F.coalesce(before, "carried")).where(
+        (F.col("kind") == "raise") & F.col("amount").isNotNull())
+    ends = c.groupBy("employee_id").agg(
+        F.max(written).alias("written"), F.max(F.when(F.col("kind") == "delete", F.col("change_id"))).alias("deleted"))
+    counts = raises.join(ends, "employee_id").groupBy("employee_id").agg(
+        F.sum(F.when(F.col("written").isNull() | (F.col("change_id") > F.col("written")), F.col("amount"))).alias("raised"),
+        F.count(F.when(F.col("known") & (F.col("deleted").isNull() | (F.col("change_id") > F.col("deleted"))), 1)).alias("later"),
+        F.count(F.when(F.col("known").isNull() & F.col("deleted").isNull(), 1)).alias("first"))
+    paid = snap.where("salary is not null").select("employee_id", F.lit(1).alias("paid"))
+    return counts.join(paid, "employee_id", "left").select(
+        "employee_id", "raised", (F.col("later") + F.col("first") * F.coalesce("paid", F.lit(0))).alias("applied"))
 
 
 def replay(snap: DataFrame, changes: DataFrame) -> DataFrame:
     """The employee table after applying ``changes`` in ``change_id`` order, raises included."""
-    touched, untouched = _split_touched(snap, changes)
-    folded = fold_by_key(_events(touched, changes), "employee_id", ["change_id"], EMPLOYEE_SCHEMA,
-                         _start, _replay_step, _finish_state)
-    return folded.unionByName(untouched)
+    after = updated_snapshot(snap, changes).join(_effective_raises(snap, changes), "employee_id", "left")
+    new = {"salary": F.col("salary") + F.coalesce("raised", F.lit(0)), "version": F.col("version") + F.coalesce("applied", F.lit(0))}
+    return after.select(*[new.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in EMPLOYEE_SCHEMA])
 
 
 def employees_as_of(spark: SparkSession, data_dir: str, at: str = AS_OF) -> DataFrame:

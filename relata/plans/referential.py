@@ -329,6 +329,79 @@ FROM r
 """
 
 
+# --------------------------------------------------------------------------- closing departments
+
+def judge_department_closures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department: whether it could be deleted alone, and the rows that this would delete or clear.
+
+    Its staff go with it, and their job history with them; other references to the department or its
+    staff are cleared. But a department's manager can't be deleted, so a department whose staff manage
+    another one stays, and nothing of it changes.
+    """
+    dep = read_table(spark, data_dir, "departments")
+    emp = read_once(spark, data_dir, "employees", columns=["employee_id", "manager_id", "department_id"])
+    staff = emp.where("department_id is not null").select(F.col("employee_id").alias("member"), F.col("department_id").alias("home"))
+    hist = read_table(spark, data_dir, "job_history").distinct().join(staff, F.col("employee_id") == F.col("member"), "left")
+    elsewhere = ~F.col("home").eqNullSafe(F.col("department_id"))
+    # One row for everything that counts for a department, so that a single aggregation judges all.
+    found = {
+        "requested": dep.select("department_id"),
+        "managing": dep.join(staff, F.col("manager_id") == F.col("member")).where(elsewhere).select("home"),
+        "employees_deleted": staff.select("home"),
+        "history_deleted": hist.select("home"),
+        "history_cleared": hist.where(elsewhere).select("department_id"),
+        "managers_cleared": emp.join(staff, F.col("manager_id") == F.col("member")).where(elsewhere).select("home"),
+    }
+    rows = reduce(DataFrame.union, [df.withColumn("what", F.lit(what)) for what, df in found.items()])
+    counts = rows.groupBy("department_id").agg(*[F.count(F.when(F.col("what") == what, 1)).alias(what) for what in found])
+    allowed = F.col("managing") == 0
+    return counts.where("requested > 0").select("department_id", allowed.alias("allowed"), *[
+        F.when(allowed, F.col(c)).otherwise(0).alias(c)
+        for c in ("employees_deleted", "history_deleted", "history_cleared", "managers_cleared")])
+
+
+def write_department_closures(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, str]:
+    """Batch job: write the decisions, the refused requests, and the three tables after all allowed deletes."""
+    out = write_outputs(spark, output_dir, {"decision": judge_department_closures(spark, data_dir)})
+    decision = spark.read.parquet(out["decision"])
+    closed = decision.where("allowed").select("department_id")
+    emp = read_once(spark, data_dir, "employees")
+    out |= write_outputs(spark, output_dir, {
+        "deleted_employees": referencing(emp, "department_id", closed, "department_id").select("employee_id")})
+    gone = spark.read.parquet(out["deleted_employees"])
+    left = not_referencing(emp, "department_id", closed, "department_id")
+    hist = not_referencing(read_table(spark, data_dir, "job_history").distinct(), "employee_id", gone, "employee_id")
+    return out | write_outputs(spark, output_dir, {
+        "refused": decision.where(~F.col("allowed")),
+        "departments": not_referencing(read_table(spark, data_dir, "departments"), "department_id", closed, "department_id"),
+        "employees": set_null_where_referencing(left, "manager_id", gone, "employee_id").drop("cleared"),
+        "job_history": set_null_where_referencing(hist, "department_id", closed, "department_id").drop("cleared"),
+    })
+
+
+def department_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department: whether it may be deleted and what goes with it, as the job writes it."""
+    out = write_department_closures(spark, data_dir, scratch_location(spark, "department-closure"))
+    return spark.read.parquet(out["decision"])
+
+
+DEPARTMENT_CLOSURE_SQL = """
+WITH e AS (SELECT DISTINCT employee_id, manager_id, department_id FROM employees),
+h AS (SELECT DISTINCT j.*, e.department_id AS home FROM job_history j LEFT JOIN e ON e.employee_id = j.employee_id),
+m AS (SELECT b.department_id AS home, e.department_id FROM e JOIN e b ON b.employee_id = e.manager_id),
+r AS (SELECT e.department_id FROM departments d JOIN e ON e.employee_id = d.manager_id WHERE e.department_id <> d.department_id),
+a AS (SELECT department_id, NOT EXISTS (SELECT 1 FROM r WHERE r.department_id = d.department_id) AS allowed FROM departments d)
+SELECT department_id, allowed,
+       CASE WHEN allowed THEN (SELECT count(*) FROM e WHERE e.department_id = a.department_id) ELSE 0 END AS employees_deleted,
+       CASE WHEN allowed THEN (SELECT count(*) FROM h WHERE h.home = a.department_id) ELSE 0 END AS history_deleted,
+       CASE WHEN allowed THEN (SELECT count(*) FROM h WHERE h.department_id = a.department_id
+                               AND h.home IS DISTINCT FROM h.department_id) ELSE 0 END AS history_cleared,
+       CASE WHEN allowed THEN (SELECT count(*) FROM m WHERE m.home = a.department_id
+                               AND m.home IS DISTINCT FROM m.department_id) ELSE 0 END AS managers_cleared
+FROM a
+"""
+
+
 # --------------------------------------------------------------------------- re-keying employees
 
 def judge_employee_rekey(spark: SparkSession, data_dir: str, offset: int = REKEY_OFFSET) -> DataFrame:

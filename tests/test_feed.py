@@ -16,6 +16,7 @@ from tests.oracle import assert_same_rows, duckdb_over, normalise
 CASES = [
     (feed.employee_feed_upsert, feed.EMPLOYEE_FEED_UPSERT_SQL),
     (feed.employee_snapshot_diff, feed.EMPLOYEE_SNAPSHOT_DIFF_SQL),
+    (feed.employee_readonly_save, feed.EMPLOYEE_READONLY_SAVE_SQL),
     (feed.employee_change_compaction, feed.EMPLOYEE_CHANGE_COMPACTION_SQL),
     (feed.employees_as_of, feed.EMPLOYEES_AS_OF_SQL),
     (feed.salary_average_as_of, feed.SALARY_AVERAGE_AS_OF_SQL),
@@ -63,6 +64,24 @@ def test_as_of_equals_replay(spark, folder):
     assert got == want
 
 
+def test_as_of_carries_over_blocks_and_needs_no_python(spark, monkeypatch):
+    monkeypatch.setattr(feed, "CHANGES_PER_BLOCK", 40)
+    test_as_of_equals_replay(spark, "odd")
+    plan = feed.employees_as_of(spark, data_dirs()["odd"])._jdf.queryExecution().toString()
+    assert "Arrow" not in plan and "Python" not in plan
+
+
+def test_read_only_employees_keep_their_row(spark, scratch):
+    path = data_dirs()["odd"]
+    out = feed.write_unlocked_changes(spark, path, f"{scratch}/out", job="ENG_DEV")
+    table = {r.employee_id: r for r in spark.read.parquet(out["employees"]).collect()}
+    old = {r.employee_id: r for r in feed.snapshot(spark, path).collect()}
+    new = {r.employee_id: r for r in feed.employee_feed_upsert(spark, path).collect()}
+    locked = {k for k, r in old.items() if r.job_id == "ENG_DEV"}
+    assert any(old[k] != new[k] for k in locked & new.keys())
+    assert table == {k: old[k] if k in locked else r for k, r in new.items()}
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_versioned_merge_equals_replay(spark, folder):
     path = data_dirs()[folder]

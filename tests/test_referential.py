@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from relata.operators.referential import cascade_through_self_reference, chain_ends
 from relata.plans import bank
 from relata.plans import referential as rf
+from relata.sources.tables import SCHEMAS
 from tests.conftest import data_dirs
 from tests.oracle import assert_same_rows, duckdb_over
 
@@ -19,6 +22,7 @@ CASES = [
     (rf.department_rekey_cascade, rf.DEPARTMENT_REKEY_CASCADE_SQL),
     (rf.department_rekey_set_null, rf.DEPARTMENT_REKEY_SET_NULL_SQL),
     (rf.department_delete_restrict, rf.DEPARTMENT_DELETE_RESTRICT_SQL),
+    (rf.department_closure, rf.DEPARTMENT_CLOSURE_SQL),
     (rf.employee_rekey_restrict, rf.EMPLOYEE_REKEY_RESTRICT_SQL),
     (bank.booking_delete_cascade, bank.BOOKING_DELETE_CASCADE_SQL),
 ]
@@ -67,3 +71,29 @@ def test_cascade_leaves_no_orphans(spark, scratch):
     assert hist.join(deleted["deleted_employees"].select("employee_id"), "employee_id", "left_semi").count() == 0
     assert hist.join(deleted["deleted_departments"].select("department_id"), "department_id", "left_semi").count() == 0
     assert emp.where(F.col("department_id").isNull()).count() > 0
+
+
+def _tables(spark, folder: str, **tables: list[tuple]) -> str:
+    """Writes made-up rows, padded with NULLs, as the named tables of a new folder."""
+    for name, rows in tables.items():
+        schema = SCHEMAS[name]
+        spark.createDataFrame([r + (None,) * (len(schema) - len(r)) for r in rows], schema).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_closing_departments(spark, scratch):
+    # 1's member 10 manages department 2; 2's member 20 leads 10 and 21; 3 has no staff, but history.
+    day = dt.datetime(2020, 1, 1)
+    person = lambda key, boss, unit: (key, None, "x", None, None, None, "J", None, None, boss, unit)
+    path = _tables(
+        spark, f"{scratch}/in", departments=[(1, "a", None), (2, "b", 10), (3, "c", 99)],
+        employees=[person(10, 20, 1), person(20, None, 2), person(21, 20, 2), person(21, 20, 2), person(30, 20, None)],
+        job_history=[(20, day, day, "J", 3), (20, day, day, "J", 3), (30, day, day, "J", 2), (10, day, day, "J", 2)])
+    out = rf.write_department_closures(spark, path, f"{scratch}/out")
+    assert sorted(map(tuple, spark.read.parquet(out["decision"]).collect())) == [
+        (1, False, 0, 0, 0, 0), (2, True, 2, 1, 2, 2), (3, True, 0, 0, 1, 0)]
+    assert [r.department_id for r in spark.read.parquet(out["departments"]).collect()] == [1]
+    left = spark.read.parquet(out["employees"]).select("employee_id", "manager_id", "department_id")
+    assert sorted(map(tuple, left.collect())) == [(10, None, 1), (30, None, None)]
+    left = spark.read.parquet(out["job_history"]).select("employee_id", "department_id")
+    assert sorted(map(tuple, left.collect())) == [(10, None), (30, None)]
