@@ -78,7 +78,7 @@ _SCHEMA = ("ids binary, positions binary, segment_ends array<int>, doc_ids array
 def _matrix(docs: list[tuple[list[int], np.ndarray, np.ndarray]], size: int) -> pa.RecordBatch:
     """A block's documents (their ids, all token ids, where each starts) as rows of ``size`` tokens."""
     ids = np.concatenate([i for _, i, _ in docs])
-    names = np.array([n for own, _, _ in docs for n in own], np.int64)
+    names = pa.array([n for own, _, _ in docs for n in own], pa.int64())
     counts = np.concatenate([np.diff(s) for _, _, s in docs])
     parts = -(-counts // size)
     doc = np.repeat(np.arange(len(counts)), parts)
@@ -97,11 +97,11 @@ def _matrix(docs: list[tuple[list[int], np.ndarray, np.ndarray]], size: int) ->
     place = np.repeat(where * size + offset, length) + step
     matrix, positions = np.full(rows * size, PADDING, np.int32), np.zeros(rows * size, np.int32)
     matrix[place], positions[place] = ids[np.repeat(begin, length) + step], step
-    lists = lambda values: pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values))
+    lists = lambda values: pa.ListArray.from_arrays(pa.array(first, pa.int32()), values)
     fixed = lambda m: pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(np.arange(rows + 1, dtype=np.int32) * size * 4), pa.py_buffer(m)])
     return pa.RecordBatch.from_pydict({
-        "ids": fixed(matrix), "positions": fixed(positions), "segment_ends": lists((offset + length).astype(np.int32)),
-        "doc_ids": lists(names[doc]), "starts": lists(start), "n_tokens": pa.array(np.bincount(where, length, rows), pa.int32())})
+        "ids": fixed(matrix), "positions": fixed(positions), "segment_ends": lists(pa.array((offset + length).astype(np.int32))),
+        "doc_ids": lists(names.take(pa.array(doc))), "starts": lists(pa.array(start)), "n_tokens": pa.array(np.bincount(where, length, rows), pa.int32())})
 
 
 def _pack(batches: Iterator[pa.RecordBatch], vocabulary: str, size: int) -> Iterator[pa.RecordBatch]:

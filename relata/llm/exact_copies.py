@@ -46,7 +46,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
     """Per document: the document that stays of all with its text, and their number.
 
     Texts are equal when they agree after removing ASCII white space. The longest original text
-    stays, then the smallest ``doc_id``. Null texts equal empty ones. Repeated rows of one
+    stays, then the smallest ``doc_id``, a null one first. Null texts equal empty ones. Repeated rows of one
     ``doc_id`` each count and are each returned; an empty table gives no rows.
     """
     keys = written(_keys(docs), "text-digests")
@@ -59,7 +59,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
     })
     return frequent.unionByName(rest).select(
         "doc_id", F.col("stays").alias("keep_id"), F.col("size").alias("group_size"),
-        (F.col("doc_id") == F.col("stays")).alias("kept"), F.col("digest").alias("text_sha256"))
+        F.col("doc_id").eqNullSafe(F.col("stays")).alias("kept"), F.col("digest").alias("text_sha256"))
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     # The row travels as one value, so its columns can have any name.
     rows = docs.select(F.struct("*").alias("row"), text_digest(docs["text"]).alias("digest"))
     left = (rows.join(F.broadcast(frequent), F.col("digest") == F.col("frequent"), "left")
-            .where("frequent is null or row.doc_id = stays").select("row", "digest"))
+            .where("frequent is null or row.doc_id <=> stays").select("row", "digest"))
     best = Window.partitionBy("digest").orderBy(F.desc(F.length("row.text")), "row.doc_id")
     return left.withColumn("place", F.row_number().over(best)).where("place = 1").select("row.*")
 

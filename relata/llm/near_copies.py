@@ -338,7 +338,10 @@ def near_copies(docs: DataFrame, length: int = 5, share: tuple[int, int] = (4, 5
 
 
 def drop_near_copies(docs: DataFrame, length: int = 5, share: tuple[int, int] = (4, 5)) -> DataFrame:
-    """``docs``, all columns, with the document of the smallest doc_id of each group of near copies."""
+    """``docs``, all columns, with the document of the smallest doc_id of each group of near copies.
+
+    A row without ``doc_id`` stays.
+    """
     copies = near_copies(docs, length, share).where("component_id != doc_id").select(F.col("doc_id").alias("copy")).distinct()
     return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
 

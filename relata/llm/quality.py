@@ -139,7 +139,10 @@ def judge_quality(docs: DataFrame, weights: np.ndarray, levels: tuple[str, ...]
 
 
 def drop_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs``, all columns, without the documents that are more likely poor than good."""
+    """``docs``, all columns, without the documents that are more likely poor than good.
+
+    A row without ``doc_id`` stays.
+    """
     judged = judge_quality(docs, fit_text_model(docs, labels))
     poor = judged.where(F.col("probability") < LEAST_PROBABILITY).select(F.col("doc_id").alias("poor")).distinct()
     return docs.join(poor, docs["doc_id"] == poor["poor"], "left_anti")

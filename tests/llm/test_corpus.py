@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from relata.llm import (
     best_fit, contamination, exact_copies, language, lengths, near_copies, packing, quality, secrets, sharding,
 )
@@ -163,3 +164,41 @@ def test_held_out_quality_and_language(spark, docs, empty):
 
 def test_features_of_odd_texts():
     assert np.isfinite(quality.text_features(pa.array([None, "", " ", "a" * 100_000]))).all()
+
+
+def test_rows_of_nulls(spark, docs):
+    odd = docs.where("doc_id > 5 and doc_id < 12").union(spark.createDataFrame([(None,) * 8] * 3 + [(None, "a b c", *[None] * 6)], SCHEMA))
+    benchmark = spark.createDataFrame([(None, None), (None, "a b c")], "item_id long, text string")
+    labels = spark.createDataFrame([(None, None), (None, 1), (6, 0)], "doc_id long, quality int")
+    n = odd.count()
+    for rows in (
+        exact_copies.find_copies(odd), near_copies.near_copies(odd), contamination.find_contamination(odd, benchmark),
+        secrets.find_secrets(odd), sharding.assign_shards(odd), quality.judge_quality(odd, quality.fit_text_model(odd, labels)),
+    ):
+        assert rows.count() == n
+    # The three null texts are copies of each other, and so are two of the others.
+    assert exact_copies.drop_copies(odd).count() == n - 4
+    assert contamination.drop_contaminated(odd, benchmark).count() == n - 1
+    assert lengths.length_histogram(odd).groupBy().sum("documents").first()[0] == n
+    assert {r.doc_id for r in packing.pack(odd).collect()} == {None, *range(6, 12)}
+    assert {d for r in best_fit.pack_best_fit(odd).collect() for d in r.doc_ids} == {None, *range(6, 12)}
+
+
+def test_pipeline(spark, tmp_path):
+    rng = random.Random(7)
+    text = lambda: " ".join(rng.choices(WORDS, k=150))
+    poor = lambda: " ".join(w + "&&&" for w in rng.choices(WORDS, k=150))
+    item = text()
+    texts = {i: poor() if i % 5 == 0 else text() for i in range(100)}
+    texts |= {101: texts[1].replace(" ", "  "), 102: texts[2] + " more words", 103: item + " " + text(), 104: None}
+    tables = {
+        "documents": ([(i, t, "en", f"s{i % 3}", i) for i, t in texts.items()],
+                      "doc_id long, text string, lang string, source string, row long"),
+        "labels": ([(i, int(i % 5 > 0)) for i in range(60)], "doc_id long, quality int"),
+        "benchmark": ([(1, item)], "item_id long, text string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    packed = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()}
+    # Of the two texts that differ in white space, the longer one stays.
+    assert packed - {104} == {i for i in range(100) if i % 5} - {1} | {101}
