@@ -25,6 +25,7 @@ from relata.operators.constraints import (
     too_long,
     unique_violations,
 )
+from relata.operators.referential import mark_missing
 from relata.session import scratch_location
 from relata.sources.sinks import write_outputs
 from relata.sources.tables import EMPLOYEE_COLUMNS, read_once, read_table
@@ -149,24 +150,26 @@ ROW_KEYS = {"employees": "employee_id", "departments": "department_id", "locatio
 
 
 def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Values outside their declared length, decimal precision or the job-code list."""
+    """Values outside their declared length, decimal precision or the job-code list.
+
+    Each table is read once; all its rules are tested on the row.
+    """
     tables = {t: read_table(spark, data_dir, t) for t in ROW_KEYS}
+    # A fixed code list, so its broadcast has a known size.
+    jobs = F.broadcast(tables["job_titles"].select("job_id"))
+    tables["employees"] = mark_missing(tables["employees"], "job_id", jobs, "job_id", "_no_job")
+    rules = [(t, c, too_long(c, n)) for t, c, n in TEXT_LIMITS] + [
+        ("employees", "job_id", F.col("_no_job")), ("locations", "country_id", F.char_length("country_id") != 2),
+        *((t, c, outside_precision(c, p, s)) for t, c, p, s in DECIMAL_TYPES)]
 
-    def report(table: str, column: str, failing: Column) -> DataFrame:
-        return tables[table].where(failing).select(
-            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-            F.col(ROW_KEYS[table]).cast("string").alias("row_key"), F.col(column).cast("string").alias("value_text"),
-        )
+    def report(table: str) -> DataFrame:
+        failing = F.array_compact(F.array(*[
+            F.when(fails, F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value_text")))
+            for t, c, fails in rules if t == table]))
+        return tables[table].select(F.col(ROW_KEYS[table]).cast("string").alias("row_key"), F.explode(failing).alias("f")).select(
+            F.lit(table).alias("table_name"), "f.column_name", "row_key", "f.value_text")
 
-    parts = [report(t, c, too_long(c, n)) for t, c, n in TEXT_LIMITS]
-    parts.append(report("locations", "country_id", F.coalesce(F.char_length("country_id") != 2, F.lit(False))))
-    parts += [report(t, c, outside_precision(c, p, s)) for t, c, p, s in DECIMAL_TYPES]
-    unknown_job = orphans(tables["employees"], ["job_id"], F.broadcast(tables["job_titles"]), ["job_id"]).select(
-        F.lit("employees").alias("table_name"), F.lit("job_id").alias("column_name"),
-        F.col("employee_id").cast("string").alias("row_key"), F.col("job_id").alias("value_text"),
-    )
-    parts.append(unknown_job)
-    return reduce(DataFrame.unionByName, parts).distinct()
+    return reduce(DataFrame.unionByName, map(report, tables)).distinct()
 
 
 CHECK_DOMAIN_SQL = """
@@ -261,10 +264,27 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     dept_key = F.col("department_id").cast("string")
     hist_key = _history_key()
 
-    def per_key(table: str, constraint: str, rows: DataFrame, key: Column) -> DataFrame:
-        return rows.groupBy(key.alias("row_key")).agg(F.count(F.lit(1)).alias("occurrences")).select(
-            F.lit(table).alias("table_name"), F.lit(constraint).alias("constraint_name"), "row_key", "occurrences"
-        )
+    def broken(table: str, rows: DataFrame, key: Column, rules: dict[str, Column]) -> DataFrame:
+        """Rows of one table that break each rule, all tested in one pass."""
+        names = F.array_compact(F.array(*[F.when(fails, F.lit(name)) for name, fails in rules.items()]))
+        return rows.select(key.alias("row_key"), F.explode(names).alias("constraint_name")).groupBy(
+            "constraint_name", "row_key").agg(F.count(F.lit(1)).alias("occurrences")).select(
+            F.lit(table).alias("table_name"), "constraint_name", "row_key", "occurrences")
+
+    def with_orphans(rows: DataFrame, references: dict[str, tuple[str, DataFrame, str]]) -> tuple[DataFrame, dict[str, Column]]:
+        for name, (column, parent, parent_key) in references.items():
+            rows = mark_missing(rows, column, parent, parent_key, name)
+        return rows, {name: F.col(name) for name in references}
+
+    people = e.select("employee_id").distinct()
+    staff, staff_orphans = with_orphans(e, {
+        "fk_job": ("job_id", jobs, "job_id"), "fk_department": ("department_id", d, "department_id"),
+        "fk_manager": ("manager_id", people, "employee_id")})
+    past, past_orphans = with_orphans(jh, {
+        "fk_employee": ("employee_id", people, "employee_id"), "fk_job": ("job_id", jobs, "job_id"),
+        "fk_department": ("department_id", d, "department_id")})
+    units, unit_orphans = with_orphans(d, {
+        "fk_manager": ("manager_id", people, "employee_id"), "fk_location": ("location_id", loc, "location_id")})
 
     emp_pk = e.groupBy("employee_id").agg(F.count(F.lit(1)).alias("occurrences")).where("occurrences > 1").select(
         F.lit("employees").alias("table_name"), F.lit("pk_employee").alias("constraint_name"),
@@ -283,17 +303,10 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = [
         emp_pk,
         emails,
-        per_key("employees", "ck_salary", e.where(F.col("salary") <= 0), emp_key),
-        per_key("employees", "fk_job", orphans(e, ["job_id"], jobs, ["job_id"]), emp_key),
-        per_key("employees", "fk_department", orphans(e, ["department_id"], d, ["department_id"]), emp_key),
-        per_key("employees", "fk_manager", orphans(e, ["manager_id"], e, ["employee_id"]), emp_key),
+        broken("employees", staff, emp_key, {"ck_salary": F.col("salary") <= 0} | staff_orphans),
         hist_pk,
-        per_key("job_history", "ck_dates", jh.where(F.col("end_date") <= F.col("start_date")), hist_key),
-        per_key("job_history", "fk_employee", orphans(jh, ["employee_id"], e, ["employee_id"]), hist_key),
-        per_key("job_history", "fk_job", orphans(jh, ["job_id"], jobs, ["job_id"]), hist_key),
-        per_key("job_history", "fk_department", orphans(jh, ["department_id"], d, ["department_id"]), hist_key),
-        per_key("departments", "fk_manager", orphans(d, ["manager_id"], e, ["employee_id"]), dept_key),
-        per_key("departments", "fk_location", orphans(d, ["location_id"], loc, ["location_id"]), dept_key),
+        broken("job_history", past, hist_key, {"ck_dates": F.col("end_date") <= F.col("start_date")} | past_orphans),
+        broken("departments", units, dept_key, unit_orphans),
     ]
     return reduce(DataFrame.unionByName, parts)
 

@@ -1,18 +1,20 @@
 """Settle transfer requests as they arrive on a stream, balances kept as checkpointed state.
 
 Requests are de-duplicated by ``transfer_id`` (a replay after a restart is never
-settled twice), classified against the static accounts table (a stream-static join
-that also carries each account's opening balance and ledger), and grouped by the
-sender's ledger into ``applyInPandasWithState``. The state of a ledger is the
-balance of every account of it seen so far; an account enters the state with its
-opening balance the first time a request names it. Within a micro-batch requests are
-settled in ``(received_at, transfer_id)`` order; a request arriving in a later
-micro-batch than a request received after it is settled when it arrives. Outcomes
-are appended to a parquet table by the exactly-once file sink.
+settled twice), classified against the accounts (a stream-static join that also carries
+each account's opening balance and ledger), and grouped by the sender's ledger into
+``applyInPandasWithState``. The opening balances are the stream's initial state: the
+first start stores them beside the checkpoint, and every restart reads them from there,
+whatever has become of the accounts table since. The state of a ledger is the balance of
+every account of it that a request has named. Within a micro-batch requests are settled
+in ``(received_at, transfer_id)`` order. The source must deliver its files in the order
+of ``received_at``; a request that comes late is settled when it arrives. Outcomes are
+appended to a parquet table by the exactly-once file sink.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from typing import Any
 
@@ -37,12 +39,26 @@ STATE_SCHEMA = T.StructType([
 ])
 
 
+#: Groups that requests without a known sender are dealt to; they need no balances.
+UNKNOWN_SENDER_GROUPS = 64
+
+
 def transfer_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
-                    files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SCHEMAS["transfers"]).option("pathGlobFilter", file_glob)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+                    files_per_batch: int = 16) -> DataFrame:
+    """Transfer requests from the files of ``source_dir``, at most ``files_per_batch`` in a micro-batch."""
+    return (spark.readStream.schema(SCHEMAS["transfers"]).option("pathGlobFilter", file_glob)
+            .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
+
+
+def opening_accounts(accounts: DataFrame, checkpoint_dir: str) -> DataFrame:
+    """The accounts as they were when the stream of ``checkpoint_dir`` first started, stored there by that start."""
+    spark, folder = accounts.sparkSession, f"{checkpoint_dir.rstrip('/')}-opening-accounts"
+    # A start that broke off while writing left a folder without _SUCCESS, which is passed over.
+    complete = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    files = complete.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.globStatus(complete):
+        accounts.select("iban", "ledger_id", "balance").write.parquet(f"{folder}/{uuid.uuid4().hex}")
+    return spark.read.parquet(files.globStatus(complete)[0].getPath().getParent().toString())
 
 
 def _classified(accounts: DataFrame, requests: DataFrame) -> DataFrame:
@@ -57,7 +73,8 @@ def _classified(accounts: DataFrame, requests: DataFrame) -> DataFrame:
         .when(F.col("from_iban") == F.col("to_iban"), F.lit("same_account"))
         .when(F.col("ledger_id") != F.col("_lt"), F.lit("cross_ledger"))
     )
-    return j.select("ledger_id", "transfer_id", "received_at", "from_iban", "to_iban",
+    part = F.when(F.col("ledger_id").isNull(), F.pmod(F.xxhash64("transfer_id"), F.lit(UNKNOWN_SENDER_GROUPS))).otherwise(0)
+    return j.select("ledger_id", part.alias("part"), "transfer_id", "received_at", "from_iban", "to_iban",
                     F.col("amount").cast("long").alias("amount"), "from_opening", "to_opening", reason.alias("reason"))
 
 
@@ -100,13 +117,15 @@ def _settle_group(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterato
 def settlement_stream(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     """The stream of settlement outcomes for a stream of transfer requests."""
     ship_package(requests.sparkSession)
-    return _classified(accounts, requests).groupBy("ledger_id").applyInPandasWithState(
+    return _classified(accounts, requests).groupBy("ledger_id", "part").applyInPandasWithState(
         _settle_group, OUTCOME_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 
 def run_transfer_stream(accounts: DataFrame, requests: DataFrame, output_dir: str, checkpoint_dir: str,
                         available_now: bool = True):
+    """Start settling ``requests``; a stream that ``checkpoint_dir`` knows goes on where it stopped."""
+    accounts = opening_accounts(accounts, checkpoint_dir)
     writer = (
         settlement_stream(accounts, requests).writeStream.format("parquet").outputMode("append")
         .option("path", output_dir).option("checkpointLocation", checkpoint_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from relata.operators.relational import or_join
-from relata.plans import hr, social
+from relata.plans import feed, hr, integrity, social
 from tests.conftest import data_dirs
 
 BANNED = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -32,6 +32,17 @@ def test_disjunctive_join_is_equi_joins(spark):
         assert not any(b in plan for b in BANNED), (how, plan)
 
 
-def test_filters_reach_the_scan(spark):
-    plan = hr.hire_years_union(spark, data_dirs()["sf0.01"])._jdf.queryExecution().executedPlan().toString()
-    assert "GreaterThanOrEqual(hire_date" in plan or "hire_date#" in plan
+@pytest.mark.parametrize("query,pushed", [
+    (hr.hire_years_union, "GreaterThanOrEqual(hire_date"), (hr.employees_by_first_name, "EqualTo(first_name"),
+    (feed.salary_raise_review, "EqualTo(kind"),
+], ids=["hire_date", "first_name", "kind"])
+def test_filters_reach_the_scan(spark, query, pushed):
+    plan = query(spark, data_dirs()["sf0.01"])._jdf.queryExecution().sparkPlan()
+    scans = [str(line) for line in plan.toString().splitlines() if "PushedFilters" in line]
+    assert any(pushed in scan.split("PushedFilters")[1] for scan in scans), scans
+
+
+def test_domain_rules_read_each_table_once(spark):
+    plan = integrity.check_domain(spark, data_dirs()["odd"])._jdf.queryExecution().optimizedPlan().toString()
+    # Job titles are read once more, as the list of known codes.
+    assert plan.count("Relation ") == 5

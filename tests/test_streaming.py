@@ -63,6 +63,8 @@ def test_transfer_stream_restart_equals_batch(spark, scratch, folder):
         accounts, transfer_stream.transfer_stream(spark, src, files_per_batch=1), f"{out}/o", f"{out}/_ckpt")
     q.awaitTermination()
     _drop(parts[2:] + [parts[1]], src, 2)
+    # The stream keeps the balances that it opened with.
+    accounts = accounts.withColumn("balance", accounts["balance"] + 1_000)
     q = transfer_stream.run_transfer_stream(
         accounts, transfer_stream.transfer_stream(spark, src, files_per_batch=1), f"{out}/o", f"{out}/_ckpt")
     q.awaitTermination()
