@@ -145,33 +145,36 @@ def assign_sequence_numbers(rows: DataFrame, order: str, start: Column, name: st
     )
 
 
-def overlapping_pairs(spans: DataFrame, key: str, item: str, start: str, end: str,
-                      width_seconds: float) -> DataFrame:
+def overlapping_pairs(spans: DataFrame, key: str, item: str, start: str, end: str) -> DataFrame:
     """Pairs ``(item_a < item_b)`` of one ``key`` whose closed intervals ``[start, end]`` overlap.
 
-    A range join without a product over the key: every span is copied into the
-    time buckets of ``width_seconds`` it covers, pairs are formed per key and bucket,
-    and a pair is kept only in the bucket where its overlap begins, so it appears
-    once. Work grows with the number of truly co-bucketed spans, not with the square
-    of a key's spans.
+    A range join without a product over the key. Time is cut into buckets of every width that is a
+    power of two seconds and that some span of the key needs; a span belongs to the narrowest width that is at
+    least its length, and looks for others there and at each wider one. It touches two buckets of a
+    width at most, so a long span among short ones makes no more copies than they do. A pair is kept
+    only at the wider span's width, in the bucket where the overlap begins, so it appears once.
     """
-    w = float(width_seconds)
-
-    def secs(c: str) -> Column:
-        return F.unix_micros(F.col(c).cast("timestamp")) / F.lit(1e6)
-
-    b = spans.select(
-        key, item, start, end,
-        F.explode(F.sequence(F.floor(secs(start) / w), F.floor(secs(end) / w))).alias("_bucket"),
-    )
-    a = b.select(F.col(key), F.col("_bucket"), F.col(item).alias("_ia"), F.col(start).alias("_sa"), F.col(end).alias("_ea"))
-    c = b.select(F.col(key), F.col("_bucket"), F.col(item).alias("_ib"), F.col(start).alias("_sb"), F.col(end).alias("_eb"))
-    later_start = F.greatest(F.col("_sa"), F.col("_sb"))
+    seconds = lambda c: F.unix_micros(F.col(c).cast("timestamp")) / F.lit(1e6)
+    bucket = lambda c, level: F.floor(seconds(c) / F.pow(F.lit(2.0), level)).cast("long")
+    level = F.ceil(F.log2(F.greatest(seconds(end) - seconds(start), F.lit(1.0)))).cast("int")
+    own = spans.where(F.col(start) <= F.col(end)).select(key, item, start, end, level.alias("_own"))
+    # At most some forty widths a key, from a second to the whole of time.
+    levels = own.groupBy(key).agg(F.collect_set("_own").alias("_levels"))
+    placed = own.join(levels, key).withColumn("_level", F.explode(F.filter("_levels", lambda l: l >= F.col("_own"))))
+    placed = placed.withColumn("_bucket", F.explode(F.sequence(bucket(start, F.col("_level")), bucket(end, F.col("_level")))))
+
+    def side(rows: DataFrame, mark: str) -> DataFrame:
+        return rows.select(key, "_level", "_bucket", *[F.col(c).alias(f"_{n}{mark}") for n, c in (
+            ("i", item), ("s", start), ("e", end), ("own", "_own"))])
+
+    wide, other = side(placed.where("_level = _own"), "a"), side(placed, "b")
     return (
-        a.join(c, [key, "_bucket"])
-        .where((F.col("_ia") < F.col("_ib")) & (F.col("_sa") <= F.col("_eb")) & (F.col("_sb") <= F.col("_ea")))
-        .where(F.floor(F.unix_micros(later_start.cast("timestamp")) / F.lit(1e6) / w) == F.col("_bucket"))
-        .select(key, F.col("_ia").alias(f"{item}_a"), F.col("_ib").alias(f"{item}_b"))
+        wide.join(other, [key, "_level", "_bucket"])
+        .where((F.col("_sa") <= F.col("_eb")) & (F.col("_sb") <= F.col("_ea")))
+        # Two spans of one width meet in both roles.
+        .where((F.col("_ownb") < F.col("_level")) & (F.col("_ia") != F.col("_ib")) | (F.col("_ia") < F.col("_ib")))
+        .withColumn("_later", F.greatest("_sa", "_sb")).where(bucket("_later", F.col("_level")) == F.col("_bucket"))
+        .select(key, F.least("_ia", "_ib").alias(f"{item}_a"), F.greatest("_ia", "_ib").alias(f"{item}_b"))
     )
 
 

@@ -486,8 +486,7 @@ SELECT batch_id, count(*) AS changes, sum(fails) AS failing, sum(fails) = 0 AS a
 def change_write_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees written (update, raise, delete) by two transactions whose spans overlap.
 
-    A span runs from a transaction's first change to its commit. The bucket width of
-    the range join is the 90th percentile span length, a driver-side scalar.
+    A span runs from a transaction's first change to its commit.
     """
     c = committed(read_table(spark, data_dir, "employee_changes"))
     spans = c.groupBy("batch_id").agg(F.min("changed_at").alias("start"), F.max("committed_at").alias("end"))
@@ -495,10 +494,7 @@ def change_write_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         c.where(F.col("kind").isin("update", "raise", "delete")).select("employee_id", "batch_id").distinct()
         .join(spans, "batch_id")
     )
-    seconds = F.unix_micros(F.col("end").cast("timestamp")) - F.unix_micros(F.col("start").cast("timestamp"))
-    q = spans.select((seconds / 1e6).alias("s")).approxQuantile("s", [0.9], 0.01)
-    width = max(60.0, q[0]) if q else 3600.0
-    return overlapping_pairs(writes, "employee_id", "batch_id", "start", "end", width).select(
+    return overlapping_pairs(writes, "employee_id", "batch_id", "start", "end").select(
         "employee_id", F.col("batch_id_a").alias("batch_a"), F.col("batch_id_b").alias("batch_b")
     )
 

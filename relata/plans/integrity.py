@@ -509,7 +509,7 @@ def job_history_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("employee_id", "start_date", "end_date").distinct()
         .withColumn("period", F.concat_ws("|", timestamp_text(F.col("start_date")), timestamp_text(F.col("end_date"))))
     )
-    pairs = overlapping_pairs(h, "employee_id", "period", "start_date", "end_date", 365 * 86400.0)
+    pairs = overlapping_pairs(h, "employee_id", "period", "start_date", "end_date")
     a = h.select("employee_id", F.col("period").alias("period_a"), F.col("start_date").alias("start_a"),
                  F.col("end_date").alias("end_a"))
     b = h.select("employee_id", F.col("period").alias("period_b"), F.col("start_date").alias("start_b"),

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from relata.operators.changes import apply_increments, delete_where, guarded_update, update_where
+from relata.operators.changes import apply_increments, delete_where, guarded_update, overlapping_pairs, update_where
 from relata.operators.constraints import null_violations
 from relata.operators.relational import natural_full_join, not_in, or_join
 from relata.sources.loading import append_rows, conform, fill_defaults
@@ -108,3 +110,17 @@ def test_sequence_numbers_gap_free_with_empty_partitions(spark):
     assert got == [(1007, 101), (3007, 102), (5007, 103), (9007, 104), (400007, 105)]
     empty = spark.createDataFrame([], "cid long")
     assert assign_sequence_numbers(empty, "cid", F.lit(100), partitions=4).count() == 0
+
+
+def test_overlapping_pairs_of_very_unequal_spans(spark):
+    # Made-up spans of two keys: seconds, days and one of decades; touching ends overlap, a reversed span does not.
+    base = dt.datetime(1969, 12, 31, 23, 59, 50)
+    rng = random.Random(4)
+    spans = [(k % 2, k, base + dt.timedelta(seconds=s), base + dt.timedelta(seconds=s + rng.choice([0, 1, 2, 7, 90, 100_000])))
+             for k, s in enumerate(rng.choices(range(0, 400), k=60))]
+    spans += [(0, 100, base, base + dt.timedelta(days=20_000)), (0, 101, base + dt.timedelta(days=9), base), (0, 102, None, base)]
+    df = spark.createDataFrame(spans, "k int, item long, s timestamp_ntz, e timestamp_ntz")
+    got = sorted(map(tuple, overlapping_pairs(df, "k", "item", "s", "e").collect()))
+    real = [r for r in spans if r[2] and r[2] <= r[3]]
+    assert got == sorted((a[0], a[1], b[1]) for a in real for b in real
+                         if a[0] == b[0] and a[1] < b[1] and a[2] <= b[3] and b[2] <= a[3])
