@@ -93,10 +93,10 @@ def _matrix(docs: list[tuple[list[int], np.ndarray, np.ndarray]], size: int) ->
     ahead = np.cumsum(length) - length
     first = np.concatenate(([0], np.cumsum(per_row)))
     offset = ahead - ahead[first[:-1]][where]
-    step = np.arange(length.sum()) - np.repeat(ahead, length)
-    place = np.repeat(where * size + offset, length) + step
-    matrix, positions = np.full(rows * size, PADDING, np.int32), np.zeros(rows * size, np.int32)
-    matrix[place], positions[place] = ids[np.repeat(begin, length) + step], step
+    matrix, positions, count = np.full(rows * size, PADDING, np.int32), np.zeros(rows * size, np.int32), np.arange(size, dtype=np.int32)
+    for to, begins, n in zip((where * size + offset).tolist(), begin.tolist(), length.tolist(), strict=True):
+        matrix[to:to + n] = ids[begins:begins + n]
+        positions[to:to + n] = count[:n]
     lists = lambda values: pa.ListArray.from_arrays(pa.array(first, pa.int32()), values)
     fixed = lambda m: pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(np.arange(rows + 1, dtype=np.int32) * size * 4), pa.py_buffer(m)])
     return pa.RecordBatch.from_pydict({
