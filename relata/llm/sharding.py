@@ -1,13 +1,18 @@
 """Shards of equal size that keep linked documents together.
 
-Balanced label propagation: documents start in shards dealt by a hash of their id, and in
-each round documents move to the shard where most of their neighbours are, as far as that
-shard's quota allows. Unlinked documents then fill the shards up to equal size. A round joins
-and aggregates the links only, never the texts or pairs of documents.
+Documents that links connect form a group, and each group is put whole into a shard with room for
+it, the largest first. Only groups that no shard can take are spread: balanced label propagation then
+moves their documents to the shard where most of their neighbours are, by exchange or into free
+room, until nothing moves. Unlinked documents fill the shards up to equal size. Links and ids are
+joined and aggregated, never the texts or pairs of documents.
 """
 
 from __future__ import annotations
 
+import heapq
+import json
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,15 +20,14 @@ from relata.llm.steps import written
 from relata.sources.tables import read_table
 
 SHARDS = 16
-MOST_ROUNDS = 12
-#: Fineness of the lot by which movers are let in when a quota can't take all.
-_LOTS = 1_024
+#: Rounds without a move after which propagation ends: each draws new lots for who may move.
+_IDLE_ROUNDS = 3
 #: Rows that one task numbers at a time.
 _NUMBERED = 250_000
 
 
-def _lot(key: Column, salt: int, lots: int) -> Column:
-    return F.pmod(F.xxhash64(key, F.lit(salt)), F.lit(lots)).cast("int")
+def _lot(key: Column, lots: int) -> Column:
+    return F.pmod(F.xxhash64(key, F.lit(0)), F.lit(lots)).cast("int")
 
 
 def text_links(docs: DataFrame) -> DataFrame:
@@ -35,61 +39,170 @@ def text_links(docs: DataFrame) -> DataFrame:
             .select("id", "neighbour").distinct())
 
 
-def propagate(links: DataFrame, sizes: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """The shard (id, shard) of every linked document after balanced label propagation.
+def linked_groups(links: DataFrame) -> DataFrame:
+    """The group of every linked document (id, group): the smallest id that its links lead to.
 
-    ``links`` has (id, neighbour) with neighbour < id, each pair once: a document follows the
-    neighbours before it, so that two never swap places. ``sizes`` has the rows of every linked
-    id. A shard may hold at most an equal share of the linked rows plus what unlinked documents
-    leave free, which ``quota`` states per shard.
+    ``links`` has (id, neighbour) with neighbour < id, each pair once. Rounds of large and small stars
+    hang documents on ever smaller ids, until every group is one star.
     """
-    degree = links.groupBy("neighbour").agg(F.count("*").alias("degree")).withColumnRenamed("neighbour", "id")
-    state = written(
-        sizes.join(degree, "id", "left").select(
-            "id", "rows", "quota", F.coalesce("degree", F.lit(0)).alias("degree"), _lot(F.col("id"), 0, shards).alias("shard")),
-        "shard-labels")
-    links = written(links.join(degree.withColumnRenamed("id", "neighbour"), "neighbour"), "shard-links")
-    for round_ in range(1, MOST_ROUNDS + 1):
-        votes = (links.join(state.select(F.col("id").alias("neighbour"), F.col("shard").alias("target")), "neighbour")
-                 .groupBy("id", "target").agg(F.count("*").alias("votes"), F.min("degree").alias("degree")))
-        # The best target, where the present shard wins ties; few links first, as such groups fit whole.
-        present = state.select("id", "rows", "quota", "shard")
-        ranked = votes.join(present, "id").groupBy("id", "rows", "quota", "shard").agg(
-            F.max(F.struct("votes", (F.col("target") == F.col("shard")).alias("stays"), -F.col("target"), "target", "degree"))
-            .alias("best"))
-        movers = ranked.where("not best.stays").select(
-            "id", "rows", "quota", "shard", F.col("best.target").alias("target"),
-            (F.least(F.log2("best.degree").cast("int"), F.lit(62)) * _LOTS + _lot(F.col("id"), round_, _LOTS)).alias("lot"))
-        movers = written(movers, "shard-movers")
-        # At most shards * 63 * _LOTS rows: how far down the lots each shard can let movers in.
-        held = state.groupBy(F.col("shard").alias("target")).agg(F.sum("rows").alias("held"))
-        queue = Window.partitionBy("target").orderBy("lot")
-        let_in = (movers.groupBy("target", "lot").agg(F.sum("rows").alias("rows"), F.max("quota").alias("quota"))
-                  .withColumn("queued", F.sum("rows").over(queue)).join(held, "target", "left")
-                  .where("queued <= quota - coalesce(held, 0)").groupBy("target").agg(F.max("lot").alias("last")))
-        moved = movers.join(F.broadcast(let_in), "target").where("lot <= last").select("id", F.col("target").alias("new"))
-        after = state.join(moved, "id", "left").select(
-            "id", "rows", "quota", "degree", F.coalesce("new", "shard").alias("shard"), F.col("new").isNotNull().alias("moved"))
-        after = written(after, "shard-labels")
-        state = after.drop("moved")
-        if after.where("moved").isEmpty():
+    while True:
+        first = links.groupBy("id").agg(F.min("neighbour").alias("first"), F.count("*").alias("links"))
+        chained = links.join(first.select(F.col("id").alias("neighbour")), "neighbour", "left_semi")
+        if first.where("links > 1").isEmpty() and chained.isEmpty():
             break
-    return state.select("id", "shard")
-
-
-def _numbered(rows: DataFrame, group: str, total: int) -> DataFrame:
-    """``rows`` with ``place``: gapless numbers from 0 within ``group``, lower ``rank`` first.
-
-    Rows are numbered in blocks of bounded size dealt by a hash, and sums over the block sizes
-    give each block its first number, so no task holds a whole group.
+        large = written(links.join(first.select(F.col("id").alias("neighbour"), "first"), "neighbour", "left").select(
+            "id", F.coalesce("first", "neighbour").alias("neighbour")).distinct(), "large-stars")
+        first = large.groupBy("id").agg(F.min("neighbour").alias("first"))
+        small = large.join(first, "id").where("neighbour > first").select(F.col("neighbour").alias("id"), F.col("first").alias("neighbour"))
+        links = written(small.union(first).distinct(), "small-stars")
+    centres = links.select("neighbour").distinct()
+    return links.select("id", F.col("neighbour").alias("group")).union(centres.select("neighbour", "neighbour"))
+
+
+def pack_groups(sizes: dict[int, int], room: list[int], even: bool) -> tuple[Counter, list[tuple], list[int]]:
+    """Shards for groups, of which ``sizes`` has the number per size, the largest first.
+
+    Returns how many groups of a size each shard takes whole {(size, shard): groups}, the parts
+    (size, number, start, end, shard) of groups that no shard can take, and the room left.
+    Such groups have the last numbers of their size. ``even`` picks the emptiest shard and so spreads
+    the groups; otherwise the fullest that can take a group does, which fits more of them.
+    """
+    room, whole, parts, spread = list(room), Counter(), [], Counter()
+    queue = [(-size, size, -1, groups) for size, groups in sizes.items()]
+    heapq.heapify(queue)
+    while queue:
+        left, size, number, groups = heapq.heappop(queue)
+        left, taken = -left, 1
+        fits = [s for s, free in enumerate(room) if free >= left]
+        if fits and number < 0:
+            to = (max if even else min)(fits, key=room.__getitem__)
+            taken = min(-(-groups // len(room)) if even else groups, room[to] // left)
+            whole[size, to] += taken
+            room[to] -= taken * left
+        else:
+            to = min(fits, key=room.__getitem__) if fits else max(range(len(room)), key=room.__getitem__)
+            if number < 0:
+                spread[size] += 1
+                number = sizes[size] - spread[size]
+            part = min(left, room[to])
+            parts.append((size, number, size - left, size - left + part, to))
+            room[to] -= part
+            if part < left:
+                heapq.heappush(queue, (part - left, size, number, 1))
+        if taken < groups:
+            heapq.heappush(queue, (-left, size, -1, groups - taken))
+    return whole, parts, room
+
+
+def _table(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
+    """A small table of whole numbers, made without Python on the executors."""
+    names = columns.split()
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(
+        F.lit(json.dumps([dict(zip(names, row)) for row in rows])), f"array<struct<{', '.join(f'{n}: long' for n in names)}>>")))
+
+
+def _allowed(wishes: dict[tuple[int, int], int], room: list[int]) -> dict[tuple[int, int], int]:
+    """How many rows may go from one shard to another: as many as come back, and what free room takes."""
+    allowed, room = {(a, b): min(n, wishes.get((b, a), 0)) for (a, b), n in wishes.items()}, list(room)
+    for _ in room:  # Rows that leave make room for others.
+        for (a, b), n in wishes.items():
+            more = max(min(n - allowed[a, b], room[b]), 0)
+            allowed[a, b] += more
+            room[a] += more
+            room[b] -= more
+    return allowed
+
+
+def propagate(links: DataFrame, labels: DataFrame, room: list[int]) -> DataFrame:
+    """``labels`` (id, rows, shard) after balanced label propagation over ``links`` (id, neighbour).
+
+    ``room`` has the rows that each shard can take beyond those in ``labels``. Where one
+    neighbour would leave the shard that the other seeks, only one of them moves in a round. So every
+    round with a move leaves fewer links between shards, and the rounds end.
+    """
+    spark, shards = links.sparkSession, len(room)
+    links = written(links.union(links.select("neighbour", "id")), "shard-links")
+    held = lambda: {r["shard"]: r["held"] for r in labels.groupBy("shard").agg(F.sum("rows").alias("held")).collect()}
+    before, round_, idle = held(), 0, 0
+    while idle < _IDLE_ROUNDS:
+        round_ += 1
+        votes = (links.join(labels.select(F.col("id").alias("neighbour"), F.col("shard").alias("target")), "neighbour")
+                 .groupBy("id", "target").agg(F.count("*").alias("votes")))
+        wishes = votes.join(labels, "id").groupBy("id", "rows", "shard").agg(
+            F.coalesce(F.max(F.when(F.col("target") == F.col("shard"), F.col("votes"))), F.lit(0)).alias("here"),
+            F.max(F.when(F.col("target") != F.col("shard"), F.struct("votes", "target"))).alias("best")).where("best.votes > here")
+        wishes = written(wishes.select("id", "rows", "shard", F.col("best.target").alias("target"),
+                                       F.xxhash64("id", F.lit(round_)).alias("lot")), "shard-wishes")
+        if wishes.isEmpty():
+            break
+        theirs = wishes.select(F.col("id").alias("neighbour"), F.col("shard").alias("left"),
+                               F.col("target").alias("sought"), F.col("lot").alias("other"))
+        waits = (links.join(theirs, "neighbour").join(wishes, "id").where("left = target or sought = shard")
+                 .where("struct(other, neighbour) < struct(lot, id)").select("id").distinct())
+        movers = wishes.join(waits, "id", "left_anti").select(
+            "id", "rows", "target", (F.col("shard") * shards + F.col("target")).alias("way"), F.lit(0).alias("rank"))
+        movers = written(movers, "shard-movers")
+        ways = {divmod(r["way"], shards): r["n"] for r in movers.groupBy("way").agg(F.sum("rows").alias("n")).collect()}
+        now = held()
+        allowed = _allowed(ways, [free + before.get(s, 0) - now.get(s, 0) for s, free in enumerate(room)])
+        if not any(allowed.values()):
+            idle += 1
+            continue
+        limits = _table(spark, [(a * shards + b, n) for (a, b), n in allowed.items()], "way most")
+        moved = (_numbered(movers, "way", movers.count(), ["id"], "rows").join(F.broadcast(limits), "way")
+                 .where("place + rows <= most").select("id", F.col("target").alias("new")))
+        moved = written(moved, "shard-moves")
+        idle = idle + 1 if moved.isEmpty() else 0
+        labels = written(labels.join(moved, "id", "left").select("id", "rows", F.coalesce("new", "shard").alias("shard")), "shard-labels")
+    return labels
+
+
+def label_groups(links: DataFrame, sizes: DataFrame, quota: list[int]) -> DataFrame:
+    """The shard of every linked document (id, shard, rank); rank 1 marks those of groups that no shard can take.
+
+    ``sizes`` has the rows of every linked id, ``quota`` the rows that each shard can take.
+    """
+    spark = links.sparkSession
+    members = written(linked_groups(links).join(sizes, "id"), "group-members")
+    groups = members.groupBy("group").agg(F.sum("rows").alias("size")).withColumn("rank", F.lit(0))
+    groups = written(_numbered(groups, "size", sum(quota), ["group"]).drop("rank"), "group-sizes")
+    # All sizes together are at most the rows, so there are few different ones: 140,000 in ten billion rows.
+    counts = {r["size"]: r["count"] for r in groups.groupBy("size").count().collect()}
+    plans = [pack_groups(counts, quota, even) for even in (True, False)]
+    whole, parts, room = min(plans, key=lambda plan: len({part[:2] for part in plan[1]}))
+    runs, ends = [], Counter()
+    for (size, shard), n in whole.items():
+        runs.append((size, ends[size], ends[size] + n, shard))
+        ends[size] += n
+    together = groups.join(F.broadcast(_table(spark, runs, "size first last shard")), "size").where("place >= first and place < last")
+    labels = members.join(together.select("group", "shard"), "group").select("id", "shard", F.lit(0).alias("rank"))
+    if not parts:
+        return labels
+    parts = _table(spark, parts, "size place start end shard")
+    apart = groups.join(F.broadcast(parts.select("size", "place").distinct()), ["size", "place"]).select(
+        "group", "size", F.col("place").alias("number"))
+    apart = members.join(F.broadcast(apart), "group").withColumn("rank", F.lit(0))
+    apart = _numbered(apart, "group", sum(quota), ["id"], "rows").join(
+        F.broadcast(parts.withColumnRenamed("place", "number")), ["size", "number"]).where("place >= start and place < end")
+    apart = written(apart.select("id", "rows", "shard"), "spread-groups")
+    apart = propagate(links.join(apart.select("id"), "id", "left_semi"), apart, room)
+    return labels.union(apart.select("id", "shard", F.lit(1)))
+
+
+def _numbered(rows: DataFrame, group: str, total: int, by: list[str], weight: str = "1") -> DataFrame:
+    """``rows`` with ``place``: gapless numbers from 0 within ``group``, lower ``rank`` first, then in any fixed order.
+
+    ``by`` tells rows apart; each takes ``weight`` numbers. Rows are numbered in blocks of bounded size
+    dealt by a hash, and sums over the block sizes give each block its first number, so no task
+    holds a whole group.
     """
     blocks = total // _NUMBERED + 1
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "size"), F.lit(blocks)))
-    order = Window.partitionBy(group, "rank", "block").orderBy("doc_id", "size", "text_crc32")
-    counts = rows.groupBy(group, "rank", "block").count()
+    rows = rows.withColumn("block", F.pmod(F.xxhash64(*by), F.lit(blocks)))
+    order = Window.partitionBy(group, "rank", "block").orderBy(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = rows.groupBy(group, "rank", "block").agg(F.sum(F.expr(weight)).alias("count"))
     ahead = Window.partitionBy(group).orderBy("rank", "block").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(group, "rank", "block", F.coalesce(F.sum("count").over(ahead), F.lit(0)).alias("start"))
-    return (rows.withColumn("own", F.row_number().over(order) - 1).join(starts, [group, "rank", "block"])
+    return (rows.withColumn("own", F.sum(F.expr(weight)).over(order) - F.expr(weight)).join(starts, [group, "rank", "block"])
             .withColumn("place", F.col("start") + F.col("own")).drop("block", "own", "start"))
 
 
@@ -97,7 +210,7 @@ def assign_shards(docs: DataFrame, links: DataFrame | None = None, shards: int =
     """Every row of ``docs`` in one of ``shards`` shards whose row counts differ by one at most.
 
     ``links`` (id, neighbour) says which documents belong together, by default those of equal
-    text. Groups larger than a shard are spread over several. ``slot`` numbers a shard's rows
+    text. Groups that no shard can take whole are spread over several. ``slot`` numbers a shard's rows
     from 0. Null texts count as empty; repeated rows each take a slot; an empty table gives none.
     """
     text = F.coalesce("text", F.lit(""))
@@ -109,13 +222,14 @@ def assign_shards(docs: DataFrame, links: DataFrame | None = None, shards: int =
     links = written(links, "document-links")
     linked = links.select("id").union(links.select(F.col("neighbour").alias("id"))).distinct()
     sizes = rows.select(F.col("doc_id").alias("id")).join(linked, "id").groupBy("id").agg(F.count("*").alias("rows"))
-    labels = propagate(links, sizes.withColumn("quota", F.lit(total // shards)), shards)
+    labels = label_groups(links, sizes, [total // shards + (s < total % shards) for s in range(shards)])
 
     # Linked documents keep their shard; unlinked ones start anywhere and level the counts.
     placed = rows.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "doc_id", "size", "text_crc32", F.coalesce("shard", _lot(F.col("doc_id"), 0, shards)).alias("shard"),
-        F.col("shard").isNull().cast("int").alias("rank"))
-    placed = written(_numbered(placed, "shard", total), "shard-places")
+        "doc_id", "size", "text_crc32", F.coalesce(F.col("shard").cast("int"), _lot(F.col("doc_id"), shards)).alias("shard"),
+        F.coalesce("rank", F.lit(2)).alias("rank"))
+    row = ["doc_id", "size", "text_crc32"]
+    placed = written(_numbered(placed, "shard", total, row), "shard-places")
     every = docs.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"))
     fair = F.lit(total // shards) + (F.col("shard") < total % shards).cast("long")
     held = (every.join(placed.groupBy("shard").agg(F.count("*").alias("held")), "shard", "left")
@@ -128,7 +242,7 @@ def assign_shards(docs: DataFrame, links: DataFrame | None = None, shards: int =
     ahead = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     free = held.withColumn("room", F.greatest(F.col("fair") - F.col("held"), F.lit(0))).select(
         F.col("shard").alias("to"), "held", "room", F.coalesce(F.sum("room").over(ahead), F.lit(0)).alias("from"))
-    moves = _numbered(surplus, "all", total).join(
+    moves = _numbered(surplus, "all", total, row).join(
         F.broadcast(free.where("room > 0")), F.expr("place >= from and place < from + room")).select(
         "doc_id", "size", "text_crc32", F.col("to").alias("shard"), (F.col("held") + F.col("place") - F.col("from")).alias("slot"))
     return stays.unionByName(moves).select(

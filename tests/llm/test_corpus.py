@@ -140,6 +140,40 @@ def test_shards(docs, empty):
     assert sharding.assign_shards(empty).count() == 0
 
 
+def test_shards_keep_groups_whole(spark):
+    together = lambda rows, key: Counter(len({r.shard for r in rows if key(r.doc_id) == k}) for k in {key(r.doc_id) for r in rows})
+    texts = lambda n, text: spark.range(n).selectExpr("id as doc_id", text)
+    # Every row is one of a pair, and the shards are full: 400 rows in each.
+    assert together(sharding.assign_shards(texts(1600, "string(id div 2) as text"), shards=4).collect(), lambda i: i // 2) == {1: 800}
+    # Eight groups of a tenth of the rows each; two fit in a shard.
+    large = texts(1000, "if(id < 800, concat('g', id % 8), string(id)) as text")
+    rows = [r for r in sharding.assign_shards(large, shards=4).collect() if r.doc_id < 800]
+    assert together(rows, lambda i: i % 8) == {1: 8}
+    # A chain in no order of its ids is one group; one longer than a shard is cut at few links.
+    chain = lambda n: spark.range(n - 1).selectExpr(f"id * 7 % {n} as id", f"(id + 1) * 7 % {n} as neighbour")
+    shard = {r.doc_id: r.shard for r in sharding.assign_shards(texts(400, "string(id) as text"), chain(90), 4).collect()}
+    assert len({shard[i] for i in range(90)}) == 1
+    rows = sharding.assign_shards(texts(400, "string(id) as text"), chain(150), 4).collect()
+    shard = {r.doc_id: r.shard for r in rows}
+    assert set(Counter(shard.values()).values()) == {100}
+    assert sum(shard[i * 7 % 150] != shard[(i + 1) * 7 % 150] for i in range(149)) < 50
+
+
+def test_propagation_by_exchange(spark):
+    # Two groups in which all know each other, each with one document in the other's shard; both shards are full.
+    links = spark.createDataFrame([(a, b) for g in (0, 5) for b, a in combinations(range(g, g + 5), 2)], "id long, neighbour long")
+    labels = spark.createDataFrame([(i, 1, int(i in (2, 5, 6, 8, 9))) for i in range(10)], "id long, rows long, shard long")
+    found = {r.id: r.shard for r in sharding.propagate(links, labels, [0, 0]).collect()}
+    assert found == {i: i // 5 for i in range(10)}
+
+
+def test_packing_of_groups():
+    # The emptiest shard first leaves no room for the last group of 2; the fullest that can take it does.
+    assert sharding.pack_groups({3: 2, 2: 3}, [6, 6], True)[1] and not sharding.pack_groups({3: 2, 2: 3}, [6, 6], False)[1]
+    # A group of 15 fills a shard; what is left of it goes to the other.
+    assert sharding.pack_groups({15: 1}, [10, 10], True)[1:] == ([(15, 0, 0, 10, 0), (15, 0, 10, 15, 1)], [0, 5])
+
+
 def test_held_out_quality_and_language(spark, docs, empty):
     rng = random.Random(5)
     good = lambda: " ".join(rng.choices(WORDS, k=80))
