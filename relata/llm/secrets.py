@@ -116,17 +116,25 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         "doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
 
 
+def redact_text(text: str | None) -> str | None:
+    """``text`` with each secret replaced by its kind in brackets; overlapping ones by the kind of the first."""
+    if not text:
+        return text
+    pieces, done = [], 0
+    for start, kind, end in find_spans(text):
+        if start >= done:
+            pieces += text[done:start], f"[{KINDS[kind].name}]"
+        done = max(done, end)
+    return "".join(pieces) + text[done:]
+
+
 def redact_secrets(docs: DataFrame) -> DataFrame:
-    """``docs``, all columns, with each secret in the texts replaced by its kind in brackets."""
+    """``docs``, all columns, with the secrets in the texts redacted as ``redact_text`` does."""
     ship_package(docs.sparkSession)
 
     @F.pandas_udf("string")
     def redact(texts):
-        def one(text):
-            for start, kind, end in reversed(find_spans(text)) if text else ():
-                text = f"{text[:start]}[{KINDS[kind].name}]{text[end:]}"
-            return text
-        return texts.map(one)
+        return texts.map(redact_text)
 
     return docs.withColumn("text", redact("text"))
 

@@ -128,6 +128,14 @@ def test_secrets():
     assert secrets.find_spans("") == []
 
 
+def test_redaction_keeps_the_text_around_secrets(spark):
+    # Made-up credentials: none was ever in use. The first is both an assignment and a hexadecimal number.
+    texts = [f"é secret={'0f' * 12} and the clean text behind it, AKIA{'Z' * 16}.", "nothing here", "", None]
+    rows = secrets.redact_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in rows} == {
+        0: "é [assign] and the clean text behind it, [access].", 1: "nothing here", 2: "", 3: None}
+
+
 def test_shards(docs, empty):
     rows = sharding.assign_shards(docs, shards=4).collect()
     slots: dict[int, list] = {}
