@@ -1,9 +1,9 @@
 """The language of web pages, from their text and from what surrounds it.
 
-Four kinds of evidence are added as log probabilities: letter triples of the text, the language
-that the markup declares, the last part of the host name, and how the host's other pages read.
-All but the first are learned from the pages themselves by grouped counts, where hosts with few
-pages lean on the whole collection.
+Three kinds of evidence are added as log probabilities: letter triples of the text, the language
+that the markup declares, and how the host's other pages read. All but the first are learned from
+the pages themselves by grouped counts. Hosts with few pages lean on the domain above them, that on
+the one above it up to the last part of the name, and that on the whole collection.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.broadcast import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relata.llm.steps import written
@@ -25,12 +25,12 @@ from relata.sources.tables import read_table
 
 #: Documents that the text model is fitted on, at most.
 TRAINING_DOCUMENTS = 20_000
-#: Pages that the collection's shares count for when a host's own are estimated.
+#: Pages that the shares of what stands above count for when those of a host, domain or declared language are estimated.
 HOST_SMOOTHING = 20.0
 #: Letters are not independent: the text's evidence is that of this many triples at most.
 TEXT_WEIGHT = 200.0
 _BUCKETS = 1 << 16
-#: Parts that the pages of each host, suffix or declared language are dealt to.
+#: Parts that the pages of each host, domain or declared language are dealt to.
 _PARTS = 64
 
 
@@ -93,9 +93,9 @@ def _read_text(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[
             scores *= (np.minimum(found, TEXT_WEIGHT) / np.maximum(found, 1))[:, None]
             own = batch.slice(start, len(html))
             yield pa.RecordBatch.from_arrays([
-                *(own[c] for c in ("page_id", "host", "suffix", "declared")),
+                *(own[c] for c in ("page_id", "host", "declared")),
                 pa.ListArray.from_arrays(pa.array(np.arange(len(html) + 1) * table.shape[1], pa.int32()), pa.array(scores.ravel())),
-            ], ["page_id", "host", "suffix", "declared", "scores"])
+            ], ["page_id", "host", "declared", "scores"])
 
 
 def _posterior(scores):
@@ -115,10 +115,9 @@ def identify_languages(pages: DataFrame, langs: list[str], table: np.ndarray) ->
     ship_package(spark)
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     declared = F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([a-z]+)""", 1))
-    read = pages.select("page_id", host.alias("host"), F.substring_index(host, ".", -1).alias("suffix"),
-                        declared.alias("declared"), "html").mapInArrow(
+    read = pages.select("page_id", host.alias("host"), declared.alias("declared"), "html").mapInArrow(
         partial(_read_text, model=spark.sparkContext.broadcast(table)),
-        "page_id long, host string, suffix string, declared string, scores array<double>")
+        "page_id long, host string, declared string, scores array<double>")
     read = written(read.withColumns({
         "by_text": _posterior(F.col("scores")), "part": F.pmod(F.xxhash64("page_id"), F.lit(_PARTS))}), "page-text-scores")
 
@@ -128,25 +127,39 @@ def identify_languages(pages: DataFrame, langs: list[str], table: np.ndarray) ->
     share = [((F.col(f"n{k}") + 1) / (F.col("pages") + len(langs))).alias(f"s{k}") for k in each]
     base = shares.select(*share)
 
-    def prior(column: str) -> DataFrame:
-        """Per value of ``column``: the log of its languages' shares, drawn towards those of all pages.
+    def prior(column: str, above: Column) -> DataFrame:
+        """Per value of ``column``: how the log of its languages' shares differs from that of all pages.
 
-        Each part of a value's pages gets a row of its own, so that a large host joins in many tasks.
+        ``above`` lists the groups that a value is in, the widest first and itself last; the shares of each
+        are drawn towards those of the one before. Each part of a value's pages gets a row of its own, so
+        that a large host or domain joins in many tasks.
         """
         parts = read.where(F.col(column) != "").groupBy(column, "part").agg(*totals, F.count("*").alias("pages"))
-        # At most _PARTS rows a value.
-        whole = Window.partitionBy(column)
-        counts = parts.select(column, "part", *[F.sum(c).over(whole).alias(c) for c in (*(f"n{k}" for k in each), "pages")])
-        return counts.join(F.broadcast(base)).select(column, "part", F.array(*[
-            F.log((F.col(f"n{k}") + HOST_SMOOTHING * F.col(f"s{k}")) / (F.col("pages") + HOST_SMOOTHING)) - F.log(f"s{k}")
-            for k in each]).alias(f"{column}_gain"))
-
+        levels = written(parts.select("*", F.posexplode(above).alias("level", "group")), f"{column}-groups")
+        counted = [*(f"n{k}" for k in each), "pages"]
+        # At most _PARTS rows a group.
+        whole = Window.partitionBy("group")
+        counts = levels.groupBy("group", "part").agg(*[F.sum(c).alias(c) for c in counted]).select(
+            "group", "part", F.sum("pages").over(whole).alias("pages"), F.array(*[F.sum(c).over(whole) for c in counted[:-1]]).alias("found"))
+        chains = levels.select(column, "part", "level", "group").join(counts, ["group", "part"]).groupBy(column, "part").agg(
+            F.sort_array(F.collect_list(F.struct("level", "pages", "found"))).alias("chain"))
+        # A group with no more pages than the one in it has the same ones, which count once.
+        chain = F.filter("chain", lambda g, i: F.coalesce(g["pages"] != F.get(F.col("chain"), i + 1)["pages"], F.lit(True)))
+        shares = F.aggregate(chain, F.array(*[f"s{k}" for k in each]), lambda share, g: F.zip_with(
+            g["found"], share, lambda n, s: (n + HOST_SMOOTHING * s) / (g["pages"] + HOST_SMOOTHING)))
+        return chains.join(F.broadcast(base)).select(column, "part", shares.alias("shares"), *[f"s{k}" for k in each]).select(
+            column, "part", F.array(*[F.log(F.col("shares")[k]) - F.log(f"s{k}") for k in each]).alias(f"{column}_gain"))
+
+    # com, example.com, www.example.com; numeric addresses have nothing above them.
+    labels = F.split("host", r"\.")
+    domains = F.when(F.col("host").rlike(r"^[0-9.]+$"), F.array("host")).otherwise(F.transform(
+        F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.slice(labels, -n, n), ".")))
     fused = read
-    for column in ("declared", "suffix", "host"):
-        fused = fused.join(prior(column), [column, "part"], "left")
+    for column, above in (("declared", F.array("declared")), ("host", domains)):
+        fused = fused.join(prior(column, above), [column, "part"], "left")
     fused = fused.join(F.broadcast(base))
     gains = [F.array(*[F.log(f"s{k}") for k in each]), *(F.coalesce(
-        f"{c}_gain", F.array(*[F.lit(0.0)] * len(langs))) for c in ("declared", "suffix", "host"))]
+        f"{c}_gain", F.array(*[F.lit(0.0)] * len(langs))) for c in ("declared", "host"))]
     names = F.array(*map(F.lit, langs))
     best = lambda p: names[F.array_position(p, F.array_max(p)).cast("int") - 1]
     total = F.array(*[sum((g[k] for g in gains), F.col("scores")[k]) for k in each])

@@ -204,6 +204,19 @@ def test_held_out_quality_and_language(spark, docs, empty):
     assert [got[i] for i in range(21)] == ["aa", "bb"] * 10 + ["aa"] and got[21] in tongues
 
 
+def test_hosts_learn_from_the_domain_above(spark):
+    # Made-up pages: the collection and .com are English, x.example.com is German, and the last page has no text.
+    texts = {"en": "the weather and the other things with them", "de": "das wetter und die anderen dinge zwischen ihnen"}
+    langs, table = language.fit_text_model(spark.createDataFrame(
+        [(i, texts[lang], lang) for i, lang in enumerate(texts)], "doc_id long, text string, lang string"))
+    pages = [(i, f"https://h{i % 9}.com/{i}", texts["en"]) for i in range(90)]
+    pages += [(i, f"https://x.example.com/{i}", texts["de"]) for i in range(100, 160)]
+    pages += [(200, "https://m.x.example.com/", ""), (201, "https://new.com/", ""), (202, "http://10.0.0.1/", "")]
+    found = {r.page_id: r.lang for r in language.identify_languages(
+        spark.createDataFrame(pages, "page_id long, url string, html string"), langs, table).collect()}
+    assert found[200] == "de" and found[201] == found[202] == "en" and len(found) == len(pages)
+
+
 def test_features_of_odd_texts():
     assert np.isfinite(quality.text_features(pa.array([None, "", " ", "a" * 100_000]))).all()
 
