@@ -21,7 +21,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from relata.llm.steps import written
+from relata.llm.steps import keyed, written
 from relata.llm.words import SPACED, Words, pieces
 from relata.session import ship_package
 from relata.sources.tables import read_table
@@ -340,10 +340,12 @@ def near_copies(docs: DataFrame, length: int = 5, share: tuple[int, int] = (4, 5
 def drop_near_copies(docs: DataFrame, length: int = 5, share: tuple[int, int] = (4, 5)) -> DataFrame:
     """``docs``, all columns, with the document of the smallest doc_id of each group of near copies.
 
-    A row without ``doc_id`` stays.
+    Each row without ``doc_id`` is a document of its own and comes after those with one.
     """
-    copies = near_copies(docs, length, share).where("component_id != doc_id").select(F.col("doc_id").alias("copy")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
+    rows = keyed(docs)
+    copies = (near_copies(rows.withColumn("doc_id", F.col("key")), length, share)
+              .where("component_id != doc_id").select(F.col("doc_id").alias("copy")).distinct())
+    return rows.join(copies, F.col("key") == F.col("copy"), "left_anti").drop("key")
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

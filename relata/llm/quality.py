@@ -18,7 +18,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relata.llm.steps import written
+from relata.llm.steps import keyed, written
 from relata.llm.words import SPACED, Words, pieces
 from relata.session import ship_package
 from relata.sources.tables import read_table
@@ -141,11 +141,12 @@ def judge_quality(docs: DataFrame, weights: np.ndarray, levels: tuple[str, ...]
 def drop_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs``, all columns, without the documents that are more likely poor than good.
 
-    A row without ``doc_id`` stays.
+    Each row without ``doc_id`` is judged as a document of its own.
     """
-    judged = judge_quality(docs, fit_text_model(docs, labels))
+    rows = keyed(docs)
+    judged = judge_quality(rows.withColumn("doc_id", F.col("key")), fit_text_model(docs, labels))
     poor = judged.where(F.col("probability") < LEAST_PROBABILITY).select(F.col("doc_id").alias("poor")).distinct()
-    return docs.join(poor, docs["doc_id"] == poor["poor"], "left_anti")
+    return rows.join(poor, F.col("key") == F.col("poor"), "left_anti").drop("key")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -239,6 +239,26 @@ def test_rows_of_nulls(spark, docs):
     assert {d for r in best_fit.pack_best_fit(odd).collect() for d in r.doc_ids} == {None, *range(6, 12)}
 
 
+def test_rows_without_ids_are_judged(spark):
+    # Made-up texts: plain sentences, and deliberately broken ones.
+    rng = random.Random(3)
+    good = lambda: " ".join(rng.choices(WORDS, k=80))
+    poor = lambda: " ".join(rng.choices(["@@##", "$$%%", "A1B2", "||"], k=80))
+    schema = "doc_id long, text string, lang string, source string"
+    known = [(i, good() if i % 2 else poor(), "en", "s") for i in range(100)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, quality int")
+    table = spark.createDataFrame([*known, *[(None, f(), "en", "s") for f in (good, poor, poor, good)]], schema).repartition(3)
+    kept = quality.drop_poor(table, labels)
+    assert kept.columns == table.columns and kept.count() == 52 and kept.where("doc_id is null").count() == 2
+
+    words = [f"w{i}" for i in range(100)]
+    near = lambda start, end: " ".join([*(start + w for w in words), end])
+    table = spark.createDataFrame([(None, near("a", "x")), (None, near("a", "y")), (None, near("b", "x")), (7, near("b", "y")),
+                                   (None, near("c", "x"))], "doc_id long, text string").repartition(3)
+    kept = near_copies.drop_near_copies(table).collect()
+    assert sorted((r.doc_id or 0, r.text[0]) for r in kept) == [(0, "a"), (0, "c"), (7, "b")]
+
+
 def test_pipeline(spark, tmp_path):
     rng = random.Random(7)
     text = lambda: " ".join(rng.choices(WORDS, k=150))
