@@ -75,6 +75,17 @@ class Words:
         """The hash of each distinct word, and how often it stands here."""
         return self._hashes, np.bincount(self._codes, minlength=len(self._hashes))
 
+    def tally(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every different word of each text: the text, the word's place in ``spellings`` and how often it stands there."""
+        size = max(len(self._distinct), 1)
+        found, times = np.unique(np.repeat(np.arange(len(self)), np.diff(self.starts)) * size + self._codes, return_counts=True)
+        return found // size, found % size, times
+
+    @property
+    def spellings(self) -> pa.Array:
+        """The different words of the batch."""
+        return self._distinct
+
     def look_up(self, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
         """For every word, the value of its hash among the ordered ``keys``; 0 where it isn't there."""
         if not len(keys):
