@@ -89,7 +89,8 @@ def _read_text(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[
             text = pc.replace_substring_regex(html, r"(?is)<(script|style)\b.*?</(script|style)\s*>|<!--.*?-->|<[^>]*>", " ")
             codes, page = _triples(text)
             found = np.bincount(page, minlength=len(text))
-            scores = np.stack([np.bincount(page, table[codes, k], len(text)) for k in range(table.shape[1])], axis=1)
+            # Without any triples the sums would be whole numbers.
+            scores = np.stack([np.bincount(page, table[codes, k], len(text)) for k in range(table.shape[1])], axis=1, dtype=np.float64)
             scores *= (np.minimum(found, TEXT_WEIGHT) / np.maximum(found, 1))[:, None]
             own = batch.slice(start, len(html))
             yield pa.RecordBatch.from_arrays([
@@ -109,12 +110,16 @@ def identify_languages(pages: DataFrame, langs: list[str], table: np.ndarray) ->
 
     ``pages`` has page_id, url and html. Missing or unknown declarations, hosts and texts are evidence
     for nothing in particular, so a page with none of them gets the collection's most common language.
-    Equal scores go to the language first in the alphabet. Repeated rows are each returned.
+    Equal scores go to the language first in the alphabet. Without any known language all three results
+    are null. Repeated rows are each returned.
     """
     spark = pages.sparkSession
     ship_package(spark)
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     declared = F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([a-z]+)""", 1))
+    if not langs:
+        unknown = [F.lit(None).cast(kind).alias(name) for name, kind in (("lang", "string"), ("probability", "double"), ("lang_by_text", "string"))]
+        return pages.select("page_id", *unknown, declared.alias("declared"), host.alias("host"))
     read = pages.select("page_id", host.alias("host"), declared.alias("declared"), "html").mapInArrow(
         partial(_read_text, model=spark.sparkContext.broadcast(table)),
         "page_id long, host string, declared string, scores array<double>")

@@ -343,9 +343,9 @@ def drop_near_copies(docs: DataFrame, length: int = 5, share: tuple[int, int] =
     Each row without ``doc_id`` is a document of its own and comes after those with one.
     """
     rows = keyed(docs)
-    copies = (near_copies(rows.withColumn("doc_id", F.col("key")), length, share)
-              .where("component_id != doc_id").select(F.col("doc_id").alias("copy")).distinct())
-    return rows.join(copies, F.col("key") == F.col("copy"), "left_anti").drop("key")
+    copies = (near_copies(rows.select(F.col("key").alias("doc_id"), "row.text"), length, share)
+              .where("component_id != doc_id").select(F.col("doc_id").alias("key")).distinct())
+    return rows.join(copies, "key", "left_anti").select("row.*")
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,9 +144,10 @@ def drop_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Each row without ``doc_id`` is judged as a document of its own.
     """
     rows = keyed(docs)
-    judged = judge_quality(rows.withColumn("doc_id", F.col("key")), fit_text_model(docs, labels))
-    poor = judged.where(F.col("probability") < LEAST_PROBABILITY).select(F.col("doc_id").alias("poor")).distinct()
-    return rows.join(poor, F.col("key") == F.col("poor"), "left_anti").drop("key")
+    texts = rows.select(F.col("key").alias("doc_id"), "row.text", *(f"row.{level}" for level in LEVELS))
+    judged = judge_quality(texts, fit_text_model(docs, labels))
+    poor = judged.where(F.col("probability") < LEAST_PROBABILITY).select(F.col("doc_id").alias("key")).distinct()
+    return rows.join(poor, "key", "left_anti").select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

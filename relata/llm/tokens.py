@@ -67,11 +67,12 @@ class Encoder:
         split = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
         starts = split.offsets.to_numpy().astype(np.int64)
         coded = split.values.slice(starts[0], starts[-1] - starts[0]).dictionary_encode()
-        # The vocabulary ignores case, and a full stop or comma behind a letter is a token of its
-        # own: encode "Word," as "word" and ",". Only the names of special tokens keep their case.
+        # The vocabulary ignores case, and a full stop or comma behind a lower-case letter is a token of
+        # its own: encode "Word," as "word" and ",". Some other letters become a letter and a mark, which
+        # may join what follows, so their words stay whole. Only the names of special tokens keep their case.
         words = coded.dictionary
         words = pc.if_else(pc.match_substring(words, "<|"), words, pc.ascii_lower(words))
-        stem = pc.replace_substring_regex(words, r"(\pL)[.,]$", r"\1")
+        stem = pc.replace_substring_regex(words, r"(\p{Ll})[.,]$", r"\1")
         mark = pc.binary_length(words).to_numpy() - pc.binary_length(stem).to_numpy()
         mark *= np.where(pc.ends_with(words, ".").to_numpy(zero_copy_only=False), 1, 2)
         stem = stem.dictionary_encode()

@@ -217,6 +217,26 @@ def test_hosts_learn_from_the_domain_above(spark):
     assert found[200] == "de" and found[201] == found[202] == "en" and len(found) == len(pages)
 
 
+def test_languages_without_text_or_training(spark):
+    pages = spark.createDataFrame([(i, None, None) for i in range(5)], "page_id long, url string, html string")
+    known = spark.createDataFrame([(1, "one text", "en"), (2, "ein Text", "de")], "doc_id long, text string, lang string")
+    for docs, want in ((known, {"de", "en"}), (known.where("false"), {None})):
+        found = language.identify_languages(pages, *language.fit_text_model(docs)).collect()
+        assert len(found) == 5 and {r.lang for r in found} <= want
+    assert language.identify_languages(pages.where("false"), *language.fit_text_model(known)).count() == 0
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    names = "key string, copy string, poor string, task string, first string, row string"
+    rows = [(i if i < 20 else None, " ".join(random.Random(i).choices(WORDS, k=30)), "en", "s", *"abcdef") for i in range(25)]
+    table = spark.createDataFrame(rows, f"doc_id long, text string, lang string, source string, {names}")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    benchmark = spark.createDataFrame([], "item_id long, text string")
+    for kept in (quality.drop_poor(table, labels), near_copies.drop_near_copies(table), exact_copies.drop_copies(table),
+                 contamination.drop_contaminated(table, benchmark)):
+        assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows, key=str)
+
+
 def test_features_of_odd_texts():
     assert np.isfinite(quality.text_features(pa.array([None, "", " ", "a" * 100_000]))).all()
 
