@@ -57,6 +57,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("booked_at", _TS),
     ),
     "past_balances": _schema(("iban", _S), ("balance", _I), ("taken_at", _TS)),
+    "pay_history": _schema(("pay_id", _L), ("employee_id", _L), ("valid_from", _TS), ("salary", T.DecimalType(8, 2))),
     "new_hires": _schema(
         ("hire_no", _L), ("given_name", _S), ("family_name", _S), ("mail", _S), ("phone", _S), ("job", _S),
         ("pay", T.DecimalType(8, 2)), ("boss_id", _L), ("unit_id", _L),

@@ -118,3 +118,66 @@ def raise_apply(data_dir: str) -> dict[int, tuple]:
             salary[k] = before + c["amount"]
         out[c["change_id"]] = (k, before, c["amount"], ok, salary[k])
     return out
+
+
+def versioned_batches(data_dir: str) -> tuple[dict[int, tuple], dict[int, dict]]:
+    """Transactions one after another: (changes, first failure) of each, and the employees after the last."""
+    state = {k: dict(v) for k, v in snapshot(data_dir).items()}
+    batches: dict[int, list] = {}
+    for c in committed(data_dir):
+        batches.setdefault(c["batch_id"], []).append(c)
+    out = {}
+    for batch in sorted(batches):
+        begun = {c["employee_id"]: state.get(c["employee_id"]) for c in batches[batch]}
+        now, inserted, failed = {k: v and dict(v) for k, v in begun.items()}, set(), None
+        for c in batches[batch]:
+            k, row = c["employee_id"], now[c["employee_id"]]
+            if (row is not None) if c["kind"] == "insert" else (row is None or k not in inserted and (
+                    c["base_version"] is None or begun[k]["version"] != c["base_version"])):
+                failed = c["change_id"]
+                break
+            if c["kind"] == "insert":
+                now[k] = {"employee_id": k, **{f: c[f] for f in IMAGE}, "commission_pct": None, "version": 0}
+                inserted.add(k)
+            elif c["kind"] == "delete":
+                now[k] = None
+                inserted.discard(k)
+            else:
+                if c["kind"] == "update":
+                    row.update({f: c[f] for f in IMAGE})
+                elif row["salary"] is not None and c["amount"] is not None:
+                    row["salary"] += c["amount"]
+                row["version"] += 1
+        if failed is None:
+            state.update(now)
+        out[batch] = (len(batches[batch]), failed)
+    return out, {k: v for k, v in state.items() if v is not None}
+
+
+def payroll_history(data_dir: str, first: int, last: int) -> dict[tuple, tuple]:
+    """Head count and payroll per department and month number, month by month from a replay up to its end."""
+    positions, pay = {}, {}
+    for r in rows(data_dir, "job_history"):
+        positions.setdefault(r["employee_id"], []).append(r)
+    for r in rows(data_dir, "pay_history"):
+        pay.setdefault(r["employee_id"], []).append(r)
+    out: dict[tuple, tuple] = {}
+    opening, start = snapshot(data_dir), min(c["committed_at"] for c in committed(data_dir))
+    for number in range(first, last + 1):
+        t = dt.datetime((number + 1) // 12, (number + 1) % 12 + 1, 1)
+        for k, row in (replay(data_dir, t) if t >= start else opening).items():
+            held = [(p["start_date"], p["end_date"], p["department_id"] is not None, p["department_id"] or 0)
+                    for p in positions.get(k, []) if p["start_date"] < t <= p["end_date"]]
+            if held:
+                department = max(held)[3] if max(held)[2] else None
+            else:
+                department = row["department_id"] if row["hire_date"] is not None and row["hire_date"] < t else None
+            if department is None:
+                continue
+            salary = row["salary"]
+            if number < 2026 * 12:
+                paid = [(p["valid_from"], p["pay_id"], p["salary"]) for p in pay.get(k, []) if p["valid_from"] < t]
+                salary = max(paid, key=lambda p: p[:2])[2] if paid else None
+            staff, total = out.get((department, number), (0, None))
+            out[department, number] = staff + 1, total if salary is None else (total or 0) + salary
+    return out
