@@ -82,6 +82,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Where a stream finds the files of a table, which may be one file or a folder of them.
+
+    A stream reads folders and patterns but no single file, so this is a pattern that only the table matches.
+    """
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of ``data_dir`` with its declared schema."""
     reader = spark.read

@@ -33,20 +33,19 @@ from relata.functions.dates import parse_day_month_year
 from relata.operators.changes import committed
 from relata.plans.feed import updated_snapshot
 from relata.session import scratch_location
-from relata.sources.tables import SCHEMAS, read_once
+from relata.sources.tables import SCHEMAS, read_once, stream_path
 
 
 LOG_SCHEMA = T.StructType(SCHEMAS["employee_changes"].fields
                           + [T.StructField("epoch", T.LongType()), T.StructField("run", T.StringType())])
 
 
-def change_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
-                  files_per_batch: int | None = None) -> DataFrame:
-    """The change feed files of ``source_dir`` as a stream with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS["employee_changes"]).option("pathGlobFilter", file_glob)
+def change_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """The parquet files of ``source`` as a stream of changes with the declared schema."""
+    reader = spark.readStream.schema(SCHEMAS["employee_changes"]).option("pathGlobFilter", "*.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
 
 
 def table_as_of_batch(spark: SparkSession, output_dir: str, epoch: int | None = None) -> DataFrame:
@@ -123,6 +122,6 @@ def employee_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employee table kept by the stream once the whole change feed of ``data_dir`` has been read."""
     out = scratch_location(spark, "feed-stream")
     q = run_feed_stream(spark, read_once(spark, data_dir, "employees"),
-                        change_stream(spark, data_dir, "employee_changes.parquet"), out, f"{out}/_checkpoint")
+                        change_stream(spark, stream_path(data_dir, "employee_changes")), out, f"{out}/_checkpoint")
     q.awaitTermination()
     return current_table(spark, out)

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from relata.session import scratch_location, ship_package
-from relata.sources.tables import SCHEMAS, read_table
+from relata.sources.tables import SCHEMAS, read_table, stream_path
 
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("transfer_id", T.LongType()),
@@ -43,11 +43,15 @@ STATE_SCHEMA = T.StructType([
 UNKNOWN_SENDER_GROUPS = 64
 
 
-def transfer_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
-                    files_per_batch: int = 16) -> DataFrame:
-    """Transfer requests from the files of ``source_dir``, at most ``files_per_batch`` in a micro-batch."""
-    return (spark.readStream.schema(SCHEMAS["transfers"]).option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
+def transfer_stream(spark: SparkSession, source: str, files_per_batch: int | None = 16) -> DataFrame:
+    """Transfer requests from the parquet files of ``source``, at most ``files_per_batch`` in a micro-batch.
+
+    Without a limit, all files that are there come at once and their order doesn't matter.
+    """
+    reader = spark.readStream.schema(SCHEMAS["transfers"]).option("pathGlobFilter", "*.parquet")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 def opening_accounts(accounts: DataFrame, checkpoint_dir: str) -> DataFrame:
@@ -137,7 +141,8 @@ def run_transfer_stream(accounts: DataFrame, requests: DataFrame, output_dir: st
 def transfer_settlement_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per transfer request read from the stream: accepted or the refusal reason, and the sender's balance after it."""
     out = scratch_location(spark, "transfer-stream")
-    q = run_transfer_stream(read_table(spark, data_dir, "accounts"),
-                            transfer_stream(spark, data_dir, "transfers.parquet"), f"{out}/outcomes", f"{out}/_checkpoint")
+    # The files of a stored table are in no order, so they make one micro-batch.
+    requests = transfer_stream(spark, stream_path(data_dir, "transfers"), files_per_batch=None)
+    q = run_transfer_stream(read_table(spark, data_dir, "accounts"), requests, f"{out}/outcomes", f"{out}/_checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{out}/outcomes")

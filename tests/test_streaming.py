@@ -72,3 +72,16 @@ def test_transfer_stream_restart_equals_batch(spark, scratch, folder):
     assert got.count() == got.select("transfer_id").distinct().count()
     want = bank.transfer_settlement(spark, path)
     assert normalise(tuple(r) for r in got.collect()) == normalise(tuple(r) for r in want.collect())
+
+
+def test_tables_stored_as_folders(spark, scratch):
+    path = data_dirs()["sf0.001"]
+    for name in ("employees", "accounts"):
+        read_table(spark, path, name).write.parquet(f"{scratch}/{name}.parquet")
+    for name in ("employee_changes", "transfers"):
+        # Files in no order, more of them than a micro-batch of an ordered stream takes.
+        read_table(spark, path, name).repartition(20).write.parquet(f"{scratch}/{name}.parquet")
+    rows = lambda df: normalise(tuple(r) for r in df.collect())
+    assert rows(transfer_stream.transfer_settlement_stream(spark, scratch)) == rows(bank.transfer_settlement(spark, path))
+    got = feed_stream.employee_feed_stream(spark, scratch).select(*EMPLOYEE_COLUMNS)
+    assert rows(got) == rows(feed.employee_feed_upsert(spark, path).select(*EMPLOYEE_COLUMNS))
