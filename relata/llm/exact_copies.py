@@ -33,7 +33,7 @@ def _keys(docs: DataFrame) -> DataFrame:
                        text_digest(docs["text"]).alias("digest"))
 
 
-def _frequent(keys: DataFrame) -> DataFrame:
+def frequent_copies(keys: DataFrame) -> DataFrame:
     """Verified size and staying document of the digests that the summary names: at most MOST_FREQUENT rows."""
     named = keys.agg(F.expr(f"approx_top_k(digest, {MOST_FREQUENT}, {COUNTERS})").alias("top")).select(
         F.explode("top.item").alias("digest"))
@@ -50,7 +50,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
     ``doc_id`` each count and are each returned; an empty table gives no rows.
     """
     keys = written(_keys(docs), "text-digests")
-    joined = keys.join(F.broadcast(_frequent(keys)), F.col("digest") == F.col("frequent"), "left")
+    joined = keys.join(F.broadcast(frequent_copies(keys)), F.col("digest") == F.col("frequent"), "left")
     frequent = joined.where("frequent is not null")
     alike = Window.partitionBy("digest")
     rest = joined.where("frequent is null").withColumns({
@@ -67,7 +67,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
     Of repeated rows with the staying ``doc_id``, one is returned.
     """
-    frequent = _frequent(written(_keys(docs), "text-digests"))
+    frequent = frequent_copies(written(_keys(docs), "text-digests"))
     # The row travels as one value, so its columns can have any name.
     rows = docs.select(F.struct("*").alias("row"), text_digest(docs["text"]).alias("digest"))
     left = (rows.join(F.broadcast(frequent), F.col("digest") == F.col("frequent"), "left")

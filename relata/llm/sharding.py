@@ -1,10 +1,10 @@
 """Shards of equal size that keep linked documents together.
 
-Documents that links connect form a group, and each group is put whole into a shard with room for
-it, the largest first. Only groups that no shard can take are spread: balanced label propagation then
-moves their documents to the shard where most of their neighbours are, by exchange or into free
-room, until nothing moves. Unlinked documents fill the shards up to equal size. Links and ids are
-joined and aggregated, never the texts or pairs of documents.
+Every document starts in a shard of its own lot. Balanced label propagation then moves linked ones to the
+shard where most of their neighbours are, by exchange or into free room, until nothing moves. Groups that are
+still split, or for which a shard has become too small, are repaired: each is put whole into a shard with room
+for it, the largest first, and spread by further propagation if there is none. Unlinked documents fill the
+shards up to equal size. Links and ids are joined and aggregated, never the texts or pairs of documents.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from relata.llm.exact_copies import frequent_copies
+from relata.llm.near_copies import connected
 from relata.llm.steps import written
 from relata.sources.tables import read_table
 
@@ -31,32 +33,22 @@ def _lot(key: Column, lots: int) -> Column:
 
 
 def text_links(docs: DataFrame) -> DataFrame:
-    """A link from each document to the first one with the same text: a star, not all pairs. Null texts have none."""
-    keys = docs.where("text is not null").select(F.col("doc_id").alias("id"), F.sha2("text", 256).alias("digest"))
-    keys = written(keys, "text-groups")
-    first = keys.groupBy("digest").agg(F.min("id").alias("neighbour"), F.max("id").alias("last"))
-    return (keys.join(first.where("neighbour < last"), "digest").where("id > neighbour")
-            .select("id", "neighbour").distinct())
+    """A link from each document to the first one with the same text: a star, not all pairs. Null texts count as empty."""
+    keys = written(docs.select("doc_id", F.lit(0).alias("length"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")), "text-groups")
+    # The first document of a very common text is broadcast, so that its copies don't meet in one task.
+    frequent = frequent_copies(keys).select("frequent", "stays")
+    keys = keys.join(F.broadcast(frequent), F.col("digest") == F.col("frequent"), "left")
+    rest = keys.where("frequent is null").select("doc_id", "digest")
+    rest = rest.join(rest.groupBy("digest").agg(F.min("doc_id").alias("stays"), F.max("doc_id").alias("last")).where("stays < last"), "digest")
+    return keys.where("frequent is not null").select("doc_id", "stays").union(rest.select("doc_id", "stays")).where("doc_id > stays").select(
+        F.col("doc_id").alias("id"), F.col("stays").alias("neighbour")).distinct()
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
-    """The group of every linked document (id, group): the smallest id that its links lead to.
-
-    ``links`` has (id, neighbour) with neighbour < id, each pair once. Rounds of large and small stars
-    hang documents on ever smaller ids, until every group is one star.
-    """
-    while True:
-        first = links.groupBy("id").agg(F.min("neighbour").alias("first"), F.count("*").alias("links"))
-        chained = links.join(first.select(F.col("id").alias("neighbour")), "neighbour", "left_semi")
-        if first.where("links > 1").isEmpty() and chained.isEmpty():
-            break
-        large = written(links.join(first.select(F.col("id").alias("neighbour"), "first"), "neighbour", "left").select(
-            "id", F.coalesce("first", "neighbour").alias("neighbour")).distinct(), "large-stars")
-        first = large.groupBy("id").agg(F.min("neighbour").alias("first"))
-        small = large.join(first, "id").where("neighbour > first").select(F.col("neighbour").alias("id"), F.col("first").alias("neighbour"))
-        links = written(small.union(first).distinct(), "small-stars")
-    centres = links.select("neighbour").distinct()
-    return links.select("id", F.col("neighbour").alias("group")).union(centres.select("neighbour", "neighbour"))
+    """The group of every document in ``links`` (id, neighbour): (id, group), named after the smallest id that links lead to."""
+    found = connected(links.select(F.col("id").alias("a"), F.col("neighbour").alias("b")))
+    centres = found.select("component").distinct()
+    return found.select(F.col("doc_id").alias("id"), F.col("component").alias("group")).union(centres.select("component", "component"))
 
 
 def pack_groups(sizes: dict[int, int], room: list[int], even: bool) -> tuple[Counter, list[tuple], list[int]]:
@@ -158,12 +150,31 @@ def propagate(links: DataFrame, labels: DataFrame, room: list[int]) -> DataFrame
 
 
 def label_groups(links: DataFrame, sizes: DataFrame, quota: list[int]) -> DataFrame:
-    """The shard of every linked document (id, shard, rank); rank 1 marks those of groups that no shard can take.
+    """The shard of every linked document (id, shard, rank); rank 1 marks those of groups that no shard could take whole.
 
     ``sizes`` has the rows of every linked id, ``quota`` the rows that each shard can take.
     """
+    spark, shards = links.sparkSession, len(quota)
+    labels = written(sizes.select("id", "rows", _lot(F.col("id"), shards).alias("shard")), "first-labels")
+    held = {r["shard"]: r["held"] for r in labels.groupBy("shard").agg(F.sum("rows").alias("held")).collect()}
+    labels = propagate(links, labels, [most - held.get(s, 0) for s, most in enumerate(quota)])
+
+    members = written(linked_groups(links).join(labels, "id"), "group-members")
+    groups = members.groupBy("group").agg(
+        F.sum("rows").alias("size"), F.min("shard").alias("shard"), (F.min("shard") < F.max("shard")).alias("split"))
+    # Large groups come first, so that small ones make way where a shard holds too much.
+    whole = _numbered(groups.where("not split").withColumn("rank", -F.length(F.bin("size"))), "shard", sum(quota), ["group"], "size")
+    limits = _table(spark, list(enumerate(quota)), "shard most")
+    kept = written(whole.join(F.broadcast(limits), "shard").where("place + size <= most").select("group", "shard", "size"), "whole-groups")
+    used = {r["shard"]: r["used"] for r in kept.groupBy("shard").agg(F.sum("size").alias("used")).collect()}
+    labels = members.join(kept.select("group"), "group", "left_semi").select("id", "shard", F.lit(0).alias("rank"))
+    return labels.union(_repair(links, members.join(kept.select("group"), "group", "left_anti").select("id", "group", "rows"),
+                                [most - used.get(s, 0) for s, most in enumerate(quota)]))
+
+
+def _repair(links: DataFrame, members: DataFrame, quota: list[int]) -> DataFrame:
+    """Shards for groups that propagation left split or without room, as ``label_groups`` returns them."""
     spark = links.sparkSession
-    members = written(linked_groups(links).join(sizes, "id"), "group-members")
     groups = members.groupBy("group").agg(F.sum("rows").alias("size")).withColumn("rank", F.lit(0))
     groups = written(_numbered(groups, "size", sum(quota), ["group"]).drop("rank"), "group-sizes")
     # All sizes together are at most the rows, so there are few different ones: 140,000 in ten billion rows.

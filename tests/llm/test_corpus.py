@@ -144,7 +144,9 @@ def test_shards(docs, empty):
     assert len(rows) == len(_texts()) and max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     shard = {r.doc_id: r.shard for r in rows}
-    assert shard[3] == shard[4] and shard[6] == shard[7]
+    assert shard[3] == shard[4] and shard[6] == shard[7] and shard[0] == shard[1]
+    raw = {i: (t or "").encode() for i, t in enumerate(_texts())}
+    assert {r.doc_id: (r.size, r.text_crc32) for r in rows} == {i: (len(t) + 1, zlib.crc32(t)) for i, t in raw.items()}
     assert sharding.assign_shards(empty).count() == 0
 
 
