@@ -52,7 +52,7 @@ class Encoder:
         for w, simple in zip(words, plain, strict=True):
             if w not in known:
                 if simple:
-                    known[w] = array("I", [t.id for t in merge(w.translate(letters))]).tobytes()
+                    known[w] = array("I", [t.id for t in merge(w if w.isascii() else w.translate(letters))]).tobytes()
                 else:
                     other.append(w)
         for w, e in zip(other, self._tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
