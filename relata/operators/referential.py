@@ -66,28 +66,38 @@ def cascade_through_self_reference(nodes: DataFrame, key: str, ref: str, seeds:
     """Rows reached from ``seeds`` by following ``ref -> key`` backwards, with their depth.
 
     A row is reached when it is a seed (depth 0) or its ``ref`` points at a reached row;
-    ``depth`` is the fewest links from the row up to a seed. Loops end because a row is
-    reached at most once. ``nodes`` must hold one row per ``key``.
+    ``depth`` is the fewest links from the row up to a seed. Rows of ``nodes`` that share a ``key``
+    are one node with several references, reached through the nearest seed of any.
+
+    Each round every open row looks at the row its reference has got to, takes over that row's
+    distance to a seed, and moves its reference on to where that row's points. References so double
+    their reach, and a chain of ``n`` links takes about ``log2(n)`` rounds. They stop at a key with several
+    references, which has no single way on, and go one such key a round. A round that brings no row
+    nearer to a seed is the last one, so loops end too.
     """
-    edges = nodes.select(F.col(key).alias("_child"), F.col(ref).alias("_parent")).where(F.col("_parent").isNotNull())
-    reached = seeds.select(F.col(key).alias("_node")).distinct().withColumn("depth", F.lit(0)).checkpoint()
-    frontier = reached
-    depth = 0
+    found = seeds.select(F.col(key).alias("_node")).distinct().withColumn("depth", F.lit(0)).checkpoint()
+    links = (
+        nodes.select(F.col(key).alias("_node"), F.col(ref).alias("_at")).where("_node is not null and _at is not null").distinct()
+        .join(found, "_node", "left_anti").withColumn("_links", F.lit(1))
+    )
+    forks = links.groupBy("_node").agg((F.count(F.lit(1)) > 1).alias("_fork"))
+    links = links.join(forks, "_node").checkpoint()
     while True:
-        depth += 1
-        step = (
-            edges.join(frontier.select(F.col("_node").alias("_parent")), "_parent")
-            .select(F.col("_child").alias("_node"))
-            .distinct()
-            .join(reached.select("_node"), "_node", "left_anti")
-            .withColumn("depth", F.lit(depth))
-            .checkpoint()
-        )
-        if step.isEmpty():
-            break
-        reached = reached.unionByName(step).checkpoint()
-        frontier = step
-    return reached.select(F.col("_node").alias(key), "depth")
+        # One row for each open node: where its only reference has got to, if it has but one.
+        ahead = links.groupBy(F.col("_node").alias("_at")).agg(
+            F.first("_fork").alias("_stop"), F.first("_at").alias("_next"), F.first("_links").alias("_more"))
+        seen = links.join(found.select(F.col("_node").alias("_at"), "depth"), "_at", "left").join(ahead, "_at", "left")
+        seen = seen.select("_node", "_fork", "_at", "_stop", "_next", "_more", "_links", (F.col("depth") + F.col("_links")).alias("depth")).checkpoint()
+        near = seen.where("depth is not null").groupBy("_node").agg(F.min("depth").alias("_new"))
+        merged = found.join(near, "_node", "full").select(
+            "_node", F.least("depth", "_new").alias("depth"), F.coalesce(F.col("_new") < F.col("depth"), F.col("depth").isNull()).alias("_nearer")).checkpoint()
+        if merged.where("_nearer").isEmpty():
+            return merged.select(F.col("_node").alias(key), "depth")
+        found = merged.drop("_nearer")
+        # A node without a row in `ahead` ends its chain: nothing more is to be learnt from it.
+        links = seen.where("_stop is not null").select(
+            "_node", F.when(F.col("_stop"), F.col("_at")).otherwise(F.col("_next")).alias("_at"),
+            (F.col("_links") + F.when(F.col("_stop"), 0).otherwise(F.col("_more"))).alias("_links"), "_fork")
 
 
 def chain_ends(nodes: DataFrame, key: str, ref: str) -> DataFrame:

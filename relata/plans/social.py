@@ -9,7 +9,7 @@ member are left to adaptive skew handling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relata.operators.relational import salted_join
@@ -226,3 +226,35 @@ WITH f AS (SELECT src_id AS a, dst_id AS b FROM person_links WHERE kind = 'frien
 SELECT DISTINCT x.a AS id1, y.b AS id2 FROM f x JOIN f y ON x.b = y.a
 WHERE x.a <> y.b AND NOT EXISTS (SELECT 1 FROM f z WHERE z.a = x.a AND z.b = y.b)
 """
+
+
+def friend_film_tips(spark: SparkSession, data_dir: str, tips: int = 10, stars: int = 4) -> DataFrame:
+    """Up to ``tips`` films for every member that most of their friends recommend and they have not rated.
+
+    A friend recommends a film if their ratings of it average ``stars`` or more. Ties go to the smaller film id.
+    """
+    ratings = read_table(spark, data_dir, "film_ratings")
+    films = read_table(spark, data_dir, "films").select("film_id", "title")
+    recommended = ratings.groupBy(F.col("reviewer_id").alias("b"), "film_id").agg(
+        F.sum("stars").alias("_sum"), F.count("stars").alias("_n")).where((F.col("_n") > 0) & (F.col("_sum") >= stars * F.col("_n")))
+    recommended = recommended.select("b", "film_id").join(films, "film_id", "left_semi")
+    members = read_table(spark, data_dir, "people").select(F.col("person_id").alias("a"))
+    # Every film of a member with many friends is passed on to each of them.
+    told = salted_join(friendships(spark, data_dir).join(members, "a", "left_semi"), recommended, "b", "a")
+    counted = told.groupBy(F.col("a").alias("person_id"), "film_id").agg(F.count(F.lit(1)).alias("friends"))
+    rated = ratings.select(F.col("reviewer_id").alias("person_id"), "film_id").distinct()
+    order = Window.partitionBy("person_id").orderBy(F.desc("friends"), "film_id")
+    best = counted.join(rated, ["person_id", "film_id"], "left_anti").withColumn("place", F.row_number().over(order)).where(F.col("place") <= tips)
+    return best.join(films, "film_id").select("person_id", "place", "film_id", "title", "friends")
+
+
+FRIEND_FILM_TIPS_SQL = """
+WITH f AS (SELECT src_id AS a, dst_id AS b FROM person_links WHERE kind = 'friend' AND src_id <> dst_id
+           UNION SELECT dst_id, src_id FROM person_links WHERE kind = 'friend' AND src_id <> dst_id),
+good AS (SELECT reviewer_id, film_id FROM film_ratings GROUP BY ALL HAVING avg(stars) >= 4),
+c AS (SELECT f.a AS person_id, g.film_id, count(*) AS friends FROM f JOIN good g ON g.reviewer_id = f.b
+      WHERE f.a IN (SELECT person_id FROM people)
+        AND NOT EXISTS (SELECT 1 FROM film_ratings r WHERE r.reviewer_id = f.a AND r.film_id = g.film_id) GROUP BY ALL)
+SELECT person_id, row_number() OVER (PARTITION BY person_id ORDER BY friends DESC, film_id) AS place, film_id, title, friends
+FROM c JOIN films USING (film_id) QUALIFY place <= 10
+"""

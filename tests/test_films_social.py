@@ -27,6 +27,7 @@ CASES = [
     (social.popular_members, social.POPULAR_MEMBERS_SQL),
     (social.unreciprocated_likes, social.UNRECIPROCATED_LIKES_SQL),
     (social.friends_of_friends, social.FRIENDS_OF_FRIENDS_SQL),
+    (social.friend_film_tips, social.FRIEND_FILM_TIPS_SQL),
 ]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +47,33 @@ def test_self_reference_cascade_with_loop_and_self_loop(spark):
     assert got == {4: 0, 5: 1, 6: 0}
 
 
+def test_self_reference_cascade_takes_few_rounds_for_a_long_chain(spark, monkeypatch):
+    rounds = []
+    frame = type(spark.range(1))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *a: rounds.append(1) or checkpoint(df, *a))
+    nodes = spark.range(1000).select(F.col("id").alias("k"), (F.col("id") - 1).alias("ref"))
+    got = {r.k: r.depth for r in cascade_through_self_reference(nodes, "k", "ref", nodes.where("k = 0")).collect()}
+    assert got == {k: k for k in range(1000)}
+    assert len(rounds) <= 2 + 2 * 12
+
+
+def test_self_reference_cascade_with_shared_keys(spark):
+    # Made-up graphs in which about a third of the keys have several references.
+    for seed in range(3):
+        pick = random.Random(seed)
+        edges = [(pick.randrange(60), pick.choice([None, *range(60)])) for _ in range(80)]
+        starts = {pick.randrange(60) for _ in range(3)}
+        want, depth = dict.fromkeys(starts, 0), 0
+        while depth in want.values():
+            depth += 1
+            want |= {k: depth for k, ref in edges if k not in want and want.get(ref) == depth - 1}
+        nodes = spark.createDataFrame(edges, "k long, ref long")
+        seeds = spark.createDataFrame([(k,) for k in starts], "k long")
+        got = {r.k: r.depth for r in cascade_through_self_reference(nodes, "k", "ref", seeds).collect()}
+        assert got == want
+
+
 def test_chain_ends_tops_depths_and_loops(spark):
     nodes = spark.createDataFrame(
         [(1, None), (2, 1), (3, 2), (4, 3), (5, 99), (6, 6), (7, 8), (8, 7), (9, 7)], "k long, ref long"
