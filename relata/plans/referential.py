@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.functions.text import timestamp_text
+from relata.operators.hierarchy import totals_below
 from relata.operators.referential import (
     cascade_through_self_reference,
     chain_ends,
@@ -198,6 +199,14 @@ FROM walk GROUP BY start_id
 """
 
 
+def manager_organisations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every manager's organisation: direct reports, all staff below, levels of management and the staff's payroll."""
+    e = read_once(spark, data_dir, "employees", columns=["employee_id", "manager_id", "salary"])
+    return totals_below(e, "employee_id", "manager_id", "salary").select(
+        "employee_id", F.col("direct").alias("direct_reports"), F.col("below").alias("staff"), "levels",
+        F.col("total").cast("decimal(18,2)").alias("payroll"))
+
+
 # --------------------------------------------------------------------------- re-keying departments
 
 def department_key_map(departments: DataFrame, name: str = REKEYED_DEPARTMENT_NAME,

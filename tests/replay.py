@@ -43,8 +43,12 @@ def committed(data_dir: str, at=None) -> list[dict]:
 
 
 def replay(data_dir: str, at=None, raises=True) -> dict[int, dict]:
-    state = {k: dict(v) for k, v in snapshot(data_dir).items()}
-    for c in committed(data_dir, at):
+    return applied({k: dict(v) for k, v in snapshot(data_dir).items()}, committed(data_dir, at), raises)
+
+
+def applied(state: dict[int, dict], changes: list[dict], raises=True) -> dict[int, dict]:
+    """``state`` after ``changes``, one after another."""
+    for c in changes:
         k, kind, row = c["employee_id"], c["kind"], state.get(c["employee_id"])
         if kind in ("insert", "update"):
             image = {f: c[f] for f in IMAGE}
@@ -62,6 +66,23 @@ def replay(data_dir: str, at=None, raises=True) -> dict[int, dict]:
     return state
 
 
+def history(opening: dict[int, dict], changes: list[dict]) -> list[tuple]:
+    """Every employee's periods: (valid_from, valid_to, row), each found by a replay up to its first commit."""
+    out, by_employee = [], {k: [] for k in opening}
+    for c in changes:
+        by_employee.setdefault(c["employee_id"], []).append(c)
+    for k, own in by_employee.items():
+        periods = [(None, opening.get(k))]
+        for t in sorted({c["committed_at"] for c in own}):
+            start = {k: dict(opening[k])} if k in opening else {}
+            row = applied(start, [c for c in own if c["committed_at"] <= t]).get(k)
+            if row != periods[-1][1]:
+                periods.append((t, row))
+        ends = [t for t, _ in periods[1:]] + [None]
+        out += [(t, end, row) for (t, row), end in zip(periods, ends) if row is not None]
+    return out
+
+
 def versioned(data_dir: str) -> dict[int, tuple]:
     state = {k: dict(v) for k, v in snapshot(data_dir).items()}
     out = {}
