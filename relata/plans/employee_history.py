@@ -75,7 +75,8 @@ def history(snap: DataFrame, changes: DataFrame) -> DataFrame:
     One row per employee and longest period without a change in any column. ``valid_from`` is NULL if the period
     began before the feed, ``valid_to``, which is no longer part of it, if it still lasts.
     """
-    changes = placed(changes)
+    # Read seven times below.
+    changes = placed(changes).checkpoint()
     image = F.struct("change_id", "kind", *IMAGE_COLUMNS).alias("top")
 
     def while_not(end: str, rows: DataFrame, name: str, value: str) -> list[DataFrame]:
