@@ -45,8 +45,9 @@ class Encoder:
         if len(known) > _KEPT_WORDS:
             known.clear()
         # A word of plain lower-case letters needs no normalising or splitting.
-        plain = pc.match_substring_regex(words, "^[a-z\u00df-\u00f6\u00f8-\u00ff]+$").to_pylist()
-        words = words.to_pylist()
+        # Values come out of Arrow by way of numpy, several times faster than one by one.
+        plain = pc.match_substring_regex(words, "^[a-z\u00df-\u00f6\u00f8-\u00ff]+$").to_numpy(zero_copy_only=False).tolist()
+        words = words.to_numpy(zero_copy_only=False).tolist()
         merge, letters = self._tokenizer.model.tokenize, self._letters
         other = []
         for w, simple in zip(words, plain, strict=True):
@@ -78,7 +79,7 @@ class Encoder:
         stem = stem.dictionary_encode()
         marks = [b"", *self._ids_of(pa.array([".", ","]))]
         of_stem = self._ids_of(stem.dictionary)
-        ids = [of_stem[i] + marks[j] for i, j in zip(stem.indices.to_pylist(), mark.tolist(), strict=True)]
+        ids = [of_stem[i] + marks[j] for i, j in zip(stem.indices.to_numpy().tolist(), mark.tolist(), strict=True)]
         ids.append(b"" if end is None else array("I", [end]).tobytes())
 
         pool = np.frombuffer(b"".join(ids), dtype=np.uint32)
