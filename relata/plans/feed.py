@@ -188,18 +188,10 @@ def _image(r: Row) -> dict[str, Any]:
     return {c: r[c] for c in IMAGE_COLUMNS}
 
 
-def _bump(v: Any) -> Any:
-    return None if v is None else v + 1
-
-
 def _start(_key: Any) -> dict[str, Any]:
     return {"row": None}
 
 
-def _finish_state(_key: Any, st: dict[str, Any]) -> list[Row]:
-    return [st["row"]] if st["row"] is not None else []
-
-
 def _effective_raises(snap: DataFrame, changes: DataFrame) -> DataFrame:
     """Per employee with raises: ``raised``, the amounts since its row was last written whole, and
     ``applied``, how many raises took effect since it was last deleted.
