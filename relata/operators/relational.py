@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -166,14 +166,39 @@ def or_join(left: DataFrame, left_cols: Sequence[str], right: DataFrame, right_c
     raise ValueError(f"unsupported join type {how}")
 
 
-def salted_join(left: DataFrame, right: DataFrame, key: str, salt_by: str, block: int = 1_000) -> DataFrame:
+#: Rows that one task sorts or groups at a time: a few hundred MB.
+ROWS_PER_TASK = 1_000_000
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int | None:
+    """How many tasks to deal ``rows`` to, so that more rows mean more tasks and not larger ones.
+
+    None where an even share of each core is small enough: Spark then chooses the number itself.
+    """
+    if rows <= ROWS_PER_TASK * spark.sparkContext.defaultParallelism:
+        return None
+    # A join keeps no fewer tasks than the session's number of shuffle partitions.
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_TASK))
+
+
+def dealt(df: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """``df`` dealt to ``tasks`` by ``keys``, or as it is if Spark is to choose their number."""
+    return df.repartition(tasks, *keys) if tasks else df
+
+
+def salted_join(left: DataFrame, right: DataFrame, key: str, salt_by: str, block: int = 1_000,
+                sizes: DataFrame | None = None, tasks: int | None = None) -> DataFrame:
     """Equi-join on ``key`` in which about ``block`` rows of ``left`` meet in one task, however many share a key.
 
-    Every key gets one salt per ``block`` left rows. Left rows are dealt to the salts by
+    A key gets one salt per ``block`` left rows. Left rows are dealt to the salts by
     ``salt_by`` and the matching right rows are copied once per salt, a small part of the
     pairs that a frequent key produces anyway. The result equals ``left.join(right, key)``.
+    ``sizes`` are rows to count the keys in, where that is cheaper than in ``left``; ``tasks``
+    is the number of tasks that join, see :func:`tasks_for`.
     """
-    salts = left.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_salts"))
-    lt = left.join(salts, key).withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.col("_salts")).cast("int")).drop("_salts")
-    rt = right.join(salts, key).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
-    return lt.join(rt, [key, "_salt"]).drop("_salt")
+    counted = (left if sizes is None else sizes).groupBy(key).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_salts"))
+    # Only keys with more than one block are listed, at most one for every ``block`` rows.
+    salts, n = F.broadcast(counted.where("_salts > 1")), F.coalesce("_salts", F.lit(1))
+    lt = left.join(salts, key, "left").withColumn("_salt", F.pmod(F.xxhash64(salt_by), n).cast("int")).drop("_salts")
+    rt = right.join(salts, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n - 1))).drop("_salts")
+    return dealt(lt, tasks, key, "_salt").join(dealt(rt, tasks, key, "_salt"), [key, "_salt"]).drop("_salt")

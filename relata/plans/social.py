@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from relata.operators.relational import salted_join
+from relata.operators.relational import dealt, salted_join, tasks_for
 from relata.sources.tables import read_table
 
 
@@ -29,8 +29,10 @@ def likes(spark: SparkSession, data_dir: str) -> DataFrame:
 def friendships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct friendships in both directions ``(a, b)``, self-links left out."""
     f = _links(spark, data_dir, "friend").where(F.col("src_id") != F.col("dst_id"))
-    return f.select(F.col("src_id").alias("a"), F.col("dst_id").alias("b")).union(
-        f.select(F.col("dst_id").alias("a"), F.col("src_id").alias("b"))).distinct()
+    tasks = tasks_for(spark, 2 * read_table(spark, data_dir, "person_links").count())
+    both = f.select(F.col("src_id").alias("a"), F.col("dst_id").alias("b")).union(
+        f.select(F.col("dst_id").alias("a"), F.col("src_id").alias("b")))
+    return dealt(both, tasks, "a", "b").distinct()
 
 
 def _names(spark: SparkSession, data_dir: str, id_col: str, name_col: str) -> DataFrame:
@@ -233,19 +235,28 @@ def friend_film_tips(spark: SparkSession, data_dir: str, tips: int = 10, stars:
 
     A friend recommends a film if their ratings of it average ``stars`` or more. Ties go to the smaller film id.
     """
-    ratings = read_table(spark, data_dir, "film_ratings")
+    ratings, people = read_table(spark, data_dir, "film_ratings"), read_table(spark, data_dir, "people").select("person_id")
     films = read_table(spark, data_dir, "films").select("film_id", "title")
-    recommended = ratings.groupBy(F.col("reviewer_id").alias("b"), "film_id").agg(
+    n_ratings, n_people = ratings.count(), people.count()
+    # Each rating may be passed on to every friend, and a link makes two people friends.
+    passed_on = n_ratings * 2 * _links(spark, data_dir, "friend").count() // max(1, n_people)
+    by_rating, by_tip = tasks_for(spark, n_ratings), tasks_for(spark, passed_on)
+    recommended = dealt(ratings, by_rating, "reviewer_id", "film_id").groupBy(F.col("reviewer_id").alias("b"), "film_id").agg(
         F.sum("stars").alias("_sum"), F.count("stars").alias("_n")).where((F.col("_n") > 0) & (F.col("_sum") >= stars * F.col("_n")))
-    recommended = recommended.select("b", "film_id").join(films, "film_id", "left_semi")
-    members = read_table(spark, data_dir, "people").select(F.col("person_id").alias("a"))
+    known = films.select("film_id").distinct()
+    recommended = salted_join(recommended.select("b", "film_id"), known, "film_id", "b", sizes=ratings, tasks=by_rating)
     # Every film of a member with many friends is passed on to each of them.
-    told = salted_join(friendships(spark, data_dir).join(members, "a", "left_semi"), recommended, "b", "a")
-    counted = told.groupBy(F.col("a").alias("person_id"), "film_id").agg(F.count(F.lit(1)).alias("friends"))
-    rated = ratings.select(F.col("reviewer_id").alias("person_id"), "film_id").distinct()
+    told = salted_join(friendships(spark, data_dir), recommended, "b", "a", tasks=by_tip)
+    told = told.select(F.col("a").alias("person_id"), "film_id", F.lit(1).alias("friend"))
+    rated = ratings.select(F.col("reviewer_id").alias("person_id"), "film_id", F.lit(None).cast("int").alias("friend"))
+    # A member's own rating is a row without a friend, and rules the film out.
+    counted = dealt(told.union(rated), by_tip, "person_id").groupBy("person_id", "film_id").agg(
+        F.count("friend").alias("friends"), F.count(F.lit(1)).alias("_rows")).where("friends = _rows").drop("_rows")
     order = Window.partitionBy("person_id").orderBy(F.desc("friends"), "film_id")
-    best = counted.join(rated, ["person_id", "film_id"], "left_anti").withColumn("place", F.row_number().over(order)).where(F.col("place") <= tips)
-    return best.join(films, "film_id").select("person_id", "place", "film_id", "title", "friends")
+    best = counted.join(dealt(people, by_tip, "person_id"), "person_id", "left_semi").withColumn(
+        "place", F.row_number().over(order)).where(F.col("place") <= tips)
+    named = salted_join(best, films, "film_id", "person_id", sizes=ratings, tasks=tasks_for(spark, n_people * tips))
+    return named.select("person_id", "place", "film_id", "title", "friends")
 
 
 FRIEND_FILM_TIPS_SQL = """

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from relata.operators import relational
 from relata.plans import films, social
 from tests.conftest import data_dirs
 from tests.oracle import assert_same_rows, duckdb_over
@@ -56,3 +58,11 @@ def test_approximate_distinct_names_within_two_percent(spark, folder):
 def test_film_year_bump_writes_table(spark, scratch):
     out = films.run_film_year_bump(spark, data_dirs()["sf0.001"], f"{scratch}/out")
     assert spark.read.parquet(out["films"]).columns == ["film_id", "title", "release_year", "director"]
+
+
+def test_film_tips_take_more_tasks_for_more_rows(spark, monkeypatch):
+    path = data_dirs()["sf0.001"]
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 500)
+    tips = social.friend_film_tips(spark, path)
+    assert tips.select(F.spark_partition_id()).distinct().count() > 8
+    assert_same_rows(tips, duckdb_over(path), social.FRIEND_FILM_TIPS_SQL)
