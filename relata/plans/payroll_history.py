@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from relata.operators.relational import dealt, tasks_for
 from relata.plans.feed import feed, snapshot
 from relata.session import scratch_location
 from relata.sources.sinks import write_outputs
@@ -40,41 +41,43 @@ def month_by(time: Column | str) -> Column:
     return month_after(time) - (time == F.date_trunc("month", time)).cast("int")
 
 
-def row_runs(snap: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def row_runs(snap: DataFrame, changes: DataFrame, tasks: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Months in which each employee's row stands as one change, or the snapshot, left it, and raises count.
 
     Returns (employee_id, first, end, row) and (employee_id, first, end, raised); ``end`` is the month after the
     last. A row lasts until a whole-row change with a higher number is committed, and so does a raise on it,
-    so changes that commit late still take their place. Of each month only the last such change matters, which
-    grouping finds before anything is shuffled.
+    so changes that commit late still take their place. Of each month only the last such change matters.
+    Employees are dealt to ``tasks`` once and stay there.
     """
     row = F.struct("change_id", "kind", "department_id", "hire_date", "salary")
     changes = changes.withColumn("month", month_by("committed_at"))
-    last = changes.where("kind != 'raise'").groupBy("employee_id", "month").agg(F.max(row).alias("row"))
-    opening = snap.withColumns({"change_id": F.lit(-1).cast("long"), "kind": F.lit("snapshot")})
-    last = last.union(opening.select("employee_id", F.lit(0).alias("month"), row.alias("row")))
+    opening = snap.withColumns({"change_id": F.lit(-1).cast("long"), "kind": F.lit("snapshot"), "month": F.lit(0)})
+    whole = changes.where("kind != 'raise'").select("employee_id", "month", row.alias("row")).union(
+        opening.select("employee_id", "month", row.alias("row")))
+    last = dealt(whole, tasks, "employee_id").groupBy("employee_id", "month").agg(F.max("row").alias("row"))
     by_month = Window.partitionBy("employee_id").orderBy("month")
     # A change that commits after a later one never shows.
     shown = last.withColumn("top", F.max("row.change_id").over(by_month)).where("row.change_id = top")
     runs = shown.select("employee_id", F.col("month").alias("first"), F.lead("month").over(by_month).alias("end"), "row")
     tops = shown.groupBy("employee_id").agg(F.sort_array(F.collect_list(F.struct("month", "top"))).alias("tops"))
-    raises = changes.where("kind = 'raise' and amount is not null").join(tops, "employee_id").withColumn(
+    raises = dealt(changes.where("kind = 'raise' and amount is not null"), tasks, "employee_id").join(tops, "employee_id").withColumn(
         "end", F.get(F.filter("tops", lambda t: t["top"] > F.col("change_id")), F.lit(0))["month"])
     return runs.where("row.kind != 'delete'"), raises.groupBy("employee_id", F.col("month").alias("first"), "end").agg(F.sum("amount").alias("raised"))
 
 
-def staff_pieces(runs: DataFrame, raises: DataFrame, positions: DataFrame, pay: DataFrame, last: int, feed_start: int) -> DataFrame:
+def staff_pieces(runs: DataFrame, raises: DataFrame, positions: DataFrame, pay: DataFrame, last: int, feed_start: int,
+                 tasks: int | None = None) -> DataFrame:
     """(department_id, first, end, salary): runs of months in which an employee counts for a department unchanged."""
-    past = positions.groupBy("employee_id", month_after("start_date").alias("first"), month_after("end_date").alias("end")).agg(
+    past = dealt(positions, tasks, "employee_id").groupBy("employee_id", month_after("start_date").alias("first"), month_after("end_date").alias("end")).agg(
         F.max(F.struct("start_date", "end_date", "department_id")).alias("position"))
-    paid = pay.groupBy("employee_id", month_after("valid_from").alias("first")).agg(
+    paid = dealt(pay, tasks, "employee_id").groupBy("employee_id", month_after("valid_from").alias("first")).agg(
         F.max(F.struct("valid_from", "pay_id", "salary")).alias("paid")).withColumn("end", F.lit(None).cast("int"))
     facts = runs
     for more in (raises, past, paid):
         facts = facts.unionByName(more, allowMissingColumns=True)
     facts = facts.withColumn("end", F.least(F.coalesce("end", F.lit(last + 1)), F.lit(last + 1))).where("first < end")
     # An employee has hardly more facts, and no more cuts, than there are months.
-    staff = facts.groupBy("employee_id").agg(F.collect_list(F.struct("first", "end", "row", "position", "paid", "raised")).alias("facts"))
+    staff = dealt(facts, tasks, "employee_id").groupBy("employee_id").agg(F.collect_list(F.struct("first", "end", "row", "position", "paid", "raised")).alias("facts"))
     cuts = F.flatten(F.transform("facts", lambda f: F.array(f["first"], f["end"], month_after(f["row"]["hire_date"]))))
     cuts = F.filter(F.array_union(cuts, F.array(F.lit(feed_start))), lambda cut: cut <= last + 1)
     pieces = staff.withColumn("cuts", F.array_sort(cuts)).select("facts", "cuts", F.posexplode("cuts").alias("place", "cut")).select(
@@ -89,15 +92,15 @@ def staff_pieces(runs: DataFrame, raises: DataFrame, positions: DataFrame, pay:
         F.col("cut").alias("first"), F.col("next").alias("end"), salary.alias("salary")).where("department_id is not null")
 
 
-def monthly_totals(pieces: DataFrame) -> DataFrame:
+def monthly_totals(pieces: DataFrame, tasks: int | None = None) -> DataFrame:
     """(department_id, month, employees, payroll) for every month in which a department has staff."""
     steps = pieces.select("department_id", "salary", F.explode(F.array(
         F.struct(F.col("first").alias("month"), F.lit(1).alias("sign")), F.struct(F.col("end").alias("month"), F.lit(-1).alias("sign")))).alias("step"))
     sums = {"employees": F.col("step.sign"), "paid": F.when(F.col("salary").isNotNull(), F.col("step.sign")),
             "payroll": F.col("salary").cast("decimal(18,2)") * F.col("step.sign")}
-    steps = steps.groupBy("department_id", F.col("step.month").alias("month")).agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(n) for n, c in sums.items()))
+    steps = dealt(steps, tasks, "department_id", "step.month").groupBy("department_id", F.col("step.month").alias("month")).agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(n) for n, c in sums.items()))
     months = Window.partitionBy("department_id").orderBy("month")
-    totals = steps.select("department_id", "month", F.lead("month").over(months).alias("next"), *(F.sum(c).over(months).alias(c) for c in sums))
+    totals = dealt(steps, tasks, "department_id").select("department_id", "month", F.lead("month").over(months).alias("next"), *(F.sum(c).over(months).alias(c) for c in sums))
     return totals.where("employees > 0").select(
         "department_id", F.explode(F.sequence("month", F.col("next") - 1)).alias("number"), F.col("employees").cast("long").alias("employees"),
         F.when(F.col("paid") > 0, F.col("payroll")).cast("decimal(18,2)").alias("payroll")).select(
@@ -106,10 +109,12 @@ def monthly_totals(pieces: DataFrame) -> DataFrame:
 
 def write_payroll_history(spark: SparkSession, input_dir: str, output_dir: str, last: dt.date = LAST_MONTH) -> dict[str, str]:
     """Batch job: write payroll and head count per department and month, up to the month ``last``."""
-    runs, raises = row_runs(snapshot(spark, input_dir), feed(spark, input_dir))
+    facts = ("employees", "employee_changes", "job_history", "pay_history")
+    tasks = tasks_for(spark, sum(read_table(spark, input_dir, name).count() for name in facts))
+    runs, raises = row_runs(snapshot(spark, input_dir), feed(spark, input_dir), tasks)
     pieces = staff_pieces(runs, raises, read_table(spark, input_dir, "job_history"), read_table(spark, input_dir, "pay_history"),
-                          _number(last), _number(FEED_START))
-    return write_outputs(spark, output_dir, {"history": monthly_totals(pieces)})
+                          _number(last), _number(FEED_START), tasks)
+    return write_outputs(spark, output_dir, {"history": monthly_totals(pieces, tasks)})
 
 
 def department_payroll_history(spark: SparkSession, data_dir: str) -> DataFrame:
